@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costbridge.operators import reports
+from costbridge.operators import quality, reports
 from costbridge.plans.review import Review
 from costbridge.sources import accept
+from costbridge.sources.tables import read_input
 
 
 def load_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +79,90 @@ def lane_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest absolute lane variances within each week."""
     return reports.weekly_top_drivers(Review.load(spark, data_dir).drivers)
+
+
+def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of every required column of the three raw inputs."""
+    return quality.check_required_columns(read_input(spark, data_dir, "shipments"),
+                                          read_input(spark, data_dir, "actual_costs"),
+                                          read_input(spark, data_dir, "weekly_plan"))
+
+
+def duplicate_shipment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipment ids on more than one raw shipment row."""
+    return quality.duplicate_shipment_ids(read_input(spark, data_dir, "shipments"))
+
+
+def duplicate_cost_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipment ids on more than one raw invoice row."""
+    return quality.duplicate_cost_ids(read_input(spark, data_dir, "actual_costs"))
+
+
+def duplicate_plan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan keys on more than one raw plan row."""
+    return quality.duplicate_plan_keys(read_input(spark, data_dir, "weekly_plan"))
+
+
+def invalid_on_time_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipment records with an on-time flag other than 0 or 1."""
+    return quality.invalid_on_time_flags(read_input(spark, data_dir, "shipments"))
+
+
+def missing_cost_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted shipments without an accepted invoice."""
+    review = Review.load(spark, data_dir)
+    return quality.missing_cost_records(review.shipments, review.costs)
+
+
+def cost_reconciliation_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted invoices whose total misses its parts by more than a cent."""
+    return quality.cost_reconciliation_issues(accept.load_actual_costs(spark, data_dir).accepted)
+
+
+def orphan_cost_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted invoices that name no accepted shipment."""
+    review = Review.load(spark, data_dir)
+    return quality.orphan_cost_records(review.shipments, review.costs)
+
+
+def unplanned_lane_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipped lane-weeks without an accepted plan row."""
+    review = Review.load(spark, data_dir)
+    return quality.unplanned_lane_weeks(review.actuals, review.plan)
+
+
+def unshipped_plan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted plan rows without any accepted shipment."""
+    review = Review.load(spark, data_dir)
+    return quality.unshipped_plan_rows(review.plan, review.shipments)
+
+
+def plan_rate_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan rows whose quoted rate differs from planned cost per unit."""
+    return quality.plan_rate_mismatches(accept.load_weekly_plan(spark, data_dir).accepted)
+
+
+def quality_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The rows of every input check, by check name."""
+    review = Review.load(spark, data_dir)
+    raw = {name: read_input(spark, data_dir, name)
+           for name in ("shipments", "actual_costs", "weekly_plan")}
+    return {
+        "required_column_nulls": quality.check_required_columns(
+            raw["shipments"], raw["actual_costs"], raw["weekly_plan"]),
+        "duplicate_shipment_ids": quality.duplicate_shipment_ids(raw["shipments"]),
+        "duplicate_cost_ids": quality.duplicate_cost_ids(raw["actual_costs"]),
+        "duplicate_plan_keys": quality.duplicate_plan_keys(raw["weekly_plan"]),
+        "invalid_on_time_flags": quality.invalid_on_time_flags(raw["shipments"]),
+        "missing_cost_records": quality.missing_cost_records(review.shipments, review.costs),
+        "cost_reconciliation_issues": quality.cost_reconciliation_issues(review.costs),
+        "orphan_cost_records": quality.orphan_cost_records(review.shipments, review.costs),
+        "unplanned_lane_weeks": quality.unplanned_lane_weeks(review.actuals, review.plan),
+        "unshipped_plan_rows": quality.unshipped_plan_rows(review.plan, review.shipments),
+        "plan_rate_mismatches": quality.plan_rate_mismatches(review.plan),
+    }
+
+
+def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scorecard row per input check with its violation count."""
+    return quality.data_quality_summary(quality_results(spark, data_dir))
