@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costbridge.operators import quality, reports
+from costbridge.operators import analysis, findings, forecast, quality, reports
 from costbridge.plans.review import Review
 from costbridge.sources import accept
 from costbridge.sources.tables import read_input
@@ -166,3 +166,84 @@ def quality_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scorecard row per input check with its violation count."""
     return quality.data_quality_summary(quality_results(spark, data_dir))
+
+
+def latest_week_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly summary row of the latest week with shipments."""
+    return findings.latest_week_snapshot(Review.load(spark, data_dir).weekly)
+
+
+def worst_variance_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week with the most unfavourable cost variance."""
+    return findings.worst_variance_week(Review.load(spark, data_dir).weekly)
+
+
+def top_operating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten drivers among lane-weeks with complete cost."""
+    return findings.top_operating_drivers(Review.load(spark, data_dir).drivers)
+
+
+def variance_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each over-plan lane's share of its week's unfavourable variance."""
+    return findings.variance_concentration(Review.load(spark, data_dir).bridge)
+
+
+def recurring_rate_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lanes labelled rate pressure in two or more weeks."""
+    return findings.recurring_rate_pressure(Review.load(spark, data_dir).drivers)
+
+
+def publish_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, shipments missing cost and whether the week may be published."""
+    return findings.publish_readiness(Review.load(spark, data_dir).detail)
+
+
+def carrier_week_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, cost and service per carrier within each lane-week."""
+    return analysis.carrier_week_actuals(Review.load(spark, data_dir).detail)
+
+
+def carrier_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's unit share of its lane-week and its move from the lane's prior week."""
+    review = Review.load(spark, data_dir)
+    return analysis.carrier_mix_shift(analysis.carrier_week_actuals(review.detail), review.actuals)
+
+
+def accessorial_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lane-week's invoiced cost split into linehaul, fuel and accessorial."""
+    return analysis.accessorial_share(Review.load(spark, data_dir).detail)
+
+
+def late_vs_on_time_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per unit and accessorials of late against on-time shipments per lane."""
+    return analysis.late_vs_on_time_cost(Review.load(spark, data_dir).detail)
+
+
+def transit_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transit delay per lane and carrier, and flags that disagree with the days."""
+    return analysis.transit_delay_profile(Review.load(spark, data_dir).shipments)
+
+
+def accrual_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, reported cost resting on accrued invoices."""
+    return analysis.accrual_exposure(Review.load(spark, data_dir).detail)
+
+
+def late_shipment_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipment records that arrived after their week's review was built."""
+    return analysis.late_shipment_records(read_input(spark, data_dir, "shipments"))
+
+
+def lane_cost_per_unit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of shipment cost per unit per lane."""
+    return analysis.lane_cost_per_unit_quantiles(Review.load(spark, data_dir).detail)
+
+
+def reforecast_lane_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast lane cost per unit for the weeks after the cut-off from earlier actuals."""
+    return forecast.reforecast_lane_rate(Review.load(spark, data_dir).bridge)
+
+
+def dual_driver_lane_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fully costed lane-weeks over plan from both volume and rate."""
+    return analysis.dual_driver_lane_weeks(Review.load(spark, data_dir).bridge)
