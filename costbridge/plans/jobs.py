@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costbridge.operators import analysis, findings, forecast, quality, reports
+from costbridge.plans.restate import Restatement, publish_restatement, write_merged_costs
 from costbridge.plans.review import Review
+from costbridge.session import new_run_dir
 from costbridge.sources import accept
 from costbridge.sources.tables import read_input
 
@@ -247,3 +249,34 @@ def reforecast_lane_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def dual_driver_lane_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fully costed lane-weeks over plan from both volume and rate."""
     return analysis.dual_driver_lane_weeks(Review.load(spark, data_dir).bridge)
+
+
+def upsert_late_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted costs with late invoices merged in, written to a new folder."""
+    restated = Restatement.load(spark, data_dir)
+    return write_merged_costs(spark, restated, new_run_dir(spark, "merged-costs"))
+
+
+def restate_late_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variance bridge of the weeks late invoices touch, rebuilt on merged costs."""
+    return publish_restatement(spark, data_dir, new_run_dir(spark, "restatement"))
+
+
+def restated_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly summary on merged costs, as it should be republished."""
+    return Restatement.load(spark, data_dir).after.weekly
+
+
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lane-weeks whose cost or missing count the late invoices change."""
+    return Restatement.load(spark, data_dir).impact()
+
+
+def restated_top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten drivers ranked again on merged costs."""
+    return Restatement.load(spark, data_dir).after.top_drivers
+
+
+def restated_missing_cost_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted shipments still without an invoice after late invoices."""
+    return Restatement.load(spark, data_dir).still_missing()
