@@ -8,13 +8,17 @@ schemas.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from costbridge.operators import analysis, findings, forecast, quality, reports
+from costbridge.plans import pack
+from costbridge.plans.as_of import as_of_review
 from costbridge.plans.restate import Restatement, publish_restatement, write_merged_costs
 from costbridge.plans.review import Review
-from costbridge.session import new_run_dir
-from costbridge.sources import accept
+from costbridge.session import new_run_dir, shared_dir
+from costbridge.sources import accept, export
 from costbridge.sources.tables import read_input
 
 
@@ -280,3 +284,51 @@ def restated_top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def restated_missing_cost_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted shipments still without an invoice after late invoices."""
     return Restatement.load(spark, data_dir).still_missing()
+
+
+def refresh_reporting_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and publish the whole pack in a new run folder; the weekly summary."""
+    run = pack.refresh_reporting_pack(spark, data_dir, f"{shared_dir(spark)}/reporting-pack")
+    return pack.read_pack_report(spark, run, "weekly_wbr_summary")
+
+
+def _exported(spark: SparkSession, data_dir: str, name: str, df: DataFrame, order: list,
+              schema) -> DataFrame:
+    path = export.export_report_csv(df, f"{new_run_dir(spark, 'exports')}/{name}", order)
+    return export.read_report_csv(spark, path, schema)
+
+
+def export_weekly_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly summary as one ordered CSV file, read back under its schema."""
+    weekly = Review.load(spark, data_dir).weekly
+    return _exported(spark, data_dir, "weekly_wbr_summary", weekly, ["week_start"], weekly.schema)
+
+
+def export_variance_bridge_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variance bridge as one ordered CSV file, read back under its schema."""
+    bridge = Review.load(spark, data_dir).bridge
+    return _exported(spark, data_dir, "variance_bridge", bridge, reports.bridge_order(),
+                     bridge.schema)
+
+
+def export_top_drivers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten drivers as one CSV file in rank order, read back under its schema."""
+    top = Review.load(spark, data_dir).top_drivers
+    return _exported(spark, data_dir, "top_variance_drivers", top, ["variance_rank"], top.schema)
+
+
+def weekly_summary_as_of(spark: SparkSession, data_dir: str,
+                         as_of: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+                         ) -> DataFrame:
+    """The weekly summary as it stood at ``as_of``, from records received before it."""
+    return as_of_review(spark, data_dir, as_of).weekly
+
+
+def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An analyst's SQL over the accepted tables and the report views."""
+    return pack.sql_over_views(spark, Review.load(spark, data_dir))
+
+
+def inspect_core_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five core reads, in order, as one relation of JSON rows."""
+    return pack.inspect_core_queries(Review.load(spark, data_dir))
