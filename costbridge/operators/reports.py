@@ -86,7 +86,14 @@ def lane_week_actuals(detail: DataFrame, keys: list[str] | None = None) -> DataF
     divides by the costed units only.
     """
     keys = keys or LANE_WEEK
-    sums = _actual_sums(detail, keys)
+    return actuals_from_sums(_actual_sums(detail, keys), keys)
+
+
+def actuals_from_sums(sums: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The lane-week measures from additive sums: shipment_count, actual_units,
+    costed_units, _cost, on_time_shipments, _transit_days, _transit_rows and
+    missing_cost_shipments per ``keys``."""
+    keys = keys or LANE_WEEK
     cost = F.col("_cost")
     return sums.select(
         *keys, "shipment_count", "actual_units", "costed_units",

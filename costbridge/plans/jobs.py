@@ -20,6 +20,7 @@ from costbridge.plans.review import Review
 from costbridge.session import new_run_dir, shared_dir
 from costbridge.sources import accept, export
 from costbridge.sources.tables import read_input
+from costbridge.streaming import actuals, ingest
 
 
 def load_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,3 +333,46 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspect_core_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five core reads, in order, as one relation of JSON rows."""
     return pack.inspect_core_queries(Review.load(spark, data_dir))
+
+
+def _ingest(spark: SparkSession, data_dir: str, table: str, rules) -> DataFrame:
+    run = new_run_dir(spark, f"streams/{table}")
+    query = ingest.start_ingest(spark, ingest.feed_path(data_dir, table), rules, f"{run}/table",
+                                f"{run}/checkpoint")
+    query.awaitTermination()
+    return ingest.read_ingested(spark, f"{run}/table", rules)
+
+
+def stream_shipment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the shipment feed into an accepted table; the table once all is read."""
+    return _ingest(spark, data_dir, "shipments", ingest.SHIPMENT_RULES)
+
+
+def stream_cost_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the invoice feed into an accepted table; the table once all is read."""
+    return _ingest(spark, data_dir, "actual_costs", ingest.COST_RULES)
+
+
+def stream_late_cost_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream late invoices and merge them into the accepted costs."""
+    late = _ingest(spark, data_dir, "late_costs", ingest.LATE_COST_RULES)
+    return ingest.merged_with_late(accept.load_actual_costs(spark, data_dir).accepted, late)
+
+
+def _actuals_stream(spark: SparkSession, data_dir: str) -> str:
+    run = new_run_dir(spark, "streams/lane-week-actuals")
+    query = actuals.start_actuals(spark, ingest.feed_path(data_dir, "shipments"),
+                                  ingest.feed_path(data_dir, "actual_costs"),
+                                  f"{run}/contributions", f"{run}/checkpoint")
+    query.awaitTermination()
+    return f"{run}/contributions"
+
+
+def stream_lane_week_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lane-week actuals maintained from both streamed feeds."""
+    return actuals.read_lane_week_actuals(spark, _actuals_stream(spark, data_dir))
+
+
+def stream_publish_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly publish readiness maintained from both streamed feeds."""
+    return actuals.read_publish_readiness(spark, _actuals_stream(spark, data_dir))

@@ -1,0 +1,165 @@
+"""Lane-week actuals and weekly publish readiness kept current as feeds stream in.
+
+Shipment records and invoices are streamed together (a union of the two
+file streams mapped to one event shape), keyed by shipment_id. A stateful
+operator keeps each shipment's accepted record and accepted invoice, chosen
+by the batch loaders' rules, and whenever either changes it emits the change
+of that shipment's contribution to its lane-week: the old contribution
+negated and the new one. An invoice that arrives before its shipment waits
+in the state; one that arrives weeks later moves the shipment from missing
+to costed.
+
+The contributions are additive, so the file sink only appends, and the
+current result is their sum per lane-week, turned into the same measures as
+the batch report. Because each shipment's state ends at the best record and
+invoice whatever the order, the result after both feeds are read equals the
+batch ``lane_week_actuals`` for any batch sizes, stops and restarts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from costbridge import schemas
+from costbridge.operators.reports import actuals_from_sums
+from costbridge.schemas import LANE_WEEK
+from costbridge.streaming import ship_to_executors
+from costbridge.streaming.ingest import COST_RULES, SHIPMENT_RULES
+
+_LONG_FIELDS = ["week_days", "units", "on_time", "transit", "received_us",
+                "invoiced_us", "invoice_id", "cost_cents"]
+EVENT_FIELDS = [StructField("kind", StringType()), StructField("shipment_id", StringType()),
+                StructField("region", StringType()), StructField("lane", StringType())] + [
+    StructField(name, LongType()) for name in _LONG_FIELDS]
+
+STATE_SCHEMA = StructType([
+    StructField("s_received_us", LongType()), StructField("week_days", LongType()),
+    StructField("region", StringType()), StructField("lane", StringType()),
+    StructField("units", LongType()), StructField("on_time", LongType()),
+    StructField("transit", LongType()),
+    StructField("c_invoiced_us", LongType()), StructField("c_invoice_id", LongType()),
+    StructField("c_cents", LongType()),
+])
+
+MEASURES = ["shipment_count", "actual_units", "costed_units", "cost_cents",
+            "on_time_shipments", "transit_days", "transit_rows", "missing_cost_shipments"]
+DELTA_SCHEMA = StructType([StructField("week_days", LongType()),
+                           StructField("region", StringType()), StructField("lane", StringType())]
+                          + [StructField(m, LongType()) for m in MEASURES])
+
+
+def _events(spark: SparkSession, shipments_source: str, costs_source: str,
+            max_files_per_trigger: int | None) -> DataFrame:
+    """Valid rows of both feeds as one stream of events."""
+    def read(schema, source):
+        reader = spark.readStream.schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(source)
+
+    null_long = F.lit(None).cast("long")
+    ships = read(schemas.SHIPMENTS, shipments_source).where(SHIPMENT_RULES.invalid().isNull())
+    ship_events = ships.select(
+        F.lit("s").alias("kind"), "shipment_id", "region", "lane",
+        F.unix_date("week_start").cast("long").alias("week_days"), "units",
+        F.col("on_time_flag").cast("long").alias("on_time"),
+        F.col("actual_transit_days").alias("transit"),
+        F.unix_micros("received_at").alias("received_us"),
+        null_long.alias("invoiced_us"), null_long.alias("invoice_id"),
+        null_long.alias("cost_cents"))
+    costs = read(schemas.COSTS, costs_source).where(COST_RULES.invalid().isNull())
+    null_text = F.lit(None).cast("string")
+    cost_events = costs.select(
+        F.lit("c").alias("kind"), "shipment_id", null_text.alias("region"),
+        null_text.alias("lane"), null_long.alias("week_days"), null_long.alias("units"),
+        null_long.alias("on_time"), null_long.alias("transit"), null_long.alias("received_us"),
+        F.unix_micros("invoiced_at").alias("invoiced_us"), "invoice_id",
+        (F.col("total_cost") * F.lit(100)).cast("long").alias("cost_cents"))
+    return ship_events.unionByName(cost_events)
+
+
+def _contribution(state: dict | None, sign: int) -> dict | None:
+    if not state or state.get("s_received_us") is None:
+        return None
+    costed = state.get("c_cents") is not None
+    return {
+        "week_days": state["week_days"], "region": state["region"], "lane": state["lane"],
+        "shipment_count": sign, "actual_units": sign * state["units"],
+        "costed_units": sign * state["units"] if costed else 0,
+        "cost_cents": sign * state["c_cents"] if costed else 0,
+        "on_time_shipments": sign * state["on_time"], "transit_days": sign * state["transit"],
+        "transit_rows": sign, "missing_cost_shipments": 0 if costed else sign,
+    }
+
+
+def _track(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Update one shipment's accepted record and invoice; emit contribution changes."""
+    pdf = pd.concat(list(batches), ignore_index=True)
+    old = dict(zip(STATE_SCHEMA.fieldNames(), state.get)) if state.exists else None
+    new = dict(old) if old else {name: None for name in STATE_SCHEMA.fieldNames()}
+    ships = pdf[pdf["kind"] == "s"]
+    if len(ships):
+        best = ships.sort_values("received_us", kind="mergesort").iloc[0]
+        if new["s_received_us"] is None or int(best["received_us"]) < new["s_received_us"]:
+            new.update(s_received_us=int(best["received_us"]), week_days=int(best["week_days"]),
+                       region=best["region"], lane=best["lane"], units=int(best["units"]),
+                       on_time=int(best["on_time"]), transit=int(best["transit"]))
+    costs = pdf[pdf["kind"] == "c"]
+    if len(costs):
+        best = costs.sort_values(["invoiced_us", "invoice_id"], kind="mergesort").iloc[0]
+        candidate = (int(best["invoiced_us"]), int(best["invoice_id"]))
+        if new["c_invoiced_us"] is None or candidate < (new["c_invoiced_us"], new["c_invoice_id"]):
+            new.update(c_invoiced_us=candidate[0], c_invoice_id=candidate[1],
+                       c_cents=int(best["cost_cents"]))
+    rows = []
+    if new != old:
+        before, after = _contribution(old, -1), _contribution(new, 1)
+        rows = [r for r in (before, after) if r is not None]
+        state.update(tuple(new[name] for name in STATE_SCHEMA.fieldNames()))
+    yield pd.DataFrame(rows, columns=DELTA_SCHEMA.fieldNames())
+
+
+def start_actuals(spark: SparkSession, shipments_source: str, costs_source: str, out_dir: str,
+                  checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                  available_now: bool = True) -> StreamingQuery:
+    """Start maintaining lane-week contributions in ``out_dir`` from both feeds."""
+    ship_to_executors(__name__)
+    events = _events(spark, shipments_source, costs_source, max_files_per_trigger)
+    deltas = events.groupBy("shipment_id").applyInPandasWithState(
+        _track, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    writer = (deltas.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+              .outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    return writer.start(out_dir)
+
+
+def _sums(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(out_dir).select(
+        F.date_from_unix_date(F.col("week_days").cast("int")).alias("week_start"), "*")
+    sums = deltas.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    return sums.where(F.col("shipment_count") > 0)
+
+
+def read_lane_week_actuals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current lane-week actuals from the contributions written so far."""
+    sums = _sums(spark, out_dir, LANE_WEEK).select(
+        *LANE_WEEK, "shipment_count", "actual_units", "costed_units",
+        (F.col("cost_cents").cast("decimal(28,0)") / F.lit(100)).cast("decimal(28,2)").alias("_cost"),
+        "on_time_shipments", F.col("transit_days").alias("_transit_days"),
+        F.col("transit_rows").alias("_transit_rows"), "missing_cost_shipments")
+    return actuals_from_sums(sums, LANE_WEEK)
+
+
+def read_publish_readiness(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current per-week shipment and missing-cost counts and readiness."""
+    sums = _sums(spark, out_dir, ["week_start"])
+    return sums.select("week_start", "shipment_count", "missing_cost_shipments",
+                       (F.col("missing_cost_shipments") == 0).alias("publish_ready"))

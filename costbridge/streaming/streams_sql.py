@@ -1,0 +1,13 @@
+"""SQL statements of the streamed results: once both feeds are read they
+equal the batch results."""
+
+from costbridge.operators.findings_sql import PUBLISH_READINESS_SQL
+from costbridge.operators.reports_sql import LANE_WEEK_ACTUALS_SQL
+from costbridge.operators.restatement_sql import UPSERT_LATE_COSTS_SQL
+from costbridge.sources.accept_sql import LOAD_ACTUAL_COSTS_SQL, LOAD_SHIPMENTS_SQL
+
+STREAM_SHIPMENT_INGEST_SQL = LOAD_SHIPMENTS_SQL
+STREAM_COST_INGEST_SQL = LOAD_ACTUAL_COSTS_SQL
+STREAM_LATE_COST_UPSERT_SQL = UPSERT_LATE_COSTS_SQL
+STREAM_LANE_WEEK_ACTUALS_SQL = LANE_WEEK_ACTUALS_SQL
+STREAM_PUBLISH_READINESS_SQL = PUBLISH_READINESS_SQL

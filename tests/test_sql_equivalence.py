@@ -9,9 +9,10 @@ from costbridge.operators import (analysis_sql, findings_sql, quality_sql, repor
                                   restatement_sql)
 from costbridge.plans import jobs, pack_sql
 from costbridge.sources import accept_sql
+from costbridge.streaming import streams_sql
 from tests.compare import diff, rows_of_duck, rows_of_spark
 
-MODULES = [accept_sql, reports_sql, quality_sql, findings_sql, analysis_sql, restatement_sql,
+MODULES = [accept_sql, reports_sql, quality_sql, findings_sql, analysis_sql, restatement_sql, streams_sql,
            pack_sql]
 
 
