@@ -47,9 +47,9 @@ def latest_pack_run(spark: SparkSession, pack_dir: str) -> str | None:
     fs, root = _fs(spark, pack_dir)
     if not fs.exists(root):
         return None
-    runs = sorted((s.getPath().toString() for s in fs.listStatus(root)
-                   if s.isDirectory() and s.getPath().getName().startswith("run-")), reverse=True)
-    for run in runs:
+    names = sorted((s.getPath().getName() for s in fs.listStatus(root)
+                    if s.isDirectory() and s.getPath().getName().startswith("run-")), reverse=True)
+    for run in (f"{pack_dir.rstrip('/')}/{name}" for name in names):
         marker_fs, marker = _fs(spark, f"{run}/{COMPLETE_MARKER}")
         if marker_fs.exists(marker):
             return run
