@@ -7,60 +7,62 @@ integers instead: both operands are scaled to whole numbers, the quotient
 ``N / D`` is scaled so that the wanted last digit is its units digit, and
 ``sign(N D) * ((2|N| + |D|) div (2|D|))`` gives the half-away-from-zero
 result exactly. All of it stays inside whole-stage code generation.
+
+Operands are SQL expressions over the input columns (a column name is the
+simplest); each ratio becomes one Spark SQL expression.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE = "decimal(38,0)"
-
-
-def _as_int(col: Column, scale: int) -> Column:
-    """The exact integer ``col * 10**scale`` of a column holding ``scale`` places."""
-    if scale == 0:
-        return col.cast(_WIDE)
-    return (col * F.lit(10 ** scale)).cast(_WIDE)
-
-
-def _times(col: Column, factor: int) -> Column:
-    if factor == 1:
-        return col
-    return (col * F.lit(factor).cast("decimal(20,0)")).cast(_WIDE)
 
-
-def exact_ratio(num: Column, den: Column, places: int, num_scale: int = 0,
-                den_scale: int = 0, factor: int = 1) -> Column:
-    """``factor * num / den`` rounded half away from zero to ``places``.
+def ratio_sql(num: str, den: str, places: int, num_scale: int = 0, den_scale: int = 0,
+              factor: int = 1) -> str:
+    """Spark SQL text of ``factor * num / den`` rounded half away from zero to
+    ``places``, as ``decimal(18, places)``; null for a zero or null divisor.
 
     ``num_scale`` and ``den_scale`` are the decimal places the operands hold
-    (2 for money, 0 for counts). A zero or null divisor gives null. The result
-    is ``decimal(18, places)``.
+    (2 for money, 0 for counts).
     """
-    n = _as_int(num, num_scale)
-    d = _as_int(den, den_scale)
+    def as_int(expr: str, scale: int) -> str:
+        if scale == 0:
+            return f"CAST(({expr}) AS DECIMAL(38,0))"
+        return f"CAST(({expr}) * {10 ** scale} AS DECIMAL(38,0))"
+
+    n, d = as_int(num, num_scale), as_int(den, den_scale)
     shift = places + den_scale - num_scale
     if shift > 0:
         factor *= 10 ** shift
     elif shift < 0:
-        d = _times(d, 10 ** (-shift))
-    n = _times(n, factor)
-    an, ad = F.abs(n), F.abs(d)
-    magnitude = F.call_function("div", an * F.lit(2) + ad, ad * F.lit(2))
-    signed = F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
-    unit = F.lit(Decimal(1).scaleb(-places)) if places else F.lit(1)
-    value = (signed.cast("decimal(18,0)") * unit).cast(f"decimal(18,{places})")
-    return F.when(d != 0, value)
+        d = f"CAST({d} * CAST({10 ** (-shift)} AS DECIMAL(20,0)) AS DECIMAL(38,0))"
+    if factor != 1:
+        n = f"CAST({n} * CAST({factor} AS DECIMAL(20,0)) AS DECIMAL(38,0))"
+    q = f"((abs({n}) * 2 + abs({d})) div (abs({d}) * 2))"
+    signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
+    unit = f"{'0.' + '0' * (places - 1) + '1' if places else '1'}BD"
+    value = f"CAST(CAST({signed} AS DECIMAL(18,0)) * {unit} AS DECIMAL(18,{places}))"
+    return f"(CASE WHEN {d} <> 0 THEN {value} END)"
+
+
+def exact_ratio(num: str, den: str, places: int, num_scale: int = 0, den_scale: int = 0,
+                factor: int = 1) -> Column:
+    """``factor * num / den`` rounded half away from zero to ``places``
+    (see :func:`ratio_sql`); ``num`` and ``den`` are SQL expressions."""
+    return F.expr(ratio_sql(num, den, places, num_scale, den_scale, factor))
+
+
+def round_money_sql(expr: str, places: int = 2) -> str:
+    """Spark SQL text rounding an exact decimal half away from zero."""
+    return f"CAST(round(({expr}), {places}) AS DECIMAL(18,{places}))"
 
 
-def round_money(col: Column, places: int = 2) -> Column:
-    """Round an exact decimal half away from zero (Spark's ``round`` on decimals)."""
-    return F.round(col, places).cast(f"decimal(18,{places})")
+def round_money(col: str, places: int = 2) -> Column:
+    """Round an exact decimal expression half away from zero (Spark's ``round`` on decimals)."""
+    return F.expr(round_money_sql(col, places))
 
 
-def money_cents(col: Column) -> Column:
+def money_cents(col: str) -> Column:
     """Money as whole cents in a long, exact for decimal(18,2)."""
-    return (col * F.lit(100)).cast("long")
+    return F.expr(f"CAST(({col}) * 100 AS BIGINT)")

@@ -28,11 +28,11 @@ def carrier_week_actuals(detail: DataFrame) -> DataFrame:
         F.sum("on_time_flag").cast("long").alias("on_time_shipments"),
         F.sum("missing_cost_flag").cast("long").alias("missing_cost_shipments"))
     return sums.select(
-        *keys, "shipment_count", "actual_units", round_money(F.col("_cost")).alias("actual_cost"),
+        *keys, "shipment_count", "actual_units", round_money("_cost").alias("actual_cost"),
         "on_time_shipments",
-        service_level(F.col("on_time_shipments"), F.col("shipment_count")).alias("on_time_rate_pct"),
+        service_level("on_time_shipments", "shipment_count").alias("on_time_rate_pct"),
         "missing_cost_shipments",
-        cost_per_unit(F.col("_cost"), F.col("actual_units")).alias("reported_cost_per_unit"))
+        cost_per_unit("_cost", "actual_units").alias("reported_cost_per_unit"))
 
 
 def carrier_mix_shift(carrier_weeks: DataFrame, lane_weeks: DataFrame) -> DataFrame:
@@ -51,10 +51,10 @@ def carrier_mix_shift(carrier_weeks: DataFrame, lane_weeks: DataFrame) -> DataFr
     prior = carrier_weeks.select(F.col("week_start").alias("prior_week"), "region", "lane",
                                  "carrier", F.col("actual_units").alias("prior_units"))
     joined = current.join(prior, ["prior_week", "region", "lane", "carrier"], "left")
-    share = exact_ratio(F.col("actual_units"), F.col("lane_units"), 1, factor=100)
+    share = exact_ratio("actual_units", "lane_units", 1, factor=100)
     prior_share = F.when(
         F.col("prior_week").isNotNull(),
-        exact_ratio(F.coalesce(F.col("prior_units"), F.lit(0)), F.col("prior_lane_units"), 1,
+        exact_ratio("coalesce(prior_units, 0)", "prior_lane_units", 1,
                     factor=100))
     staged = joined.select(*LANE_WEEK, "carrier", share.alias("unit_share_pct"),
                            prior_share.alias("prior_unit_share_pct"))
@@ -71,12 +71,12 @@ def accessorial_share(detail: DataFrame) -> DataFrame:
     parts = F.col("_lh") + F.col("_fuel") + F.col("_acc")
     staged = sums.select(*LANE_WEEK, "_lh", "_fuel", "_acc", parts.alias("_parts"))
     return staged.select(
-        *LANE_WEEK, round_money(F.col("_lh")).alias("linehaul_total"),
-        round_money(F.col("_fuel")).alias("fuel_total"),
-        round_money(F.col("_acc")).alias("accessorial_total"),
-        round_money(F.col("_parts")).alias("parts_total"),
-        exact_ratio(F.col("_fuel"), F.col("_parts"), 1, 2, 2, 100).alias("fuel_share_pct"),
-        exact_ratio(F.col("_acc"), F.col("_parts"), 1, 2, 2, 100).alias("accessorial_share_pct"))
+        *LANE_WEEK, round_money("_lh").alias("linehaul_total"),
+        round_money("_fuel").alias("fuel_total"),
+        round_money("_acc").alias("accessorial_total"),
+        round_money("_parts").alias("parts_total"),
+        exact_ratio("_fuel", "_parts", 1, 2, 2, 100).alias("fuel_share_pct"),
+        exact_ratio("_acc", "_parts", 1, 2, 2, 100).alias("accessorial_share_pct"))
 
 
 def late_vs_on_time_cost(detail: DataFrame) -> DataFrame:
@@ -99,11 +99,11 @@ def late_vs_on_time_cost(detail: DataFrame) -> DataFrame:
         F.sum(when_flag(0, "accessorial_cost")).alias("_late_acc"))
     return sums.select(
         "region", "lane", "on_time_shipments", "late_shipments",
-        cost_per_unit(F.col("_ot_cost"), F.col("_ot_units")).alias("on_time_cost_per_unit"),
-        cost_per_unit(F.col("_late_cost"), F.col("_late_units")).alias("late_cost_per_unit"),
-        exact_ratio(F.col("_ot_acc"), F.col("on_time_shipments"), 2, num_scale=2)
+        cost_per_unit("_ot_cost", "_ot_units").alias("on_time_cost_per_unit"),
+        cost_per_unit("_late_cost", "_late_units").alias("late_cost_per_unit"),
+        exact_ratio("_ot_acc", "on_time_shipments", 2, num_scale=2)
         .alias("on_time_accessorial_per_shipment"),
-        exact_ratio(F.col("_late_acc"), F.col("late_shipments"), 2, num_scale=2)
+        exact_ratio("_late_acc", "late_shipments", 2, num_scale=2)
         .alias("late_accessorial_per_shipment"))
 
 
@@ -122,9 +122,9 @@ def transit_delay_profile(shipments: DataFrame) -> DataFrame:
         F.count_if(mismatch).alias("flag_mismatches"))
     return sums.select(
         "region", "lane", "carrier", "shipment_count", "delayed_shipments",
-        exact_ratio(F.col("delayed_shipments"), F.col("shipment_count"), 1, factor=100)
+        exact_ratio("delayed_shipments", "shipment_count", 1, factor=100)
         .alias("delay_rate_pct"),
-        exact_ratio(F.col("_delay_sum"), F.col("_delay_rows"), 2).alias("avg_delay_days"),
+        exact_ratio("_delay_sum", "_delay_rows", 2).alias("avg_delay_days"),
         "max_delay_days", "flag_mismatches")
 
 
@@ -141,11 +141,11 @@ def accrual_exposure(detail: DataFrame) -> DataFrame:
     reported = F.col("_accrued") + F.col("_closed") + F.col("_other")
     staged = sums.select("*", reported.alias("_reported"))
     return staged.select(
-        "week_start", round_money(F.col("_accrued")).alias("accrued_cost"),
-        round_money(F.col("_closed")).alias("closed_cost"),
-        round_money(F.col("_other")).alias("other_status_cost"),
-        round_money(F.col("_reported")).alias("reported_cost"),
-        exact_ratio(F.col("_accrued"), F.col("_reported"), 1, 2, 2, 100).alias("accrued_share_pct"))
+        "week_start", round_money("_accrued").alias("accrued_cost"),
+        round_money("_closed").alias("closed_cost"),
+        round_money("_other").alias("other_status_cost"),
+        round_money("_reported").alias("reported_cost"),
+        exact_ratio("_accrued", "_reported", 1, 2, 2, 100).alias("accrued_share_pct"))
 
 
 def late_shipment_records(raw_shipments: DataFrame, review_lag_days: int = 8) -> DataFrame:
@@ -189,7 +189,7 @@ def dual_driver_lane_weeks(bridge: DataFrame) -> DataFrame:
     """Fully costed lane-weeks over plan from both more volume and a higher rate."""
     both = bridge.where((F.col("volume_variance") > 0) & (F.col("rate_variance") > 0)
                         & (F.col("missing_cost_shipments") == 0))
-    share = exact_ratio(F.col("rate_variance"), F.col("volume_variance") + F.col("rate_variance"),
+    share = exact_ratio("rate_variance", "volume_variance + rate_variance",
                         1, num_scale=2, den_scale=2, factor=100)
     return both.select("week_start", "region", "lane", "actual_units", "planned_units",
                        "total_variance", "volume_variance", "rate_variance",

@@ -47,7 +47,7 @@ def variance_concentration(bridge: DataFrame) -> DataFrame:
     weekly = over.groupBy("week_start").agg(
         F.sum("total_variance").cast("decimal(18,2)").alias("week_unfavorable_variance"))
     joined = over.join(weekly, "week_start")
-    share = exact_ratio(F.col("total_variance"), F.col("week_unfavorable_variance"), 1,
+    share = exact_ratio("total_variance", "week_unfavorable_variance", 1,
                         num_scale=2, den_scale=2, factor=100)
     return joined.select("week_start", "region", "lane", "total_variance",
                          "week_unfavorable_variance", share.alias("share_pct"))

@@ -32,6 +32,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from costbridge.session import shared_dir
+
 # Trailing window lengths, in qualifying lane-weeks, of the candidate forecasts.
 WINDOWS = (4, 8, 13, 26)
 # Window lengths, in qualifying lane-weeks, of the seasonal levels.
@@ -153,7 +155,11 @@ def reforecast_lane_rate(bridge: DataFrame, cutoff: dt.date = dt.date(2026, 7, 6
     Targets are bridge rows on or after the cut-off with units shipped and
     complete cost. Training reads bridge rows before the cut-off only.
     """
-    history = qualifying(bridge).where(F.col("week_start") < F.lit(cutoff))
+    # The training rows are read by the backtest, the fallbacks and the final
+    # forecast; checkpointing them (lane-week grain, small) keeps those passes
+    # from recomputing the review and cuts the lineage.
+    shared_dir(bridge.sparkSession)
+    history = qualifying(bridge).where(F.col("week_start") < F.lit(cutoff)).checkpoint()
     method = method or choose_method(history, cutoff, backtest_weeks)
     recent = history.where(F.col("week_start") >= F.lit(cutoff - dt.timedelta(weeks=13)))
     region = recent.groupBy("region").agg(_pooled().alias("_region"))

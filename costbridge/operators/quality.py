@@ -130,7 +130,7 @@ def unshipped_plan_rows(plan: DataFrame, shipments: DataFrame) -> DataFrame:
 
 def plan_rate_mismatches(plan: DataFrame) -> DataFrame:
     """Plan rows whose quoted forecast rate differs from planned cost / planned units."""
-    rate = cost_per_unit(F.col("planned_cost"), F.col("planned_units"))
+    rate = cost_per_unit("planned_cost", "planned_units")
     staged = plan.where(F.col("planned_units") > 0).select(
         *LANE_WEEK, "forecast_cost_per_unit", rate.alias("plan_cost_per_unit"))
     return staged.where(F.col("forecast_cost_per_unit") != F.col("plan_cost_per_unit")).select(

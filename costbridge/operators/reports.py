@@ -59,7 +59,7 @@ def shipment_cost_detail(shipments: DataFrame, costs: DataFrame) -> DataFrame:
         *SHIPMENT_COLUMNS, *COST_COLUMNS,
         missing.alias("missing_cost_flag"),
         F.when(missing == 1, F.lit(0).cast("long")).otherwise(F.col("units")).alias("costed_units"),
-        F.when(missing == 0, cost_per_unit(F.col("total_cost"), F.col("units")))
+        F.when(missing == 0, cost_per_unit("total_cost", "units"))
         .alias("shipment_cost_per_unit"),
     )
 
@@ -94,16 +94,16 @@ def actuals_from_sums(sums: DataFrame, keys: list[str] | None = None) -> DataFra
     costed_units, _cost, on_time_shipments, _transit_days, _transit_rows and
     missing_cost_shipments per ``keys``."""
     keys = keys or LANE_WEEK
-    cost = F.col("_cost")
+    cost = "_cost"
     return sums.select(
         *keys, "shipment_count", "actual_units", "costed_units",
         round_money(cost).alias("actual_cost"),
         "on_time_shipments",
-        service_level(F.col("on_time_shipments"), F.col("shipment_count")).alias("on_time_rate_pct"),
-        exact_ratio(F.col("_transit_days"), F.col("_transit_rows"), 2).alias("avg_actual_transit_days"),
+        service_level("on_time_shipments", "shipment_count").alias("on_time_rate_pct"),
+        exact_ratio("_transit_days", "_transit_rows", 2).alias("avg_actual_transit_days"),
         "missing_cost_shipments",
-        cost_per_unit(cost, F.col("actual_units")).alias("reported_cost_per_unit"),
-        cost_per_unit(cost, F.col("costed_units")).alias("costed_cost_per_unit"),
+        cost_per_unit(cost, "actual_units").alias("reported_cost_per_unit"),
+        cost_per_unit(cost, "costed_units").alias("costed_cost_per_unit"),
     )
 
 
@@ -120,16 +120,16 @@ def lane_week_plan_actual(plan: DataFrame, actuals: DataFrame,
                             "on_time_shipments", "on_time_rate_pct",
                             "avg_actual_transit_days", "missing_cost_shipments")
     joined = plan.select(*keys, "planned_units", "planned_cost").join(actual, keys, "left")
-    up, cp = F.col("planned_units"), F.col("planned_cost")
-    ua = F.coalesce(F.col("actual_units"), F.lit(0).cast("long"))
-    ca = F.coalesce(F.col("actual_cost"), F.lit(0).cast("decimal(18,2)"))
+    up, cp = "planned_units", "planned_cost"
+    ua = "coalesce(actual_units, CAST(0 AS BIGINT))"
+    ca = "coalesce(actual_cost, CAST(0 AS DECIMAL(18,2)))"
     variance = plan_variance(ua, up, ca, cp)
     split = volume_rate_split(ua, ca, up, cp)
     zero = F.lit(0).cast("long")
     return joined.select(
         *keys,
-        up.alias("planned_units"),
-        ua.alias("actual_units"),
+        F.col(up).alias("planned_units"),
+        F.expr(ua).alias("actual_units"),
         variance["unit_variance"].alias("unit_variance"),
         round_money(cp).alias("planned_cost"),
         round_money(ca).alias("actual_cost"),
@@ -159,7 +159,7 @@ def period_over_period(df: DataFrame, value: str, order: str,
     prior_name = prior_name or f"prior_{value}"
     change_name = change_name or f"{value}_change"
     return df.withColumn(prior_name, prior).withColumn(
-        change_name, round_money(F.col(value) - F.col(prior_name)))
+        change_name, round_money(f"{value} - {prior_name}"))
 
 
 def _summary(plan_actual: DataFrame, keys: list[str]) -> DataFrame:
@@ -173,10 +173,11 @@ def _summary(plan_actual: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("on_time_shipments").alias("_on_time"),
         F.sum("missing_cost_shipments").alias("missing_cost_shipments"),
     )
-    ua, up, ca, cp = F.col("actual_units"), F.col("planned_units"), F.col("_ca"), F.col("_cp")
+    ua, up, ca, cp = "actual_units", "planned_units", "_ca", "_cp"
     variance = plan_variance(ua, up, ca, cp)
     return sums.select(
-        *keys, ua.cast("long").alias("actual_units"), up.cast("long").alias("planned_units"),
+        *keys, F.col(ua).cast("long").alias("actual_units"),
+        F.col(up).cast("long").alias("planned_units"),
         variance["unit_variance"].alias("unit_variance"),
         round_money(ca).alias("actual_cost"), round_money(cp).alias("planned_cost"),
         variance["cost_variance"].alias("cost_variance"),
@@ -184,7 +185,7 @@ def _summary(plan_actual: DataFrame, keys: list[str]) -> DataFrame:
         cost_per_unit(ca, ua).alias("actual_cost_per_unit"),
         cost_per_unit(cp, up).alias("plan_cost_per_unit"),
         F.col("shipment_count").cast("long").alias("shipment_count"),
-        service_level(F.col("_on_time"), F.col("shipment_count")).alias("on_time_rate_pct"),
+        service_level("_on_time", "shipment_count").alias("on_time_rate_pct"),
         F.col("missing_cost_shipments").cast("long").alias("missing_cost_shipments"),
     )
 
@@ -223,8 +224,8 @@ def bridge_order() -> list[Column]:
 
 def classify_drivers(bridge: DataFrame) -> DataFrame:
     """Label every bridge row with its main cause (see ``classify_driver_note``)."""
-    note = classify_driver_note(F.col("missing_cost_shipments"), F.col("volume_variance"),
-                                F.col("rate_variance"))
+    note = classify_driver_note("missing_cost_shipments", "volume_variance",
+                                "rate_variance")
     return bridge.select(*DRIVER_COLUMNS[:-1], note.alias("driver_note"))
 
 
@@ -270,5 +271,5 @@ def lane_week_over_week(bridge: DataFrame) -> DataFrame:
                            prior_var.alias("prior_total_variance"))
     return staged.select(
         "*",
-        round_money(F.col("actual_cost") - F.col("prior_actual_cost")).alias("cost_change"),
-        round_money(F.col("total_variance") - F.col("prior_total_variance")).alias("variance_change"))
+        round_money("actual_cost - prior_actual_cost").alias("cost_change"),
+        round_money("total_variance - prior_total_variance").alias("variance_change"))

@@ -11,8 +11,6 @@ key to its best row before the shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +61,7 @@ def read_accepted(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 
 def _all_present(cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+    return F.expr(" AND ".join(f"{c} IS NOT NULL" for c in cols))
 
 
 def accept_shipments(raw: DataFrame) -> Loaded:
@@ -128,10 +126,12 @@ def accept_plan(raw: DataFrame) -> Loaded:
     values = ["planned_units", "planned_cost", "forecast_cost_per_unit"]
     by_key = Window.partitionBy(*key)
     complete = _all_present(schemas.PLAN_REQUIRED)
-    same = reduce(lambda a, b: a & b,
-                  [F.min(c).over(by_key).eqNullSafe(F.max(c).over(by_key)) for c in values])
-    all_complete = F.min(complete.cast("int")).over(by_key) == 1
-    key_ok = same & all_complete
+    key_sql = ", ".join(key)
+    same = " AND ".join(f"min({c}) OVER (PARTITION BY {key_sql}) <=> "
+                        f"max({c}) OVER (PARTITION BY {key_sql})" for c in values)
+    all_complete = (f"min(CAST({' AND '.join(f'{c} IS NOT NULL' for c in schemas.PLAN_REQUIRED)}"
+                    f" AS INT)) OVER (PARTITION BY {key_sql}) = 1")
+    key_ok = F.expr(f"({same}) AND ({all_complete})")
     first = F.row_number().over(by_key.orderBy(*values))
     reason = (F.when(~complete, F.lit(NULL_COLUMN))
               .when(~key_ok, F.lit(PLAN_CONFLICT))
