@@ -4,8 +4,14 @@ The feeds carry re-sends, corrected versions, nulls in required columns and
 out-of-domain flags. Each loader classifies every raw row in one pass: the
 accepted row of each key, or a quarantine reason. Rows are ranked with a
 window partitioned by the key, so the shuffle it needs is the one the later
-shipment-to-invoice join needs too, and ``rank = 1`` lets Spark cut each
-key to its best row before the shuffle.
+shipment-to-invoice join needs too.
+
+The accepted table, which every report reads, is built on its own as "valid
+rows, then the first row of each key": a ``row_number() = 1`` filter that
+Spark turns into a group limit applied before the shuffle as well as after
+it. Each map task sends at most one row per key, so a key re-sent millions
+of times (a feed replaying one shipment) never lands whole on one reducer.
+Only the quarantine, which must list every superseded row, ranks all rows.
 """
 
 from __future__ import annotations
@@ -33,9 +39,12 @@ class Loaded:
 
     classified: DataFrame
     columns: list[str]
+    first_valid: DataFrame | None = None
 
     @property
     def accepted(self) -> DataFrame:
+        if self.first_valid is not None:
+            return self.first_valid
         return self.classified.where(F.col(REASON).isNull()).select(*self.columns)
 
     @property
@@ -76,10 +85,12 @@ def accept_shipments(raw: DataFrame) -> Loaded:
     domain = F.col("on_time_flag").isin(*schemas.ON_TIME_VALUES)
     invalid = (F.when(~present, F.lit(NULL_REQUIRED))
                .when(~domain, F.lit(FLAG_DOMAIN)))
-    ranked = _rank_within(raw, invalid, "shipment_id", [F.col("received_at")])
+    order = [F.col("received_at")]
+    ranked = _rank_within(raw, invalid, "shipment_id", order)
     reason = F.coalesce(invalid, F.when(F.col("_rank") > 1, F.lit(SUPERSEDED)))
     cols = [f.name for f in schemas.SHIPMENTS.fields]
-    return Loaded(ranked.select(*cols, reason.alias(REASON)), cols)
+    return Loaded(ranked.select(*cols, reason.alias(REASON)), cols,
+                  _first_valid(raw, invalid, "shipment_id", order, cols))
 
 
 def accept_costs(raw: DataFrame) -> Loaded:
@@ -91,22 +102,24 @@ def accept_costs(raw: DataFrame) -> Loaded:
     feed has no foreign key); amounts keep their stated cents.
     """
     invalid = F.when(~_all_present(schemas.COST_REQUIRED), F.lit(NULL_REQUIRED))
-    ranked = _rank_within(raw, invalid, "shipment_id",
-                          [F.col("invoiced_at"), F.col("invoice_id")])
+    order = [F.col("invoiced_at"), F.col("invoice_id")]
+    ranked = _rank_within(raw, invalid, "shipment_id", order)
     reason = F.coalesce(invalid, F.when(F.col("_rank") > 1, F.lit(SECOND_INVOICE)))
     cols = [f.name for f in schemas.COSTS.fields]
-    return Loaded(ranked.select(*cols, reason.alias(REASON)), cols)
+    return Loaded(ranked.select(*cols, reason.alias(REASON)), cols,
+                  _first_valid(raw, invalid, "shipment_id", order, cols))
 
 
 def accept_late_costs(raw: DataFrame) -> Loaded:
     """Accepted late invoices: per shipment_id the latest invoiced_at, then
     the largest invoice_id, among rows with no null in the required columns."""
     invalid = F.when(~_all_present(schemas.COST_REQUIRED), F.lit(NULL_REQUIRED))
-    ranked = _rank_within(raw, invalid, "shipment_id",
-                          [F.col("invoiced_at").desc(), F.col("invoice_id").desc()])
+    order = [F.col("invoiced_at").desc(), F.col("invoice_id").desc()]
+    ranked = _rank_within(raw, invalid, "shipment_id", order)
     reason = F.coalesce(invalid, F.when(F.col("_rank") > 1, F.lit(SUPERSEDED)))
     cols = [f.name for f in schemas.COSTS.fields]
-    return Loaded(ranked.select(*cols, reason.alias(REASON)), cols)
+    return Loaded(ranked.select(*cols, reason.alias(REASON)), cols,
+                  _first_valid(raw, invalid, "shipment_id", order, cols))
 
 
 def _rank_within(raw: DataFrame, invalid: Column, key: str, order: list[Column]) -> DataFrame:
@@ -115,6 +128,20 @@ def _rank_within(raw: DataFrame, invalid: Column, key: str, order: list[Column])
     return raw.withColumn("_rank", F.row_number().over(window))
 
 
+def _first_valid(raw: DataFrame, invalid: Column, key: str, order: list[Column],
+                 cols: list[str]) -> DataFrame:
+    """The first valid row of each key by ``order``: the accepted rows.
+
+    Written as a ``row_number() = 1`` filter so that Spark limits each key
+    to one row on the map side before the shuffle (a partial group limit).
+    """
+    window = Window.partitionBy(key).orderBy(*order)
+    return (raw.where(invalid.isNull())
+            .withColumn("_rank", F.row_number().over(window))
+            .where(F.col("_rank") == 1)
+            .select(*cols))
+
+
 def accept_plan(raw: DataFrame) -> Loaded:
     """Accepted plan: one row per (week_start, region, lane).
 
