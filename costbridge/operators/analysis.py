@@ -194,3 +194,39 @@ def dual_driver_lane_weeks(bridge: DataFrame) -> DataFrame:
     return both.select("week_start", "region", "lane", "actual_units", "planned_units",
                        "total_variance", "volume_variance", "rate_variance",
                        share.alias("rate_share_pct"))
+
+
+def carrier_scorecard(detail: DataFrame) -> DataFrame:
+    """Each carrier over the whole period: lanes served, volume, cost per costed
+    unit, service, mean transit delay and the accessorial share of its invoices.
+
+    The detail is summed per carrier and lane first (map-side partial
+    aggregation, so a carrier holding a third of all shipments is reduced on
+    every partition), then per carrier; lanes are counted as the rows of that
+    small carrier-lane grain, with no distinct aggregate over shipments.
+    """
+    delay = F.col("actual_transit_days") - F.col("planned_transit_days")
+    by_lane = detail.groupBy("carrier", "region", "lane").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("units").alias("_units"),
+        F.sum("costed_units").alias("_costed_units"), F.sum("total_cost").alias("_cost"),
+        F.sum("accessorial_cost").alias("_acc"), F.sum("on_time_flag").alias("_on_time"),
+        F.sum(delay).alias("_delay"), F.sum("missing_cost_flag").alias("_missing"))
+    sums = by_lane.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("lanes_served"),
+        F.sum("_n").alias("shipment_count"), F.sum("_units").alias("actual_units"),
+        F.sum("_costed_units").alias("costed_units"),
+        F.coalesce(F.sum("_cost"), F.lit(0)).alias("_cost"),
+        F.coalesce(F.sum("_acc"), F.lit(0)).alias("_acc"),
+        F.sum("_on_time").cast("long").alias("on_time_shipments"),
+        F.sum("_delay").alias("_delay"),
+        F.sum("_missing").cast("long").alias("missing_cost_shipments"))
+    return sums.select(
+        "carrier", "lanes_served", "shipment_count", "actual_units", "costed_units",
+        round_money("_cost").alias("actual_cost"),
+        cost_per_unit("_cost", "costed_units").alias("costed_cost_per_unit"),
+        "on_time_shipments",
+        service_level("on_time_shipments", "shipment_count").alias("on_time_rate_pct"),
+        exact_ratio("_delay", "shipment_count", 2).alias("avg_transit_delay_days"),
+        round_money("_acc").alias("accessorial_cost"),
+        exact_ratio("_acc", "_cost", 1, 2, 2, 100).alias("accessorial_share_pct"),
+        "missing_cost_shipments")

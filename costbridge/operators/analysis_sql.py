@@ -129,3 +129,28 @@ SELECT week_start, region, lane, actual_units, planned_units, total_variance, vo
        {sql_ratio('rate_variance', 'volume_variance + rate_variance', 1, 2, 2, 100)} AS rate_share_pct
 FROM bridge
 WHERE volume_variance > 0 AND rate_variance > 0 AND missing_cost_shipments = 0""")
+
+CARRIER_SCORECARD_SQL = with_ctes(*REVIEW_CTES[:4], """
+carrier_lanes AS (
+  SELECT carrier, region, lane, count(*) AS n, sum(units) AS ua, sum(costed_units) AS cu,
+         sum(total_cost) AS cost, sum(accessorial_cost) AS acc, sum(on_time_flag) AS ot,
+         sum(actual_transit_days - planned_transit_days) AS delay, sum(missing_cost_flag) AS miss
+  FROM detail GROUP BY carrier, region, lane
+)""", """
+carriers AS (
+  SELECT carrier, count(*) AS lanes, sum(n) AS n, sum(ua) AS ua, sum(cu) AS cu,
+         coalesce(sum(cost), 0) AS cost, coalesce(sum(acc), 0) AS acc, sum(ot) AS ot,
+         sum(delay) AS delay, sum(miss) AS miss
+  FROM carrier_lanes GROUP BY carrier
+)""", body=f"""
+SELECT carrier, CAST(lanes AS BIGINT) AS lanes_served, CAST(n AS BIGINT) AS shipment_count,
+       CAST(ua AS BIGINT) AS actual_units, CAST(cu AS BIGINT) AS costed_units,
+       CAST(cost AS DECIMAL(18,2)) AS actual_cost,
+       {sql_ratio('cost', 'cu', 4, num_scale=2)} AS costed_cost_per_unit,
+       CAST(ot AS BIGINT) AS on_time_shipments,
+       {sql_ratio('ot', 'n', 1, factor=100)} AS on_time_rate_pct,
+       {sql_ratio('delay', 'n', 2)} AS avg_transit_delay_days,
+       CAST(acc AS DECIMAL(18,2)) AS accessorial_cost,
+       {sql_ratio('acc', 'cost', 1, num_scale=2, den_scale=2, factor=100)} AS accessorial_share_pct,
+       CAST(miss AS BIGINT) AS missing_cost_shipments
+FROM carriers""")

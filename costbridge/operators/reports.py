@@ -273,3 +273,32 @@ def lane_week_over_week(bridge: DataFrame) -> DataFrame:
         "*",
         round_money("actual_cost - prior_actual_cost").alias("cost_change"),
         round_money("total_variance - prior_total_variance").alias("variance_change"))
+
+
+# Level names of the variance rollup, by Spark's grouping id over (week, region, lane).
+ROLLUP_LEVELS = {0: "lane", 1: "region", 3: "network", 7: "period"}
+
+
+def variance_rollup(bridge: DataFrame) -> DataFrame:
+    """The variance bridge summed up its hierarchy in one grouping-sets pass:
+    each lane-week, each region-week, each network week and the whole period.
+
+    The lane and region levels answer where a week's variance sits; the
+    network rows reconcile with the weekly summary's plan rows. The bridge has
+    one row per planned lane-week, so this aggregates a small relation.
+    """
+    measures = ["planned_units", "actual_units", "planned_cost", "actual_cost",
+                "total_variance", "volume_variance", "rate_variance"]
+    sums = bridge.rollup("week_start", "region", "lane").agg(
+        F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("lane_weeks"),
+        *[F.sum(c).alias(c) for c in measures],
+        F.sum("missing_cost_shipments").cast("long").alias("missing_cost_shipments"))
+    level = F.when(F.col("_level") == 0, F.lit(ROLLUP_LEVELS[0]))
+    for gid in (1, 3, 7):
+        level = level.when(F.col("_level") == gid, F.lit(ROLLUP_LEVELS[gid]))
+    money = ["planned_cost", "actual_cost", "total_variance", "volume_variance", "rate_variance"]
+    return sums.select(
+        level.alias("rollup_level"), "week_start", "region", "lane", "lane_weeks",
+        F.col("planned_units").cast("long").alias("planned_units"),
+        F.col("actual_units").cast("long").alias("actual_units"),
+        *[round_money(c).alias(c) for c in money], "missing_cost_shipments")

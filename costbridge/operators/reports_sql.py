@@ -163,3 +163,17 @@ FROM (
                  lane, region) AS BIGINT) AS week_rank
   FROM drivers
 ) WHERE week_rank <= 3""")
+VARIANCE_ROLLUP_SQL = with_ctes(*REVIEW_CTES, BRIDGE_CTE, body="""
+SELECT CASE grouping(week_start, region, lane) WHEN 0 THEN 'lane' WHEN 1 THEN 'region'
+            WHEN 3 THEN 'network' ELSE 'period' END AS rollup_level,
+       week_start, region, lane, CAST(count(*) AS BIGINT) AS lane_weeks,
+       CAST(sum(planned_units) AS BIGINT) AS planned_units,
+       CAST(sum(actual_units) AS BIGINT) AS actual_units,
+       CAST(sum(planned_cost) AS DECIMAL(18,2)) AS planned_cost,
+       CAST(sum(actual_cost) AS DECIMAL(18,2)) AS actual_cost,
+       CAST(sum(total_variance) AS DECIMAL(18,2)) AS total_variance,
+       CAST(sum(volume_variance) AS DECIMAL(18,2)) AS volume_variance,
+       CAST(sum(rate_variance) AS DECIMAL(18,2)) AS rate_variance,
+       CAST(sum(missing_cost_shipments) AS BIGINT) AS missing_cost_shipments
+FROM bridge
+GROUP BY ROLLUP (week_start, region, lane)""")

@@ -251,6 +251,16 @@ def reforecast_lane_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.reforecast_lane_rate(Review.load(spark, data_dir).bridge)
 
 
+def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier over the whole period: lanes, volume, unit cost, service and accessorials."""
+    return analysis.carrier_scorecard(Review.load(spark, data_dir).detail)
+
+
+def variance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variance bridge summed per lane-week, region-week, network week and period."""
+    return reports.variance_rollup(Review.load(spark, data_dir).bridge)
+
+
 def dual_driver_lane_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fully costed lane-weeks over plan from both volume and rate."""
     return analysis.dual_driver_lane_weeks(Review.load(spark, data_dir).bridge)
