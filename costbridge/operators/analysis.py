@@ -152,21 +152,22 @@ def late_shipment_records(raw_shipments: DataFrame, review_lag_days: int = 8) ->
     """Shipment records received at or after their week's review was built.
 
     A record is a distinct (shipment_id, received_at). Times are compared as
-    UTC instants, independent of the session time zone. The window that finds
-    each shipment's first version partitions by shipment_id, and the
-    de-duplication of records then reuses that partitioning.
+    UTC instants, independent of the session time zone. Each shipment's first
+    arrival comes from a grouped ``min`` (partially aggregated on every map
+    task, so a shipment re-sent very often is never gathered in one task) and
+    is joined only to the late records, which are de-duplicated first.
     """
-    first = F.min("received_at").over(Window.partitionBy("shipment_id"))
     week_micros = F.unix_date(F.col("week_start")).cast("long") * F.lit(DAY_MICROS)
     since = F.unix_micros(F.col("received_at")) - week_micros
-    staged = raw_shipments.select(
-        "shipment_id", "received_at", "week_start", "lane",
-        (F.col("received_at") == first).alias("is_first_version"), since.alias("_since"))
-    late = staged.where(F.col("_since") >= F.lit(review_lag_days * DAY_MICROS))
-    return late.dropDuplicates(["shipment_id", "received_at"]).select(
+    staged = raw_shipments.select("shipment_id", "received_at", "week_start", "lane",
+                                  since.alias("_since"))
+    late = (staged.where(F.col("_since") >= F.lit(review_lag_days * DAY_MICROS))
+            .dropDuplicates(["shipment_id", "received_at"]))
+    first = raw_shipments.groupBy("shipment_id").agg(F.min("received_at").alias("_first"))
+    return late.join(first, "shipment_id").select(
         "shipment_id", "received_at", "week_start", "lane",
         F.floor(F.col("_since") / F.lit(DAY_MICROS)).cast("long").alias("days_after_week_start"),
-        "is_first_version")
+        (F.col("received_at") == F.col("_first")).alias("is_first_version"))
 
 
 def lane_cost_per_unit_quantiles(detail: DataFrame, accuracy: int = 10000) -> DataFrame:

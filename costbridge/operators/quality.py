@@ -38,14 +38,15 @@ def check_required_columns(shipments: DataFrame, costs: DataFrame, plan: DataFra
 def _duplicate_keys(raw: DataFrame, keys: list[str], extra: dict | None = None) -> DataFrame:
     """Keys held by two or more raw rows, with row and distinct-row counts.
 
-    The rows are hash-partitioned by the first key column once; counting
-    distinct rows and then rows per key both run on that partitioning
-    without a second shuffle. Distinct rows compare all columns, null equal
-    to null.
+    Two aggregations, each with map-side partial aggregation: exact copies
+    collapse into distinct rows (shuffled on all columns, so the distinct
+    versions of one hot key spread over many tasks), then the distinct rows
+    are counted per key (each map task sends one partial count per key).
+    No task ever holds all rows of a key. Distinct rows compare all columns,
+    null equal to null.
     """
     cols = raw.columns
-    distinct_rows = (raw.repartition(keys[0]).groupBy(*cols)
-                     .agg(F.count(F.lit(1)).alias("_copies")))
+    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     aggs = [F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")]
     for name, expr in (extra or {}).items():
         aggs.append(expr.alias(name))
