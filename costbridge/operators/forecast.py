@@ -155,16 +155,18 @@ def reforecast_lane_rate(bridge: DataFrame, cutoff: dt.date = dt.date(2026, 7, 6
     Targets are bridge rows on or after the cut-off with units shipped and
     complete cost. Training reads bridge rows before the cut-off only.
     """
-    # The training rows are read by the backtest, the fallbacks and the final
-    # forecast; checkpointing them (lane-week grain, small) keeps those passes
-    # from recomputing the review and cuts the lineage.
+    # The qualifying rows feed the backtest, the fallbacks, the final forecast
+    # and the targets; checkpointing them once (lane-week grain, small) keeps
+    # those passes from recomputing the review and cuts the lineage. Training
+    # filters to the weeks before the cut-off.
     shared_dir(bridge.sparkSession)
-    history = qualifying(bridge).where(F.col("week_start") < F.lit(cutoff)).checkpoint()
+    rows = qualifying(bridge).checkpoint()
+    history = rows.where(F.col("week_start") < F.lit(cutoff))
     method = method or choose_method(history, cutoff, backtest_weeks)
     recent = history.where(F.col("week_start") >= F.lit(cutoff - dt.timedelta(weeks=13)))
     region = recent.groupBy("region").agg(_pooled().alias("_region"))
     network = recent.agg(_pooled().alias("_network")).first()["_network"]
-    targets = qualifying(bridge).where(F.col("week_start") >= F.lit(cutoff)).select(
+    targets = rows.where(F.col("week_start") >= F.lit(cutoff)).select(
         "week_start", "region", "lane")
     made = forecasts(history, cutoff, targets).join(region, "region", "left")
     positive = [F.when(F.col(c) > 0, F.col(c)) for c in (method, "naive", "_region")]
