@@ -1,17 +1,21 @@
 """Loaders that turn raw feeds into accepted tables plus a quarantine.
 
 The feeds carry re-sends, corrected versions, nulls in required columns and
-out-of-domain flags. Each loader classifies every raw row in one pass: the
-accepted row of each key, or a quarantine reason. Rows are ranked with a
-window partitioned by the key, so the shuffle it needs is the one the later
+out-of-domain flags. Each loader classifies every raw row: the accepted row
+of each key, or a quarantine reason.
+
+The accepted table, which every report reads, is "valid rows, then the
+first row of each key": a ``row_number() = 1`` filter over a window
+partitioned by the key, which Spark turns into a group limit applied before
+the shuffle as well as after it. Each map task sends at most one row per
+key, so a key re-sent millions of times (a feed replaying one shipment)
+never lands whole on one reducer, and the shuffle on the key is the one the
 shipment-to-invoice join needs too.
 
-The accepted table, which every report reads, is built on its own as "valid
-rows, then the first row of each key": a ``row_number() = 1`` filter that
-Spark turns into a group limit applied before the shuffle as well as after
-it. Each map task sends at most one row per key, so a key re-sent millions
-of times (a feed replaying one shipment) never lands whole on one reducer.
-Only the quarantine, which must list every superseded row, ranks all rows.
+The quarantine needs no per-key ranking: invalid rows are a filter, and the
+superseded rows are the valid rows minus the accepted ones, a multiset
+difference (``exceptAll``) that Spark computes by counting copies of each
+distinct row with partial aggregation.
 """
 
 from __future__ import annotations
@@ -35,7 +39,8 @@ NULL_COLUMN = "null column"
 @dataclass
 class Loaded:
     """Outcome of a load: ``classified`` holds every raw row and its reason,
-    null for the accepted row of each key."""
+    null for the accepted row of each key; ``first_valid``, when given, is
+    the accepted table built on its own (the same rows)."""
 
     classified: DataFrame
     columns: list[str]
@@ -85,12 +90,8 @@ def accept_shipments(raw: DataFrame) -> Loaded:
     domain = F.col("on_time_flag").isin(*schemas.ON_TIME_VALUES)
     invalid = (F.when(~present, F.lit(NULL_REQUIRED))
                .when(~domain, F.lit(FLAG_DOMAIN)))
-    order = [F.col("received_at")]
-    ranked = _rank_within(raw, invalid, "shipment_id", order)
-    reason = F.coalesce(invalid, F.when(F.col("_rank") > 1, F.lit(SUPERSEDED)))
     cols = [f.name for f in schemas.SHIPMENTS.fields]
-    return Loaded(ranked.select(*cols, reason.alias(REASON)), cols,
-                  _first_valid(raw, invalid, "shipment_id", order, cols))
+    return _keep_first(raw, invalid, "shipment_id", [F.col("received_at")], cols, SUPERSEDED)
 
 
 def accept_costs(raw: DataFrame) -> Loaded:
@@ -102,44 +103,39 @@ def accept_costs(raw: DataFrame) -> Loaded:
     feed has no foreign key); amounts keep their stated cents.
     """
     invalid = F.when(~_all_present(schemas.COST_REQUIRED), F.lit(NULL_REQUIRED))
-    order = [F.col("invoiced_at"), F.col("invoice_id")]
-    ranked = _rank_within(raw, invalid, "shipment_id", order)
-    reason = F.coalesce(invalid, F.when(F.col("_rank") > 1, F.lit(SECOND_INVOICE)))
     cols = [f.name for f in schemas.COSTS.fields]
-    return Loaded(ranked.select(*cols, reason.alias(REASON)), cols,
-                  _first_valid(raw, invalid, "shipment_id", order, cols))
+    return _keep_first(raw, invalid, "shipment_id", [F.col("invoiced_at"), F.col("invoice_id")],
+                       cols, SECOND_INVOICE)
 
 
 def accept_late_costs(raw: DataFrame) -> Loaded:
     """Accepted late invoices: per shipment_id the latest invoiced_at, then
     the largest invoice_id, among rows with no null in the required columns."""
     invalid = F.when(~_all_present(schemas.COST_REQUIRED), F.lit(NULL_REQUIRED))
-    order = [F.col("invoiced_at").desc(), F.col("invoice_id").desc()]
-    ranked = _rank_within(raw, invalid, "shipment_id", order)
-    reason = F.coalesce(invalid, F.when(F.col("_rank") > 1, F.lit(SUPERSEDED)))
     cols = [f.name for f in schemas.COSTS.fields]
-    return Loaded(ranked.select(*cols, reason.alias(REASON)), cols,
-                  _first_valid(raw, invalid, "shipment_id", order, cols))
+    return _keep_first(raw, invalid, "shipment_id",
+                       [F.col("invoiced_at").desc(), F.col("invoice_id").desc()],
+                       cols, SUPERSEDED)
 
 
-def _rank_within(raw: DataFrame, invalid: Column, key: str, order: list[Column]) -> DataFrame:
-    """Number the rows of each key, valid rows first, then by ``order``."""
-    window = Window.partitionBy(key).orderBy(invalid.isNull().desc(), *order)
-    return raw.withColumn("_rank", F.row_number().over(window))
+def _keep_first(raw: DataFrame, invalid: Column, key: str, order: list[Column],
+                cols: list[str], superseded: str) -> Loaded:
+    """Accept the first valid row of each ``key`` by ``order``; quarantine
+    invalid rows with their reason and every other valid row as ``superseded``.
 
-
-def _first_valid(raw: DataFrame, invalid: Column, key: str, order: list[Column],
-                 cols: list[str]) -> DataFrame:
-    """The first valid row of each key by ``order``: the accepted rows.
-
-    Written as a ``row_number() = 1`` filter so that Spark limits each key
-    to one row on the map side before the shuffle (a partial group limit).
+    ``order`` must rank the rows of a key fully up to exact copies, so that
+    which copy is accepted does not matter.
     """
     window = Window.partitionBy(key).orderBy(*order)
-    return (raw.where(invalid.isNull())
-            .withColumn("_rank", F.row_number().over(window))
-            .where(F.col("_rank") == 1)
-            .select(*cols))
+    valid = raw.where(invalid.isNull()).select(*cols)
+    first = (valid.withColumn("_rank", F.row_number().over(window))
+             .where(F.col("_rank") == 1)
+             .select(*cols))
+    rejected = raw.where(invalid.isNotNull()).select(*cols, invalid.alias(REASON))
+    later = valid.exceptAll(first).select(*cols, F.lit(superseded).alias(REASON))
+    classified = (first.select(*cols, F.lit(None).cast("string").alias(REASON))
+                  .unionByName(rejected).unionByName(later))
+    return Loaded(classified, cols, first)
 
 
 def accept_plan(raw: DataFrame) -> Loaded:

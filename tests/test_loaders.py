@@ -77,3 +77,32 @@ def test_empty_inputs_keep_schemas(spark):
                review.top_drivers):
         assert df.count() == 0
     assert len(review.weekly.columns) == 15 and len(review.top_drivers.columns) == 13
+
+
+def test_hot_key_is_classified_row_for_row(spark):
+    # One shipment re-sent many times with a few corrected versions, beside ordinary ones.
+    hot = [shipment("H", "L1->L2", 10, received=T0) for _ in range(300)]
+    hot += [shipment("H", "L1->L2", 11 + i, received=T0 + dt.timedelta(hours=i + 1))
+            for i in range(5)]
+    hot += [shipment("H", "L1->L2", 12, on_time=None, received=T0 - dt.timedelta(hours=1))]
+    rows = hot + [shipment(f"S{i}", "L1->L2", i) for i in range(20)]
+    s, _, _ = frames(spark, rows, [], [])
+    loaded = accept.accept_shipments(s)
+    accepted = loaded.accepted.collect()
+    assert len(accepted) == 21
+    assert [r.units for r in accepted if r.shipment_id == "H"] == [10]
+    counts = {(r.shipment_id, r[REASON]): r["n"] for r in
+              loaded.quarantine.groupBy("shipment_id", REASON).count()
+              .withColumnRenamed("count", "n").collect()}
+    assert counts == {("H", "superseded duplicate"): 304, ("H", "null required column"): 1}
+
+
+def test_every_raw_row_classified_once(spark, odd_dir):
+    loads = {"shipments": accept.load_shipments, "actual_costs": accept.load_actual_costs,
+             "late_costs": accept.load_late_costs}
+    for table, load in loads.items():
+        loaded = load(spark, odd_dir)
+        assert loaded.classified.count() == spark.read.parquet(f"{odd_dir}/{table}.parquet").count()
+        from_classified = loaded.classified.where(f"{REASON} IS NULL").drop(REASON)
+        assert from_classified.exceptAll(loaded.accepted).count() == 0
+        assert loaded.accepted.exceptAll(from_classified).count() == 0
