@@ -80,33 +80,54 @@ def _keep_best(order_count: int, descending: bool, losing_reason: str, columns:
     """The stateful function: accept the best valid row of the batch if it
     beats the key's state; set every other row aside with its reason.
 
-    It captures plain values only, so it pickles without the package.
+    The rows of a key arrive as a series of Arrow batches and are handled one
+    batch at a time: every row except the best valid one seen so far is
+    emitted at once, and only that one row is held back until the key's last
+    batch, so a key with millions of rows in one trigger never sits in
+    memory whole. Ties keep the earliest row. It captures plain values only,
+    so it pickles without the package.
     """
     order_names = [f"_o{i}" for i in range(order_count)]
     sign = -1 if descending else 1
     reason_col, outcome_col = REASON, OUTCOME
 
-    def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        outcome = pd.Series("quarantined", index=pdf.index, dtype=object)
-        reason = pdf[reason_col].astype(object)
-        valid = pdf[reason.isna()]
-        if len(valid):
-            rank = valid.sort_values(order_names, ascending=not descending, kind="mergesort")
-            best = rank.index[0]
-            best_key = tuple(int(v) for v in rank.loc[best, order_names])
-            current = tuple(state.get) if state.exists else None
-            wins = current is None or (tuple(sign * v for v in best_key)
-                                       < tuple(sign * v for v in current))
-            reason = reason.where(~pdf.index.isin(valid.index), losing_reason)
-            if wins:
-                reason[best] = None
-                outcome[best] = "accepted"
-                state.update(best_key)
+    def better(a: tuple, b: tuple) -> bool:
+        return tuple(sign * v for v in a) < tuple(sign * v for v in b)
+
+    def labelled(pdf: pd.DataFrame, reason: pd.Series) -> pd.DataFrame:
         out = pdf[columns].copy()
         out[reason_col] = reason
-        out[outcome_col] = outcome
-        yield out
+        out[outcome_col] = "quarantined"
+        return out
+
+    def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        held_key, held_row = None, None
+        for pdf in batches:
+            pdf = pdf.reset_index(drop=True)
+            reason = pdf[reason_col].astype(object)
+            is_valid = reason.isna()
+            reason = reason.where(~is_valid, losing_reason)
+            keep = pd.Series(True, index=pdf.index)
+            if is_valid.any():
+                valid = pdf[is_valid]
+                rank = valid.sort_values(order_names, ascending=not descending, kind="mergesort")
+                best = rank.index[0]
+                best_key = tuple(int(v) for v in rank.loc[best, order_names])
+                if held_key is None or better(best_key, held_key):
+                    if held_row is not None:
+                        yield held_row
+                    held_key = best_key
+                    held_row = labelled(pdf.loc[[best]], reason.loc[[best]])
+                    keep[best] = False
+            if keep.any():
+                yield labelled(pdf[keep], reason[keep])
+        if held_row is not None:
+            current = tuple(state.get) if state.exists else None
+            if current is None or better(held_key, current):
+                held_row[reason_col] = None
+                held_row[outcome_col] = "accepted"
+                state.update(held_key)
+            yield held_row
 
     return run
 

@@ -88,3 +88,52 @@ def test_lane_week_actuals_stream_equals_batch(spark, odd_dir, feeds):
     ready = actuals.read_publish_readiness(spark, f"{run}/out")
     assert diff(rows_of_spark(ready)[1],
                 rows_of_spark(findings.publish_readiness(review.detail))[1]) == []
+
+
+class _State:
+    """A stand-in for the per-key state of a streaming group."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = tuple(value)
+
+
+def _chunk(rows):
+    import pandas as pd
+    return pd.DataFrame(rows, columns=["shipment_id", "units", ingest.REASON, "_o0"])
+
+
+def _run(state, chunks):
+    import pandas as pd
+    keep = ingest._keep_best(1, False, "superseded duplicate", ["shipment_id", "units"])
+    return pd.concat(list(keep(("H",), iter(chunks), state)), ignore_index=True)
+
+
+def test_hot_key_batches_keep_only_the_best_row():
+    chunks = [_chunk([("H", 1, None, 50), ("H", 2, None, 40), ("H", 3, "null required column", 1)]),
+              _chunk([("H", 4, None, 40), ("H", 5, None, 30)]),
+              _chunk([("H", 6, None, 35), ("H", 7, None, 30)])]
+    state = _State()
+    out = _run(state, chunks)
+    assert len(out) == 7
+    accepted = out[out[ingest.OUTCOME] == "accepted"]
+    assert accepted["units"].tolist() == [5]  # earliest of the two rows at 30
+    assert state.get == (30,)
+    reasons = out[out[ingest.OUTCOME] == "quarantined"].set_index("units")[ingest.REASON]
+    assert reasons.to_dict() == {1: "superseded duplicate", 2: "superseded duplicate",
+                                 3: "null required column", 4: "superseded duplicate",
+                                 6: "superseded duplicate", 7: "superseded duplicate"}
+    # A later trigger accepts nothing that does not beat the state.
+    again = _run(state, [_chunk([("H", 8, None, 30)])])
+    assert again[ingest.OUTCOME].tolist() == ["quarantined"]
+    assert state.get == (30,)
