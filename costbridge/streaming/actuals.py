@@ -100,24 +100,31 @@ def _contribution(state: dict | None, sign: int) -> dict | None:
 
 
 def _track(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Update one shipment's accepted record and invoice; emit contribution changes."""
-    pdf = pd.concat(list(batches), ignore_index=True)
+    """Update one shipment's accepted record and invoice; emit contribution changes.
+
+    The key's events are folded one Arrow batch at a time into the earliest
+    valid record and invoice, so a shipment re-sent very often in one trigger
+    is never held in memory whole.
+    """
     old = dict(zip(STATE_SCHEMA.fieldNames(), state.get)) if state.exists else None
     new = dict(old) if old else {name: None for name in STATE_SCHEMA.fieldNames()}
-    ships = pdf[pdf["kind"] == "s"]
-    if len(ships):
-        best = ships.sort_values("received_us", kind="mergesort").iloc[0]
-        if new["s_received_us"] is None or int(best["received_us"]) < new["s_received_us"]:
-            new.update(s_received_us=int(best["received_us"]), week_days=int(best["week_days"]),
-                       region=best["region"], lane=best["lane"], units=int(best["units"]),
-                       on_time=int(best["on_time"]), transit=int(best["transit"]))
-    costs = pdf[pdf["kind"] == "c"]
-    if len(costs):
-        best = costs.sort_values(["invoiced_us", "invoice_id"], kind="mergesort").iloc[0]
-        candidate = (int(best["invoiced_us"]), int(best["invoice_id"]))
-        if new["c_invoiced_us"] is None or candidate < (new["c_invoiced_us"], new["c_invoice_id"]):
-            new.update(c_invoiced_us=candidate[0], c_invoice_id=candidate[1],
-                       c_cents=int(best["cost_cents"]))
+    for pdf in batches:
+        ships = pdf[pdf["kind"] == "s"]
+        if len(ships):
+            best = ships.sort_values("received_us", kind="mergesort").iloc[0]
+            if new["s_received_us"] is None or int(best["received_us"]) < new["s_received_us"]:
+                new.update(s_received_us=int(best["received_us"]),
+                           week_days=int(best["week_days"]), region=best["region"],
+                           lane=best["lane"], units=int(best["units"]),
+                           on_time=int(best["on_time"]), transit=int(best["transit"]))
+        costs = pdf[pdf["kind"] == "c"]
+        if len(costs):
+            best = costs.sort_values(["invoiced_us", "invoice_id"], kind="mergesort").iloc[0]
+            candidate = (int(best["invoiced_us"]), int(best["invoice_id"]))
+            if (new["c_invoiced_us"] is None
+                    or candidate < (new["c_invoiced_us"], new["c_invoice_id"])):
+                new.update(c_invoiced_us=candidate[0], c_invoice_id=candidate[1],
+                           c_cents=int(best["cost_cents"]))
     rows = []
     if new != old:
         before, after = _contribution(old, -1), _contribution(new, 1)
