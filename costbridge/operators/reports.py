@@ -64,8 +64,9 @@ def shipment_cost_detail(shipments: DataFrame, costs: DataFrame) -> DataFrame:
     )
 
 
-def _actual_sums(detail: DataFrame, keys: list[str]) -> DataFrame:
+def lane_week_sums(detail: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Additive lane-week measures; every ratio is formed after the sums."""
+    keys = keys or LANE_WEEK
     return detail.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("shipment_count"),
         F.sum("units").alias("actual_units"),
@@ -86,7 +87,7 @@ def lane_week_actuals(detail: DataFrame, keys: list[str] | None = None) -> DataF
     divides by the costed units only.
     """
     keys = keys or LANE_WEEK
-    return actuals_from_sums(_actual_sums(detail, keys), keys)
+    return actuals_from_sums(lane_week_sums(detail, keys), keys)
 
 
 def actuals_from_sums(sums: DataFrame, keys: list[str] | None = None) -> DataFrame:

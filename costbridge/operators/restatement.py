@@ -2,9 +2,12 @@
 
 Invoices that arrive after a week was first reported replace or add the
 shipment's cost row. The merge is an anti join plus a union on shipment_id,
-so it never scans more than the two cost tables; the review is then
-recomputed from the merged table, and comparisons against the first
-publication run at lane-week grain.
+so it never scans more than the two cost tables. The restated review does
+not join every shipment to the merged table again: its lane-week sums are
+the original sums plus the change each late invoice makes to its own
+shipment, so the extra work grows with the late invoices, not with the
+shipment history. Comparisons against the first publication run at
+lane-week grain.
 """
 
 from __future__ import annotations
@@ -22,6 +25,34 @@ def upsert_late_costs(costs: DataFrame, late: DataFrame) -> DataFrame:
     return kept.unionByName(late.select(*costs.columns))
 
 
+def restated_sums(sums: DataFrame, shipments: DataFrame, costs: DataFrame,
+                  late: DataFrame) -> DataFrame:
+    """Lane-week sums (as ``reports.lane_week_sums``) after late invoices.
+
+    Each late invoice naming an accepted shipment replaces that shipment's
+    cost (or adds it, moving its units from missing to costed); invoices
+    naming no accepted shipment change nothing, as in the full rebuild.
+    """
+    replaced = (shipments.select("shipment_id", *LANE_WEEK, "units")
+                .join(late.select("shipment_id", F.col("total_cost").alias("_new")), "shipment_id")
+                .join(costs.select("shipment_id", F.col("total_cost").alias("_old"),
+                                   F.lit(1).alias("_had")), "shipment_id", "left"))
+    had = F.col("_had").isNotNull()
+    changes = replaced.groupBy(*LANE_WEEK).agg(
+        F.sum(F.when(had, F.lit(0)).otherwise(F.col("units"))).alias("_d_units"),
+        F.sum(F.col("_new") - F.coalesce(F.col("_old"), F.lit(0))).alias("_d_cost"),
+        F.sum(F.when(had, F.lit(0)).otherwise(F.lit(-1))).alias("_d_missing"))
+    joined = sums.join(changes, LANE_WEEK, "left")
+
+    def plus(col: str, delta: str) -> F.Column:
+        return (F.col(col) + F.coalesce(F.col(delta), F.lit(0))).alias(col)
+
+    return joined.select(
+        *LANE_WEEK, "shipment_count", "actual_units", plus("costed_units", "_d_units"),
+        plus("_cost", "_d_cost"), "on_time_shipments", "_transit_days", "_transit_rows",
+        plus("missing_cost_shipments", "_d_missing"))
+
+
 def affected_weeks(shipments: DataFrame, late: DataFrame) -> DataFrame:
     """Weeks of the accepted shipments that a late invoice names."""
     return (shipments.select("shipment_id", "week_start")

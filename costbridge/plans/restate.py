@@ -33,7 +33,11 @@ class Restatement:
         return restatement.upsert_late_costs(self.before.costs, self.late.accepted)
 
     def after_on(self, merged_costs: DataFrame) -> Review:
-        return self.before.with_costs(merged_costs)
+        """The review on ``merged_costs``, its sums derived from the original
+        sums and the late invoices alone."""
+        sums = restatement.restated_sums(self.before.sums, self.before.shipments,
+                                         self.before.costs, self.late.accepted)
+        return self.before.with_costs(merged_costs, sums)
 
     @cached_property
     def after(self) -> Review:

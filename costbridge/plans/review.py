@@ -26,6 +26,7 @@ class Review:
     costs: DataFrame
     plan: DataFrame
     loads: dict[str, Loaded] = field(default_factory=dict, repr=False)
+    given_sums: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def from_loads(cls, shipments: Loaded, costs: Loaded, plan: Loaded) -> "Review":
@@ -39,17 +40,25 @@ class Review:
                               load_actual_costs(spark, folder, fmt),
                               load_weekly_plan(spark, folder, fmt))
 
-    def with_costs(self, costs: DataFrame) -> "Review":
-        """The same review over another cost table (e.g. after late invoices)."""
-        return Review(self.shipments, costs, self.plan, self.loads)
+    def with_costs(self, costs: DataFrame, sums: DataFrame | None = None) -> "Review":
+        """The same review over another cost table (e.g. after late invoices);
+        ``sums``, when given, are its lane-week sums already derived."""
+        return Review(self.shipments, costs, self.plan, self.loads, sums)
 
     @cached_property
     def detail(self) -> DataFrame:
         return reports.shipment_cost_detail(self.shipments, self.costs)
 
+    @cached_property
+    def sums(self) -> DataFrame:
+        """Additive lane-week sums of the detail (or the ones given)."""
+        if self.given_sums is not None:
+            return self.given_sums
+        return reports.lane_week_sums(self.detail)
+
     @cached_property
     def actuals(self) -> DataFrame:
-        return reports.lane_week_actuals(self.detail)
+        return reports.actuals_from_sums(self.sums)
 
     @cached_property
     def plan_actual(self) -> DataFrame:

@@ -75,3 +75,24 @@ def test_orphan_invoices_do_not_reach_the_detail(spark, odd_dir):
     review = Review.load(spark, odd_dir)
     orphans = jobs.orphan_cost_records(spark, odd_dir).select("shipment_id")
     assert review.detail.join(orphans, "shipment_id").count() == 0
+
+
+def test_restated_actuals_equal_rebuild_on_hand_made_rows(spark):
+    from costbridge.sources.accept import (accept_costs, accept_late_costs, accept_plan,
+                                           accept_shipments)
+    from tests.builders import cost, frames, plan, shipment
+    ships = [shipment("A", "L1->L2", 10), shipment("B", "L1->L2", 20),
+             shipment("C", "L3->L4", 5, region="West"), shipment("D", "L3->L4", 7, region="West")]
+    costs = [cost("A", "30.00"), cost("C", "12.00"), cost("D", "9.00")]
+    late = [cost("A", "35.50", invoice_id=5),      # replaces an invoice
+            cost("B", "41.00", invoice_id=6),      # fills a missing one
+            cost("Z", "99.00", invoice_id=7)]      # names no shipment
+    s, c, p = frames(spark, ships, costs, [plan("L1->L2", 30, "60.00")])
+    _, late_df, _ = frames(spark, [], late, [])
+    before = Review.from_loads(accept_shipments(s), accept_costs(c), accept_plan(p))
+    restated = Restatement(before, accept_late_costs(late_df))
+    rebuilt = Review(before.shipments, restated.merged_costs, before.plan)
+    assert diff(rows_of_spark(restated.after.actuals)[1], rows_of_spark(rebuilt.actuals)[1]) == []
+    lane = {r.lane: r for r in restated.after.actuals.collect()}["L1->L2"]
+    assert (lane.costed_units, str(lane.actual_cost), lane.missing_cost_shipments) == \
+        (30, "76.50", 0)
