@@ -9,7 +9,7 @@ report what silently changes the reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costbridge import schemas
@@ -94,16 +94,23 @@ def missing_cost_order() -> list[str]:
     return ["week_start", "shipment_id"]
 
 
+def _reconciliation_gap() -> Column:
+    parts = F.col("linehaul_cost") + F.col("fuel_surcharge") + F.col("accessorial_cost")
+    return (F.col("total_cost") - parts).cast("decimal(18,2)")
+
+
+def _unreconciled(tolerance: str) -> Column:
+    return F.abs(_reconciliation_gap()) > F.lit(tolerance).cast("decimal(18,2)")
+
+
 def cost_reconciliation_issues(costs: DataFrame, tolerance: str = "0.01") -> DataFrame:
     """Invoices whose stated total misses the sum of its parts by more than ``tolerance``.
 
     The test is exact on decimals: a one-cent gap passes, two cents are listed.
     """
-    parts = F.col("linehaul_cost") + F.col("fuel_surcharge") + F.col("accessorial_cost")
-    difference = (F.col("total_cost") - parts).cast("decimal(18,2)")
-    return costs.select("shipment_id", "linehaul_cost", "fuel_surcharge", "accessorial_cost",
-                        "total_cost", difference.alias("difference")).where(
-        F.abs(F.col("difference")) > F.lit(tolerance).cast("decimal(18,2)"))
+    return costs.where(_unreconciled(tolerance)).select(
+        "shipment_id", "linehaul_cost", "fuel_surcharge", "accessorial_cost", "total_cost",
+        _reconciliation_gap().alias("difference"))
 
 
 def orphan_cost_records(shipments: DataFrame, costs: DataFrame) -> DataFrame:
@@ -129,12 +136,19 @@ def unshipped_plan_rows(plan: DataFrame, shipments: DataFrame) -> DataFrame:
         *LANE_WEEK, "planned_units", "planned_cost")
 
 
+def _plan_rate() -> Column:
+    return cost_per_unit("planned_cost", "planned_units")
+
+
+def _rate_mismatch() -> Column:
+    return (F.col("planned_units") > 0) & (F.col("forecast_cost_per_unit") != _plan_rate())
+
+
 def plan_rate_mismatches(plan: DataFrame) -> DataFrame:
     """Plan rows whose quoted forecast rate differs from planned cost / planned units."""
-    rate = cost_per_unit("planned_cost", "planned_units")
-    staged = plan.where(F.col("planned_units") > 0).select(
-        *LANE_WEEK, "forecast_cost_per_unit", rate.alias("plan_cost_per_unit"))
-    return staged.where(F.col("forecast_cost_per_unit") != F.col("plan_cost_per_unit")).select(
+    staged = plan.where(_rate_mismatch()).select(
+        *LANE_WEEK, "forecast_cost_per_unit", _plan_rate().alias("plan_cost_per_unit"))
+    return staged.select(
         "*", (F.col("forecast_cost_per_unit") - F.col("plan_cost_per_unit"))
         .cast("decimal(18,4)").alias("rate_difference"))
 
@@ -166,3 +180,73 @@ def data_quality_summary(results: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def _as_checks(row: DataFrame, names: list[str]) -> DataFrame:
+    """One (check_name, violations) row per column of a one-row aggregate."""
+    longs = row.select(*[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
+    return longs.unpivot([], names, "check_name", "violations")
+
+
+def data_quality_scorecard(raw_shipments: DataFrame, raw_costs: DataFrame, raw_plan: DataFrame,
+                           shipments: DataFrame, costs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The eleven counts of :func:`data_quality_summary`, computed in shared passes.
+
+    Running each check on its own reads every table several times. Here:
+
+    * each raw table is grouped into its distinct rows once (copies counted,
+      partial aggregation before the shuffle); the null counts of the
+      required columns and the duplicate keys both come from that grouping;
+    * one full outer join of accepted shipments and invoices on shipment_id
+      (both already partitioned on it by the loaders) counts missing and
+      orphan invoices and the invoices that do not add up;
+    * one full outer join of shipped lane-weeks and accepted plan rows counts
+      unplanned lane-weeks, unshipped plan rows and plan rate mismatches;
+    * out-of-domain flags are a filtered read that Parquet statistics prune.
+
+    Every part aggregates to one row before the parts are stacked, and no
+    part joins rows of one table with all rows of another.
+    """
+    null_parts, parts = [], []
+    raw_checks = ((raw_shipments, schemas.SHIPMENT_REQUIRED, ["shipment_id"],
+                   "duplicate_shipment_ids"),
+                  (raw_costs, schemas.COST_REQUIRED, ["shipment_id"], "duplicate_cost_ids"),
+                  (raw_plan, schemas.PLAN_REQUIRED, schemas.PLAN_KEY, "duplicate_plan_keys"))
+    for raw, required, keys, name in raw_checks:
+        copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        null_rows = sum((F.when(F.col(c).isNull(), F.col("_copies")).otherwise(F.lit(0))
+                         for c in required), F.lit(0))
+        null_parts.append(copies.agg(F.sum(null_rows).cast("long").alias("_nulls")))
+        per_key = copies.groupBy(*keys).agg(F.sum("_copies").alias("_rows"))
+        parts.append(_as_checks(per_key.where(F.col("_rows") >= 2)
+                                .agg(F.count(F.lit(1)).alias(name)), [name]))
+    nulls = null_parts[0].unionByName(null_parts[1]).unionByName(null_parts[2])
+    parts.insert(0, _as_checks(nulls.agg(F.sum("_nulls").alias("required_column_nulls")),
+                               ["required_column_nulls"]))
+    parts.append(_as_checks(invalid_on_time_flags(raw_shipments).agg(
+        F.count(F.lit(1)).alias("invalid_on_time_flags")), ["invalid_on_time_flags"]))
+
+    invoices = costs.select("shipment_id", F.lit(1).alias("_invoice"),
+                            _unreconciled("0.01").alias("_issue"))
+    ids = shipments.select("shipment_id", F.lit(1).alias("_shipment")).join(
+        invoices, "shipment_id", "full")
+    id_checks = ["missing_cost_records", "cost_reconciliation_issues", "orphan_cost_records"]
+    parts.append(_as_checks(ids.agg(
+        F.count_if(F.col("_invoice").isNull()).alias("missing_cost_records"),
+        F.count_if(F.col("_issue")).alias("cost_reconciliation_issues"),
+        F.count_if(F.col("_shipment").isNull()).alias("orphan_cost_records")), id_checks))
+
+    shipped = shipments.groupBy(*LANE_WEEK).agg(F.lit(1).alias("_shipped"))
+    planned = plan.select(*LANE_WEEK, F.lit(1).alias("_planned"),
+                          _rate_mismatch().alias("_mismatch"))
+    lane_weeks = shipped.join(planned, LANE_WEEK, "full")
+    lane_checks = ["unplanned_lane_weeks", "unshipped_plan_rows", "plan_rate_mismatches"]
+    parts.append(_as_checks(lane_weeks.agg(
+        F.count_if(F.col("_planned").isNull()).alias("unplanned_lane_weeks"),
+        F.count_if(F.col("_shipped").isNull()).alias("unshipped_plan_rows"),
+        F.count_if(F.col("_mismatch")).alias("plan_rate_mismatches")), lane_checks))
+
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -172,7 +172,10 @@ def quality_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scorecard row per input check with its violation count."""
-    return quality.data_quality_summary(quality_results(spark, data_dir))
+    review = Review.load(spark, data_dir)
+    return quality.data_quality_scorecard(
+        read_input(spark, data_dir, "shipments"), read_input(spark, data_dir, "actual_costs"),
+        read_input(spark, data_dir, "weekly_plan"), review.shipments, review.costs, review.plan)
 
 
 def latest_week_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,3 +37,13 @@ def test_job_equals_sql(spark, odd_dir, odd_duck, name, sql):
     want_cols, want = rows_of_duck(odd_duck, sql)
     assert cols == want_cols
     assert diff(got, want) == []
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_scorecard_equals_checks_run_one_by_one(spark, folder):
+    from costbridge.operators import quality
+    from tests.conftest import data_root
+    path = f"{data_root()}/{folder}"
+    one_by_one = quality.data_quality_summary(jobs.quality_results(spark, path))
+    assert diff(rows_of_spark(jobs.data_quality_summary(spark, path))[1],
+                rows_of_spark(one_by_one)[1]) == []
