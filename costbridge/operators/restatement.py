@@ -3,11 +3,10 @@
 Invoices that arrive after a week was first reported replace or add the
 shipment's cost row. The merge is an anti join plus a union on shipment_id,
 so it never scans more than the two cost tables. The restated review does
-not join every shipment to the merged table again: its lane-week sums are
-the original sums plus the change each late invoice makes to its own
-shipment, so the extra work grows with the late invoices, not with the
-shipment history. Comparisons against the first publication run at
-lane-week grain.
+not aggregate every shipment a second time: its lane-week sums are the
+original sums plus the change each late invoice makes to its own shipment,
+found by joining the late invoices to their shipments and old invoices.
+Comparisons against the first publication run at lane-week grain.
 """
 
 from __future__ import annotations
