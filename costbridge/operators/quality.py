@@ -35,8 +35,9 @@ def check_required_columns(shipments: DataFrame, costs: DataFrame, plan: DataFra
             .unionByName(check_not_null(plan, "weekly_plan", schemas.PLAN_REQUIRED)))
 
 
-def _duplicate_keys(raw: DataFrame, keys: list[str], extra: dict | None = None) -> DataFrame:
-    """Keys held by two or more raw rows, with row and distinct-row counts.
+def check_unique_key(raw: DataFrame, keys: list[str], extra: dict | None = None) -> DataFrame:
+    """Keys held by two or more raw rows, with row and distinct-row counts
+    (``row_count``, ``distinct_rows``, plus any ``extra`` aggregates per key).
 
     Two aggregations, each with map-side partial aggregation: exact copies
     collapse into distinct rows (shuffled on all columns, so the distinct
@@ -56,13 +57,13 @@ def _duplicate_keys(raw: DataFrame, keys: list[str], extra: dict | None = None)
 
 def duplicate_shipment_ids(raw_shipments: DataFrame) -> DataFrame:
     """Shipment ids on two or more raw rows; distinct_rows 1 means pure re-sends."""
-    return _duplicate_keys(raw_shipments, ["shipment_id"]).select(
+    return check_unique_key(raw_shipments, ["shipment_id"]).select(
         "shipment_id", F.col("row_count").cast("long"), F.col("distinct_rows").cast("long"))
 
 
 def duplicate_cost_ids(raw_costs: DataFrame) -> DataFrame:
     """Shipment ids on two or more raw invoice rows, with their distinct invoice ids."""
-    found = _duplicate_keys(raw_costs, ["shipment_id"],
+    found = check_unique_key(raw_costs, ["shipment_id"],
                             {"invoice_count": F.count_distinct("invoice_id")})
     return found.select("shipment_id", F.col("row_count").cast("long"),
                         F.col("distinct_rows").cast("long"),
@@ -71,14 +72,19 @@ def duplicate_cost_ids(raw_costs: DataFrame) -> DataFrame:
 
 def duplicate_plan_keys(raw_plan: DataFrame) -> DataFrame:
     """Plan keys on two or more raw rows; distinct_rows above 1 is a conflicting revision."""
-    return _duplicate_keys(raw_plan, schemas.PLAN_KEY).select(
+    return check_unique_key(raw_plan, schemas.PLAN_KEY).select(
         *schemas.PLAN_KEY, F.col("row_count").cast("long"), F.col("distinct_rows").cast("long"))
 
 
+def check_domain(df: DataFrame, column: str, allowed: list) -> DataFrame:
+    """Rows whose ``column`` holds a value outside ``allowed``; nulls are left
+    to the required-column check. A plain filter, pushed to the scan."""
+    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
+
+
 def invalid_on_time_flags(raw_shipments: DataFrame) -> DataFrame:
     """Shipment records whose flag holds a value other than 0, 1 or null."""
-    bad = raw_shipments.where(F.col("on_time_flag").isNotNull()
-                              & ~F.col("on_time_flag").isin(*schemas.ON_TIME_VALUES))
+    bad = check_domain(raw_shipments, "on_time_flag", list(schemas.ON_TIME_VALUES))
     return bad.groupBy("shipment_id", "received_at", "week_start", "lane", "on_time_flag").agg(
         F.count(F.lit(1)).alias("row_count")).select(
         "shipment_id", "received_at", "week_start", "lane", "on_time_flag", "row_count")

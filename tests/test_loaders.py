@@ -106,3 +106,15 @@ def test_every_raw_row_classified_once(spark, odd_dir):
         from_classified = loaded.classified.where(f"{REASON} IS NULL").drop(REASON)
         assert from_classified.exceptAll(loaded.accepted).count() == 0
         assert loaded.accepted.exceptAll(from_classified).count() == 0
+
+
+def test_generic_key_and_domain_checks(spark):
+    from costbridge.operators.quality import check_domain, check_unique_key
+    rows = [shipment("A", "L1->L2", 1, received=T0), shipment("A", "L1->L2", 1, received=T0),
+            shipment("A", "L1->L2", 2, received=T0 + dt.timedelta(days=1)),
+            shipment("B", "L1->L2", 3, on_time=7), shipment("C", "L1->L2", 4, on_time=None)]
+    s, _, _ = frames(spark, rows, [], [])
+    dups = {r.shipment_id: (r.row_count, r.distinct_rows)
+            for r in check_unique_key(s, ["shipment_id"]).collect()}
+    assert dups == {"A": (3, 2)}
+    assert [r.shipment_id for r in check_domain(s, "on_time_flag", [0, 1]).collect()] == ["B"]
