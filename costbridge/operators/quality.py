@@ -188,7 +188,7 @@ def data_quality_summary(results: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _as_checks(row: DataFrame, names: list[str]) -> DataFrame:
+def _stacked(row: DataFrame, names: list[str]) -> DataFrame:
     """One (check_name, violations) row per column of a one-row aggregate."""
     longs = row.select(*[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
     return longs.unpivot([], names, "check_name", "violations")
@@ -214,43 +214,43 @@ def data_quality_scorecard(raw_shipments: DataFrame, raw_costs: DataFrame, raw_p
     part joins rows of one table with all rows of another.
     """
     null_parts, parts = [], []
-    raw_checks = ((raw_shipments, schemas.SHIPMENT_REQUIRED, ["shipment_id"],
+    raw_tables = ((raw_shipments, schemas.SHIPMENT_REQUIRED, ["shipment_id"],
                    "duplicate_shipment_ids"),
                   (raw_costs, schemas.COST_REQUIRED, ["shipment_id"], "duplicate_cost_ids"),
                   (raw_plan, schemas.PLAN_REQUIRED, schemas.PLAN_KEY, "duplicate_plan_keys"))
-    for raw, required, keys, name in raw_checks:
+    for raw, required, keys, name in raw_tables:
         copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
         null_rows = sum((F.when(F.col(c).isNull(), F.col("_copies")).otherwise(F.lit(0))
                          for c in required), F.lit(0))
         null_parts.append(copies.agg(F.sum(null_rows).cast("long").alias("_nulls")))
         per_key = copies.groupBy(*keys).agg(F.sum("_copies").alias("_rows"))
-        parts.append(_as_checks(per_key.where(F.col("_rows") >= 2)
+        parts.append(_stacked(per_key.where(F.col("_rows") >= 2)
                                 .agg(F.count(F.lit(1)).alias(name)), [name]))
     nulls = null_parts[0].unionByName(null_parts[1]).unionByName(null_parts[2])
-    parts.insert(0, _as_checks(nulls.agg(F.sum("_nulls").alias("required_column_nulls")),
+    parts.insert(0, _stacked(nulls.agg(F.sum("_nulls").alias("required_column_nulls")),
                                ["required_column_nulls"]))
-    parts.append(_as_checks(invalid_on_time_flags(raw_shipments).agg(
+    parts.append(_stacked(invalid_on_time_flags(raw_shipments).agg(
         F.count(F.lit(1)).alias("invalid_on_time_flags")), ["invalid_on_time_flags"]))
 
     invoices = costs.select("shipment_id", F.lit(1).alias("_invoice"),
                             _unreconciled("0.01").alias("_issue"))
     ids = shipments.select("shipment_id", F.lit(1).alias("_shipment")).join(
         invoices, "shipment_id", "full")
-    id_checks = ["missing_cost_records", "cost_reconciliation_issues", "orphan_cost_records"]
-    parts.append(_as_checks(ids.agg(
+    id_names = ["missing_cost_records", "cost_reconciliation_issues", "orphan_cost_records"]
+    parts.append(_stacked(ids.agg(
         F.count_if(F.col("_invoice").isNull()).alias("missing_cost_records"),
         F.count_if(F.col("_issue")).alias("cost_reconciliation_issues"),
-        F.count_if(F.col("_shipment").isNull()).alias("orphan_cost_records")), id_checks))
+        F.count_if(F.col("_shipment").isNull()).alias("orphan_cost_records")), id_names))
 
     shipped = shipments.groupBy(*LANE_WEEK).agg(F.lit(1).alias("_shipped"))
     planned = plan.select(*LANE_WEEK, F.lit(1).alias("_planned"),
                           _rate_mismatch().alias("_mismatch"))
     lane_weeks = shipped.join(planned, LANE_WEEK, "full")
-    lane_checks = ["unplanned_lane_weeks", "unshipped_plan_rows", "plan_rate_mismatches"]
-    parts.append(_as_checks(lane_weeks.agg(
+    lane_names = ["unplanned_lane_weeks", "unshipped_plan_rows", "plan_rate_mismatches"]
+    parts.append(_stacked(lane_weeks.agg(
         F.count_if(F.col("_planned").isNull()).alias("unplanned_lane_weeks"),
         F.count_if(F.col("_shipped").isNull()).alias("unshipped_plan_rows"),
-        F.count_if(F.col("_mismatch")).alias("plan_rate_mismatches")), lane_checks))
+        F.count_if(F.col("_mismatch")).alias("plan_rate_mismatches")), lane_names))
 
     out = parts[0]
     for part in parts[1:]:
