@@ -231,3 +231,35 @@ def carrier_scorecard(detail: DataFrame) -> DataFrame:
         round_money("_acc").alias("accessorial_cost"),
         exact_ratio("_acc", "_cost", 1, 2, 2, 100).alias("accessorial_share_pct"),
         "missing_cost_shipments")
+
+
+def invoice_lag_profile(shipments: DataFrame, costs: DataFrame) -> DataFrame:
+    """Days from shipping to invoicing per lane and carrier.
+
+    A lane-week's cost stays provisional until its invoices arrive; this
+    sizes that wait per (region, lane, carrier) over the invoiced accepted
+    shipments: mean and longest lag, the share invoiced within one and two
+    weeks, and invoices dated before their shipment left. A lag is the
+    number of whole days between the two UTC instants, rounded down.
+
+    The join is on shipment_id, on which both accepted tables are already
+    partitioned; the aggregation is partial on every map task.
+    """
+    lag = F.floor((F.unix_micros(F.col("invoiced_at")) - F.unix_micros(F.col("shipped_at")))
+                  / F.lit(DAY_MICROS)).cast("long")
+    joined = shipments.select("shipment_id", "region", "lane", "carrier", "shipped_at").join(
+        costs.select("shipment_id", "invoiced_at"), "shipment_id")
+    staged = joined.select("region", "lane", "carrier", lag.alias("_lag"))
+    sums = staged.groupBy("region", "lane", "carrier").agg(
+        F.count(F.lit(1)).alias("invoiced_shipments"), F.sum("_lag").alias("_lag_sum"),
+        F.count("_lag").alias("_lag_rows"), F.max("_lag").alias("max_invoice_lag_days"),
+        F.count_if(F.col("_lag") <= 7).alias("_within_7"),
+        F.count_if(F.col("_lag") <= 14).alias("_within_14"),
+        F.count_if(F.col("_lag") < 0).alias("invoiced_before_shipping"))
+    return sums.select(
+        "region", "lane", "carrier", "invoiced_shipments",
+        exact_ratio("_lag_sum", "_lag_rows", 2).alias("avg_invoice_lag_days"),
+        "max_invoice_lag_days",
+        exact_ratio("_within_7", "_lag_rows", 1, factor=100).alias("within_7_days_pct"),
+        exact_ratio("_within_14", "_lag_rows", 1, factor=100).alias("within_14_days_pct"),
+        "invoiced_before_shipping")

@@ -154,3 +154,23 @@ SELECT carrier, CAST(lanes AS BIGINT) AS lanes_served, CAST(n AS BIGINT) AS ship
        {sql_ratio('acc', 'cost', 1, num_scale=2, den_scale=2, factor=100)} AS accessorial_share_pct,
        CAST(miss AS BIGINT) AS missing_cost_shipments
 FROM carriers""")
+
+INVOICE_LAG_PROFILE_SQL = with_ctes(*REVIEW_CTES[:3], """
+lags AS (
+  SELECT s.region, s.lane, s.carrier,
+         CAST(floor((epoch_us(c.invoiced_at) - epoch_us(s.shipped_at)) / 86400000000) AS BIGINT) AS lag
+  FROM accepted_shipments s JOIN accepted_costs c ON s.shipment_id = c.shipment_id
+)""", """
+lag_sums AS (
+  SELECT region, lane, carrier, count(*) AS n, sum(lag) AS lag_sum, count(lag) AS lag_rows,
+         max(lag) AS mx, count(*) FILTER (WHERE lag <= 7) AS w7,
+         count(*) FILTER (WHERE lag <= 14) AS w14, count(*) FILTER (WHERE lag < 0) AS early
+  FROM lags GROUP BY region, lane, carrier
+)""", body=f"""
+SELECT region, lane, carrier, CAST(n AS BIGINT) AS invoiced_shipments,
+       {sql_ratio('lag_sum', 'lag_rows', 2)} AS avg_invoice_lag_days,
+       CAST(mx AS BIGINT) AS max_invoice_lag_days,
+       {sql_ratio('w7', 'lag_rows', 1, factor=100)} AS within_7_days_pct,
+       {sql_ratio('w14', 'lag_rows', 1, factor=100)} AS within_14_days_pct,
+       CAST(early AS BIGINT) AS invoiced_before_shipping
+FROM lag_sums""")

@@ -259,6 +259,12 @@ def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.carrier_scorecard(Review.load(spark, data_dir).detail)
 
 
+def invoice_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from shipping to invoicing per lane and carrier."""
+    review = Review.load(spark, data_dir)
+    return analysis.invoice_lag_profile(review.shipments, review.costs)
+
+
 def variance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variance bridge summed per lane-week, region-week, network week and period."""
     return reports.variance_rollup(Review.load(spark, data_dir).bridge)

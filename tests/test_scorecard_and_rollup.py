@@ -1,5 +1,5 @@
-"""Carrier scorecard and variance rollup on a small hand-made network, with
-answers worked out by hand."""
+"""Carrier scorecard, variance rollup and invoice lag profile on small hand-made
+inputs, with answers worked out by hand."""
 
 from __future__ import annotations
 
@@ -88,3 +88,23 @@ def test_variance_rollup(review):
     network = {r["week_start"]: r for r in by_level["network"]}
     total = sum(r["total_variance"] for r in by_level["lane"] if r["week_start"] == WEEK)
     assert network[WEEK]["total_variance"] == total
+
+
+def test_invoice_lag_profile(spark):
+    shipped = dt.datetime.combine(WEEK, dt.time(8), dt.timezone.utc)  # as the builder ships
+    ships = [shipment(sid, "AAA1->BBB1", 10, carrier="C1") for sid in ("L1", "L2", "L3", "L4")]
+    ships.append(shipment("L5", "AAA1->BBB1", 10, carrier="C1"))  # never invoiced
+    costs = [
+        cost("L1", "10.00", invoiced=shipped + dt.timedelta(days=7)),              # 7 days
+        cost("L2", "10.00", invoiced=shipped + dt.timedelta(days=14, hours=23)),   # 14 days
+        cost("L3", "10.00", invoiced=shipped + dt.timedelta(days=30)),             # 30 days
+        cost("L4", "10.00", invoiced=shipped - dt.timedelta(hours=1)),             # day -1
+    ]
+    s, c, _ = frames(spark, ships, costs, [])
+    row = analysis.invoice_lag_profile(accept_shipments(s).accepted, accept_costs(c).accepted).first()
+    assert row["invoiced_shipments"] == 4
+    assert row["avg_invoice_lag_days"] == Decimal("12.50")  # (7 + 14 + 30 - 1) / 4
+    assert row["max_invoice_lag_days"] == 30
+    assert row["within_7_days_pct"] == Decimal("50.0")
+    assert row["within_14_days_pct"] == Decimal("75.0")
+    assert row["invoiced_before_shipping"] == 1
