@@ -73,3 +73,35 @@ def publish_readiness(detail: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("shipment_count"),
         F.sum("missing_cost_flag").cast("long").alias("missing_cost_shipments"))
     return weekly.select("*", (F.col("missing_cost_shipments") == 0).alias("publish_ready"))
+
+
+def plan_accuracy_history(bridge: DataFrame) -> DataFrame:
+    """How far each lane's planned cost per unit has missed its realised rate.
+
+    Over the lane's fully costed weeks with units both planned and shipped:
+    each week's rate error is (actual - plan) / plan in percent, rounded to
+    0.01; per lane come the mean absolute error, the mean signed error (the
+    plan's bias: positive when the lane keeps costing more than planned),
+    the largest absolute error and the weeks above and below the plan rate.
+    Lanes the plan misjudges persistently are the ones to re-plan first.
+    Everything stays in exact decimals; the bridge has one row per lane-week.
+    """
+    weeks = bridge.where((F.col("actual_units") > 0) & (F.col("planned_units") > 0)
+                         & (F.col("missing_cost_shipments") == 0))
+    gap = "actual_cost_per_unit - plan_cost_per_unit"
+    staged = weeks.select(
+        "region", "lane", "actual_cost_per_unit", "plan_cost_per_unit",
+        exact_ratio(gap, "plan_cost_per_unit", 2, 4, 4, 100).alias("_err"),
+        exact_ratio(f"abs({gap})", "plan_cost_per_unit", 2, 4, 4, 100).alias("_abs_err"))
+    sums = staged.where(F.col("_err").isNotNull()).groupBy("region", "lane").agg(
+        F.count(F.lit(1)).alias("weeks_compared"), F.sum("_abs_err").alias("_abs_sum"),
+        F.sum("_err").alias("_sum"), F.max("_abs_err").alias("max_abs_rate_error_pct"),
+        F.count_if(F.col("actual_cost_per_unit") > F.col("plan_cost_per_unit"))
+        .alias("weeks_above_plan_rate"),
+        F.count_if(F.col("actual_cost_per_unit") < F.col("plan_cost_per_unit"))
+        .alias("weeks_below_plan_rate"))
+    return sums.select(
+        "region", "lane", "weeks_compared",
+        exact_ratio("_abs_sum", "weeks_compared", 2, 2, 0).alias("mean_abs_rate_error_pct"),
+        exact_ratio("_sum", "weeks_compared", 2, 2, 0).alias("mean_rate_bias_pct"),
+        "max_abs_rate_error_pct", "weeks_above_plan_rate", "weeks_below_plan_rate")

@@ -35,3 +35,27 @@ SELECT week_start, CAST(count(*) AS BIGINT) AS shipment_count,
        CAST(sum(missing_cost_flag) AS BIGINT) AS missing_cost_shipments,
        sum(missing_cost_flag) = 0 AS publish_ready
 FROM detail GROUP BY week_start""")
+
+PLAN_ACCURACY_HISTORY_SQL = with_ctes(*REVIEW_CTES, BRIDGE_CTE, f"""
+rate_errors AS (
+  SELECT region, lane, actual_cost_per_unit, plan_cost_per_unit,
+         {sql_ratio('actual_cost_per_unit - plan_cost_per_unit', 'plan_cost_per_unit', 2,
+                    num_scale=4, den_scale=4, factor=100)} AS err,
+         {sql_ratio('abs(actual_cost_per_unit - plan_cost_per_unit)', 'plan_cost_per_unit', 2,
+                    num_scale=4, den_scale=4, factor=100)} AS abs_err
+  FROM bridge
+  WHERE actual_units > 0 AND planned_units > 0 AND missing_cost_shipments = 0
+)""", """
+lane_errors AS (
+  SELECT region, lane, count(*) AS n, sum(abs_err) AS abs_sum, sum(err) AS err_sum,
+         max(abs_err) AS mx,
+         count(*) FILTER (WHERE actual_cost_per_unit > plan_cost_per_unit) AS above,
+         count(*) FILTER (WHERE actual_cost_per_unit < plan_cost_per_unit) AS below
+  FROM rate_errors WHERE err IS NOT NULL GROUP BY region, lane
+)""", body=f"""
+SELECT region, lane, CAST(n AS BIGINT) AS weeks_compared,
+       {sql_ratio('abs_sum', 'n', 2, num_scale=2)} AS mean_abs_rate_error_pct,
+       {sql_ratio('err_sum', 'n', 2, num_scale=2)} AS mean_rate_bias_pct,
+       mx AS max_abs_rate_error_pct, CAST(above AS BIGINT) AS weeks_above_plan_rate,
+       CAST(below AS BIGINT) AS weeks_below_plan_rate
+FROM lane_errors""")

@@ -203,6 +203,11 @@ def recurring_rate_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.recurring_rate_pressure(Review.load(spark, data_dir).drivers)
 
 
+def plan_accuracy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lane, how far the planned cost per unit has missed the realised rate."""
+    return findings.plan_accuracy_history(Review.load(spark, data_dir).bridge)
+
+
 def publish_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, shipments missing cost and whether the week may be published."""
     return findings.publish_readiness(Review.load(spark, data_dir).detail)

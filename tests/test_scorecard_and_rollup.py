@@ -1,4 +1,4 @@
-"""Carrier scorecard, variance rollup and invoice lag profile on small hand-made
+"""Carrier scorecard, variance rollup, invoice lag profile and plan accuracy on small hand-made
 inputs, with answers worked out by hand."""
 
 from __future__ import annotations
@@ -108,3 +108,26 @@ def test_invoice_lag_profile(spark):
     assert row["within_7_days_pct"] == Decimal("50.0")
     assert row["within_14_days_pct"] == Decimal("75.0")
     assert row["invoiced_before_shipping"] == 1
+
+
+def test_plan_accuracy_history(spark):
+    from costbridge.operators import findings
+    ships = [shipment("P1", "AAA1->BBB1", 100), shipment("P2", "AAA1->BBB1", 100, week=WEEK2),
+             shipment("P3", "AAA1->BBB1", 100, week=WEEK2 + dt.timedelta(days=7)),
+             # A week with a missing invoice is left out of the comparison.
+             shipment("P4", "AAA1->BBB1", 100, week=WEEK2 + dt.timedelta(days=14))]
+    costs = [cost("P1", "220.00"), cost("P2", "190.00"), cost("P3", "200.00")]
+    plans = [plan("AAA1->BBB1", 100, "200.00", week=WEEK + dt.timedelta(days=7 * i))
+             for i in range(4)]
+    plans.append(plan("CCC1->DDD1", 100, "200.00", region="West"))  # never shipped
+    s, c, p = frames(spark, ships, costs, plans)
+    review = Review.from_loads(accept_shipments(s), accept_costs(c), accept_plan(p))
+    rows = findings.plan_accuracy_history(review.bridge).collect()
+    assert len(rows) == 1
+    row = rows[0]
+    # Week errors against the 2.0000 plan rate: +10.00 %, -5.00 %, 0.00 %.
+    assert row["weeks_compared"] == 3
+    assert row["mean_abs_rate_error_pct"] == Decimal("5.00")
+    assert row["mean_rate_bias_pct"] == Decimal("1.67")
+    assert row["max_abs_rate_error_pct"] == Decimal("10.00")
+    assert (row["weeks_above_plan_rate"], row["weeks_below_plan_rate"]) == (1, 1)
