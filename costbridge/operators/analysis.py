@@ -263,3 +263,25 @@ def invoice_lag_profile(shipments: DataFrame, costs: DataFrame) -> DataFrame:
         exact_ratio("_within_7", "_lag_rows", 1, factor=100).alias("within_7_days_pct"),
         exact_ratio("_within_14", "_lag_rows", 1, factor=100).alias("within_14_days_pct"),
         "invoiced_before_shipping")
+
+
+def lane_rate_outliers(detail: DataFrame, factor: float = 1.5, accuracy: int = 10000) -> DataFrame:
+    """Costed shipments whose cost per unit exceeds ``factor`` times their
+    lane's median, to check the invoices before they move the bridge.
+
+    The lane median is approximate (``percentile_approx``, a mergeable sketch
+    per lane on every partition, rank error at most n / ``accuracy``), so a
+    lane with a third of all shipments is summarised in parallel. The table
+    of medians has one row per lane and is joined back to the shipments.
+    """
+    costed = detail.where(F.col("shipment_cost_per_unit").isNotNull())
+    medians = costed.groupBy("region", "lane").agg(
+        F.percentile_approx("shipment_cost_per_unit", 0.5, accuracy).cast("double")
+        .alias("lane_median_cost_per_unit"))
+    joined = costed.select("shipment_id", "week_start", "region", "lane", "carrier", "units",
+                           "total_cost", "shipment_cost_per_unit").join(medians, ["region", "lane"])
+    ratio = F.col("shipment_cost_per_unit").cast("double") / F.col("lane_median_cost_per_unit")
+    return joined.where(ratio > F.lit(factor)).select(
+        "shipment_id", "week_start", "region", "lane", "carrier", "units", "total_cost",
+        "shipment_cost_per_unit", "lane_median_cost_per_unit",
+        F.round(ratio, 4).alias("ratio_to_median"))

@@ -254,6 +254,11 @@ def lane_cost_per_unit_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return analysis.lane_cost_per_unit_quantiles(Review.load(spark, data_dir).detail)
 
 
+def lane_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Costed shipments far above their lane's median cost per unit."""
+    return analysis.lane_rate_outliers(Review.load(spark, data_dir).detail)
+
+
 def reforecast_lane_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast lane cost per unit for the weeks after the cut-off from earlier actuals."""
     return forecast.reforecast_lane_rate(Review.load(spark, data_dir).bridge)

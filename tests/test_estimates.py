@@ -73,3 +73,30 @@ def test_reforecast_beats_last_value_on_held_out_weeks(spark, folder):
     score = forecast.mean_absolute_percentage_error(predictions, bridge, CUTOFF).first()
     if score["targets"]:
         assert score["mape"] <= score["naive_mape"] + 1e-12
+
+
+def test_rate_outliers_split_at_the_lane_median(spark, folder):
+    review = Review.load(spark, folder)
+    out = analysis.lane_rate_outliers(review.detail, factor=1.5).toPandas()
+    values = (review.detail.where("shipment_cost_per_unit IS NOT NULL")
+              .select("shipment_id", "region", "lane", "shipment_cost_per_unit").toPandas())
+    values["cpu"] = values["shipment_cost_per_unit"].astype(float)
+    flagged = set(out["shipment_id"])
+    for (region, lane), group in values.groupby(["region", "lane"]):
+        mine = out[(out["region"] == region) & (out["lane"] == lane)]
+        sorted_values = sorted(group["cpu"])
+        if len(mine):
+            median = float(mine["lane_median_cost_per_unit"].iloc[0])
+            assert _within_rank(sorted_values, median, 0.5), (region, lane)
+            assert (mine["lane_median_cost_per_unit"] == median).all()
+        else:
+            # Nothing flagged: no value may lie above 1.5 times the largest
+            # median the sketch could have returned.
+            median = sorted_values[min(len(sorted_values) - 1,
+                                       int(0.5 * len(sorted_values) + 0.01 * len(sorted_values) + 1))]
+        over = set(group.loc[group["cpu"] / median > 1.5, "shipment_id"])
+        if len(mine):
+            assert over == set(mine["shipment_id"]), (region, lane)
+        else:
+            assert not over, (region, lane)
+    assert flagged <= set(values["shipment_id"])
