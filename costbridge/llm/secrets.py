@@ -53,11 +53,12 @@ def training_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return plain.unionByName(random).groupBy("sample", "random").agg(F.count("*").alias("weight"))
 
 
-def fit(samples: DataFrame, smoothing: float = 1.0) -> list[float]:
+def fit(samples: DataFrame, backoff: float = 5.0) -> list[float]:
     """Log-likelihood ratio, random to ordinary, of each pair of ALPHABET's characters.
 
-    Row-major by first and second character. Counts are at most two numbers a
-    pair. Without samples every ratio is 0.
+    Row-major by first and second character. A character's chance after another
+    leans on its chance anywhere, by the weight of ``backoff`` pairs. Counts are
+    at most two numbers a pair. Without samples every ratio is 0.
     """
     at = F.explode(F.sequence(F.lit(1), F.length("sample") - 1))
     pairs = (samples.where(F.length("sample") > 1).select("sample", "random", "weight", at.alias("i"))
@@ -65,12 +66,13 @@ def fit(samples: DataFrame, smoothing: float = 1.0) -> list[float]:
              .agg(F.sum("weight").alias("n")).where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}$")))
     counts = {(r.random, r.pair): r.n for r in pairs.collect()}
 
-    def chances(random: bool, first: str) -> list[float]:
-        row = [counts.get((random, first + x), 0) + smoothing for x in ALPHABET]
-        return [math.log(x / sum(row)) for x in row]
+    def chances(random: bool) -> list[float]:
+        table = [[counts.get((random, a + b), 0) for b in ALPHABET] for a in ALPHABET]
+        anywhere = [sum(column) + 1 for column in zip(*table)]
+        return [math.log((n + backoff * all_ / sum(anywhere)) / (sum(row) + backoff))
+                for row in table for n, all_ in zip(row, anywhere)]
 
-    return [round(x - y, 5) for first in ALPHABET
-            for x, y in zip(chances(True, first), chances(False, first))]
+    return [round(x - y, 5) for x, y in zip(chances(True), chances(False))]
 
 
 def find(docs: DataFrame, ratios: list[float], text_col: str = "text") -> DataFrame:

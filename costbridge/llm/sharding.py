@@ -93,19 +93,22 @@ def pack(docs: DataFrame, shards: int | None = None, capacity: int | None = None
         (F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_BYTES).cast("long").alias("size"),
         F.coalesce(F.crc32(raw), F.lit(0)).cast("long").alias("text_crc32"),
         F.coalesce(F.unhex(F.md5(raw)), F.lit(b"")).alias("text_key")))
-    copies = rows.groupBy("text_key").agg(F.sum("size").alias("bytes"))
     total = rows.agg(F.sum("size")).first()[0] or 0
     limit = capacity or max(1, total // shards)
-    cuts = (copies.where(F.col("bytes") > limit)
-            .select("text_key", F.ceil(F.col("bytes") / limit).cast("int").alias("parts")))
-    rows = (rows.join(cuts, "text_key", "left")
-            .withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), F.col("parts")), F.lit(0))))
+    # Copies that don't fit one shard together are cut by number into the fewest even parts.
+    large = (rows.groupBy("text_key").agg(F.count("*").alias("n"), F.first("size").alias("each"))
+             .where(F.col("n") * F.col("each") > limit)
+             .select("text_key", "n", F.ceil(F.col("n") / F.greatest(F.lit(1), F.floor(limit / F.col("each"))))
+                     .alias("parts")))
+    whole = rows.join(large, "text_key", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    dealt = numbered(rows.join(large, "text_key"), ["text_key"], [F.col("id")], "number")
+    rows = cut(whole.unionByName(dealt.select(*rows.columns, F.expr("number * parts div n").alias("part"))))
     shift = F.greatest(F.lit(0), F.floor(F.log2("bytes")).cast("int") - CLASSES_BITS)
     groups = cut(rows.groupBy("text_key", "part").agg(F.sum("size").alias("bytes"))
                  .withColumn("kind", shift * (1 << (CLASSES_BITS + 2))
                              + F.call_function("shiftright", F.col("bytes"), shift)))
-    sizes = [(r.kind, r.mean, r.n) for r in groups.groupBy("kind").agg(
-        F.avg("bytes").alias("mean"), F.count("*").alias("n")).collect()]
+    sizes = [(r.kind, float(r.each), r.n) for r in groups.groupBy("kind").agg(
+        (F.max if capacity else F.avg)("bytes").alias("each"), F.count("*").alias("n")).collect()]
     placed = pack_histogram(sizes, capacity or smallest_capacity(sizes, shards))
     ranges = docs.sparkSession.createDataFrame(
         placed, "kind long, first long, end long, shard int")
