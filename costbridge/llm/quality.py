@@ -27,7 +27,7 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "too_short": lambda m: m["n_words"] < 20,
     "repeated_passages": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
     "symbols": lambda m: 100 * m["n_symbols"] > 20 * m["n_words"],
-    "repeated_lines": lambda m: 100 * m["n_dup_lines"] > 30 * m["n_lines"],
+    "repeated_lines": lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"],
     "capitals": lambda m: 100 * m["n_upper_words"] > 60 * m["n_words"],
     "word_length": lambda m: ((2 * m["word_chars"] < 5 * m["n_words"])
                               | (m["word_chars"] > 12 * m["n_words"])),

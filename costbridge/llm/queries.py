@@ -38,7 +38,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     ratios = secrets.fit(secrets.training_samples(docs))
     found = secrets.find(docs.select("doc_id", "text"), ratios)
     fixed = F.filter("spans", lambda s: s["kind"] < len(secrets.PATTERNS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(secrets.KINDS)]
     return found.select(F.col("row.doc_id").alias("doc_id"), *counts,
                         F.sha2(secrets.described(fixed), 256).alias("base_sha256"),
