@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 SEED = 42
 # Texts of about this many characters go through the steps together.
-PASS_CHARS = 4_000_000
+PASS_CHARS = 500_000
 # Pieces are frequent by their rank; ranks under this one count about alike.
 RANK_OFFSET = 100.0
 SLOT_BITS = 20
