@@ -9,6 +9,9 @@ report what silently changes the reports.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +42,18 @@ def check_unique_key(raw: DataFrame, keys: list[str], extra: dict | None = None)
     """Keys held by two or more raw rows, with row and distinct-row counts
     (``row_count``, ``distinct_rows``, plus any ``extra`` aggregates per key).
 
-    Two aggregations, each with map-side partial aggregation: exact copies
-    collapse into distinct rows (shuffled on all columns, so the distinct
+    Most keys occur once, so rows are first counted by key alone and only those
+    of repeated keys go on, whole. Then two aggregations, each with map-side
+    partial aggregation: exact copies collapse into distinct rows (shuffled on all columns, so the distinct
     versions of one hot key spread over many tasks), then the distinct rows
     are counted per key (each map task sends one partial count per key).
     No task ever holds all rows of a key. Distinct rows compare all columns,
     null equal to null.
     """
     cols = raw.columns
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = (raw.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).count().where("count > 1"))
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    distinct_rows = raw.join(repeated, same_key, "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     aggs = [F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")]
     for name, expr in (extra or {}).items():
         aggs.append(expr.alias(name))
@@ -137,7 +143,7 @@ def unshipped_plan_rows(plan: DataFrame, shipments: DataFrame) -> DataFrame:
     Shipped lane-weeks are read from the shipments alone; no invoice is needed
     to know that a lane-week shipped.
     """
-    shipped = shipments.select(*LANE_WEEK)
+    shipped = shipments.select(*LANE_WEEK).distinct()
     return plan.join(shipped, LANE_WEEK, "left_anti").select(
         *LANE_WEEK, "planned_units", "planned_cost")
 

@@ -287,9 +287,13 @@ def variance_rollup(bridge: DataFrame) -> DataFrame:
     The lane and region levels answer where a week's variance sits; the
     network rows reconcile with the weekly summary's plan rows. The bridge has
     one row per planned lane-week, so this aggregates a small relation.
+    Lane-weeks without planned units have no volume or rate part; their variance
+    is summed as ``unsplit_variance``, so the three parts make up the total.
     """
+    split = F.col("volume_variance").isNotNull() & F.col("rate_variance").isNotNull()
+    bridge = bridge.withColumn("unsplit_variance", F.when(split, 0).otherwise(F.col("total_variance")))
     measures = ["planned_units", "actual_units", "planned_cost", "actual_cost",
-                "total_variance", "volume_variance", "rate_variance"]
+                "total_variance", "volume_variance", "rate_variance", "unsplit_variance"]
     sums = bridge.rollup("week_start", "region", "lane").agg(
         F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("lane_weeks"),
         *[F.sum(c).alias(c) for c in measures],
@@ -297,7 +301,7 @@ def variance_rollup(bridge: DataFrame) -> DataFrame:
     level = F.when(F.col("_level") == 0, F.lit(ROLLUP_LEVELS[0]))
     for gid in (1, 3, 7):
         level = level.when(F.col("_level") == gid, F.lit(ROLLUP_LEVELS[gid]))
-    money = ["planned_cost", "actual_cost", "total_variance", "volume_variance", "rate_variance"]
+    money = ["planned_cost", "actual_cost", *measures[4:]]
     return sums.select(
         level.alias("rollup_level"), "week_start", "region", "lane", "lane_weeks",
         F.col("planned_units").cast("long").alias("planned_units"),

@@ -174,6 +174,8 @@ SELECT CASE grouping(week_start, region, lane) WHEN 0 THEN 'lane' WHEN 1 THEN 'r
        CAST(sum(total_variance) AS DECIMAL(18,2)) AS total_variance,
        CAST(sum(volume_variance) AS DECIMAL(18,2)) AS volume_variance,
        CAST(sum(rate_variance) AS DECIMAL(18,2)) AS rate_variance,
+       CAST(sum(CASE WHEN volume_variance IS NULL OR rate_variance IS NULL THEN total_variance ELSE 0 END)
+            AS DECIMAL(18,2)) AS unsplit_variance,
        CAST(sum(missing_cost_shipments) AS BIGINT) AS missing_cost_shipments
 FROM bridge
 GROUP BY ROLLUP (week_start, region, lane)""")

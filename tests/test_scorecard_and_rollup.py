@@ -78,6 +78,9 @@ def test_variance_rollup(review):
     assert period["actual_cost"] == Decimal("480.00")
     assert period["total_variance"] == Decimal("0.00")
     assert period["missing_cost_shipments"] == 1
+    for r in rows:
+        parts = [r[c] or 0 for c in ("volume_variance", "rate_variance", "unsplit_variance")]
+        assert abs(r["total_variance"] - sum(parts)) <= Decimal("0.01") * r["lane_weeks"]
     west = [r for r in by_level["region"] if r["region"] == "West"][0]
     # West: CCC1->DDD1 cost 60 against 100 plan; the empty lane adds nothing.
     assert (west["week_start"], west["lane_weeks"]) == (WEEK, 2)
