@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from costbridge.session import new_run_dir, shared_dir
 
@@ -80,3 +81,14 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """The ``rows`` rows of ``df`` whose ``key`` has the least hash; ties go by all columns.
+
+    The last hash that belongs to them is found on hashes alone, so that few
+    other rows are sorted with all their columns.
+    """
+    rank = F.xxhash64(key)
+    last = df.select(rank.alias("rank")).orderBy("rank").limit(rows).agg(F.max("rank")).first()[0]
+    return df.where(rank <= F.lit(last)).orderBy(rank, *df.columns).limit(rows)

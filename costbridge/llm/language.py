@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from costbridge.llm.common import cut
+from costbridge.llm.common import cut, hashed_sample
 from costbridge.llm.urls import host
 
 TRAINING_ROWS = 2000
@@ -44,9 +44,8 @@ def fit(samples: DataFrame, text_col: str = "text", lang_col: str = "lang",
     Fitted on ``rows`` labelled texts picked by hash. Texts or labels that are
     null are no samples.
     """
-    picked = (samples.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-              .where("text is not null and lang is not null")
-              .orderBy(F.xxhash64("text"), "lang").limit(rows))
+    picked = hashed_sample(samples.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+                           .where("text is not null and lang is not null"), "text", rows)
 
     def counted(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

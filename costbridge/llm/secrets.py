@@ -14,6 +14,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costbridge.llm.common import hashed_sample
+
 # Kind: pattern, group that holds the value, and the value's least length.
 # A run that is too short can't hold a longer one, so for access keys and hex
 # digits the pattern itself asks for the length.
@@ -40,8 +42,8 @@ def training_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Ordinary: the texts' words, alone and joined to identifiers. Random: digests
     of the rows' ids written in the alphabets that keys use.
     """
-    picked = (docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-              .orderBy(F.xxhash64("id"), "id").limit(rows))
+    picked = hashed_sample(docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")),
+                           "id", rows)
     word = F.split("text", r"[^A-Za-z]+")
     joined = F.zip_with(word, F.slice(word, 2, F.greatest(F.size(word), F.lit(1))),
                         lambda x, y: F.concat_ws("_", x, y))
