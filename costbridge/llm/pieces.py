@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
@@ -272,10 +273,11 @@ def sample(lattices: Lattices, texts: list[np.ndarray], keys: np.ndarray,
 def segmentations(vocabulary: Vocabulary, texts: list[str], keys: list[object],
                   k: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``k`` distinct (ids, log-probability, inclusion score)."""
-    place: dict[str, int] = {}
-    parts = [[place.setdefault(w, len(place)) for w in words(t)] for t in texts]
-    lattices = Lattices(vocabulary, list(place))
-    nodes = [lattices.start[x] for x in parts]
+    parts = [words(t) for t in texts]
+    distinct = list(dict.fromkeys(chain.from_iterable(parts)))
+    lattices = Lattices(vocabulary, distinct)
+    place = dict(zip(distinct, lattices.start.tolist()))
+    nodes = [np.fromiter(map(place.__getitem__, x), np.int64, len(x)) for x in parts]
     seeds = np.array([xxhash.xxh64_intdigest(str(key), SEED) for key in keys], dtype=np.uint64)
     return [[(_ids(lattices.piece[path], vocabulary), chance, score) for path, chance, score in paths]
             for paths in sample(lattices, nodes, seeds, k)]
@@ -308,20 +310,28 @@ def sampled(docs: DataFrame, model: str, k: int = 2, smoothness: float = 1.0,
     with open(model, "rb") as file:
         content = file.read()
 
-    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(content, smoothness)
-        for frame in frames:
-            texts = frame.text.fillna("")
-            for _, some in texts.groupby(texts.str.len().cumsum() // PASS_CHARS):
-                keys = frame.id[some.index].tolist()
-                found = segmentations(vocabulary, some.tolist(), keys, k)
-                yield pd.DataFrame([(key, i, *path) for key, paths in zip(keys, found)
-                                    for i, path in enumerate(paths)],
-                                   columns=["id", "sample", "ids", "log_probability", "inclusion"])
+        for batch in batches:
+            keys, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
+            passes = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))) // PASS_CHARS
+            cuts = [*np.flatnonzero(np.diff(passes, prepend=-1)).tolist(), len(texts)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                found = segmentations(vocabulary, texts[a:b], keys[a:b], k)
+                ids, chances, scores = zip(*chain.from_iterable(found))
+                rows = np.repeat(np.arange(a, b), [len(paths) for paths in found])
+                ends = np.cumsum([0, *map(len, ids)])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(rows)),
+                    pa.array([i for paths in found for i in range(len(paths))], pa.int32()),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                             pa.array(np.concatenate(ids).astype(np.int32))),
+                    pa.array(chances, pa.float64()), pa.array(scores, pa.float64())],
+                    names=["id", "sample", "ids", "log_probability", "inclusion"])
 
     kind = docs.select(F.col(id_col).alias("id")).dtypes[0][1]
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInPandas(run, f"id {kind}, sample int, ids array<int>, log_probability double, inclusion double"))
+            .mapInArrow(run, f"id {kind}, sample int, ids array<int>, log_probability double, inclusion double"))
 
 
 def encode(texts: str, model: str):
