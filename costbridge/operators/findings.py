@@ -64,14 +64,14 @@ def recurring_rate_pressure(drivers: DataFrame, min_weeks: int = 2) -> DataFrame
     return per_lane.where(F.col("rate_pressure_weeks") >= min_weeks)
 
 
-def publish_readiness(detail: DataFrame) -> DataFrame:
+def publish_readiness(actuals: DataFrame) -> DataFrame:
     """Per shipping week, shipments missing cost and whether commentary may go out.
 
-    Reads the shipment detail, so lanes without a plan row count too.
+    Reads the lane-week actuals, so lanes without a plan row count too.
     """
-    weekly = detail.groupBy("week_start").agg(
-        F.count(F.lit(1)).alias("shipment_count"),
-        F.sum("missing_cost_flag").cast("long").alias("missing_cost_shipments"))
+    weekly = actuals.groupBy("week_start").agg(
+        F.sum("shipment_count").alias("shipment_count"),
+        F.sum("missing_cost_shipments").alias("missing_cost_shipments"))
     return weekly.select("*", (F.col("missing_cost_shipments") == 0).alias("publish_ready"))
 
 

@@ -20,22 +20,27 @@ from costbridge.plans.review import Review
 from costbridge.session import new_run_dir, shared_dir
 from costbridge.sources import accept, export
 from costbridge.sources.tables import read_input
-from costbridge.streaming import actuals, ingest
+from costbridge.streaming import ingest
+
+
+def _published(spark: SparkSession, loaded: accept.Loaded, name: str) -> DataFrame:
+    """Write a feed's accepted table and quarantine to a new folder; the accepted table."""
+    return loaded.publish(new_run_dir(spark, "loads"), name)
 
 
 def load_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted shipments: one record per shipment, the first valid version."""
-    return accept.load_shipments(spark, data_dir).accepted
+    return _published(spark, accept.load_shipments(spark, data_dir), "shipments")
 
 
 def load_actual_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted invoices: one per shipment, the earliest valid invoice."""
-    return accept.load_actual_costs(spark, data_dir).accepted
+    return _published(spark, accept.load_actual_costs(spark, data_dir), "actual_costs")
 
 
 def load_weekly_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted plan: one row per week, region and lane without conflicting revisions."""
-    return accept.load_weekly_plan(spark, data_dir).accepted
+    return _published(spark, accept.load_weekly_plan(spark, data_dir), "weekly_plan")
 
 
 def shipment_cost_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +215,7 @@ def plan_accuracy_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, shipments missing cost and whether the week may be published."""
-    return findings.publish_readiness(Review.load(spark, data_dir).detail)
+    return findings.publish_readiness(Review.load(spark, data_dir).actuals)
 
 
 def carrier_week_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +303,7 @@ def restate_late_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly summary on merged costs, as it should be republished."""
-    return Restatement.load(spark, data_dir).after.weekly
+    return Restatement.load(spark, data_dir).rebuilt.weekly
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,7 +313,7 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten drivers ranked again on merged costs."""
-    return Restatement.load(spark, data_dir).after.top_drivers
+    return Restatement.load(spark, data_dir).rebuilt.top_drivers
 
 
 def restated_missing_cost_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,44 +369,54 @@ def inspect_core_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack.inspect_core_queries(Review.load(spark, data_dir))
 
 
-def _ingest(spark: SparkSession, data_dir: str, table: str, rules) -> DataFrame:
-    run = new_run_dir(spark, f"streams/{table}")
-    query = ingest.start_ingest(spark, ingest.feed_path(data_dir, table), rules, f"{run}/table",
-                                f"{run}/checkpoint")
-    query.awaitTermination()
-    return ingest.read_ingested(spark, f"{run}/table", rules)
+def _streamed(spark: SparkSession, data_dir: str, progress_dir: str | None,
+              *feeds: str) -> list[accept.Loaded]:
+    """Stream what has arrived of the feeds; all their rows received so far."""
+    sources = {feed: ingest.feed_path(data_dir, feed) for feed in feeds}
+    received = ingest.catch_up(spark, sources, progress_dir or new_run_dir(spark, "streams"))
+    return [received[feed] for feed in feeds]
+
 
+def stream_shipment_ingest(spark: SparkSession, data_dir: str,
+                           progress_dir: str | None = None) -> DataFrame:
+    """Stream the shipment feed and write its accepted table and quarantine; the table.
 
-def stream_shipment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the shipment feed into an accepted table; the table once all is read."""
-    return _ingest(spark, data_dir, "shipments", ingest.SHIPMENT_RULES)
+    Every stream job goes on from the progress that an earlier run left in
+    ``progress_dir``; without one it starts a new folder and reads from the start.
+    """
+    shipments, = _streamed(spark, data_dir, progress_dir, "shipments")
+    return _published(spark, shipments, "shipments")
 
 
-def stream_cost_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the invoice feed into an accepted table; the table once all is read."""
-    return _ingest(spark, data_dir, "actual_costs", ingest.COST_RULES)
+def stream_cost_ingest(spark: SparkSession, data_dir: str,
+                       progress_dir: str | None = None) -> DataFrame:
+    """Stream the invoice feed and write its accepted table and quarantine; the table."""
+    costs, = _streamed(spark, data_dir, progress_dir, "actual_costs")
+    return _published(spark, costs, "actual_costs")
 
 
-def stream_late_cost_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream late invoices and merge them into the accepted costs."""
-    late = _ingest(spark, data_dir, "late_costs", ingest.LATE_COST_RULES)
-    return ingest.merged_with_late(accept.load_actual_costs(spark, data_dir).accepted, late)
+def stream_late_cost_upsert(spark: SparkSession, data_dir: str,
+                            progress_dir: str | None = None) -> DataFrame:
+    """Stream late invoices, merge them into the accepted costs and write the merged table."""
+    late, = _streamed(spark, data_dir, progress_dir, "late_costs")
+    out_dir = new_run_dir(spark, "merged-costs")
+    late.publish(out_dir, "late_costs")
+    return write_merged_costs(spark, Restatement(Review.load(spark, data_dir), late), out_dir)
 
 
-def _actuals_stream(spark: SparkSession, data_dir: str) -> str:
-    run = new_run_dir(spark, "streams/lane-week-actuals")
-    query = actuals.start_actuals(spark, ingest.feed_path(data_dir, "shipments"),
-                                  ingest.feed_path(data_dir, "actual_costs"),
-                                  f"{run}/contributions", f"{run}/checkpoint")
-    query.awaitTermination()
-    return f"{run}/contributions"
+def _streamed_actuals(spark: SparkSession, data_dir: str, progress_dir: str | None) -> DataFrame:
+    shipments, costs = _streamed(spark, data_dir, progress_dir, "shipments", "actual_costs")
+    return reports.lane_week_actuals(
+        reports.shipment_cost_detail(shipments.accepted, costs.accepted))
 
 
-def stream_lane_week_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lane-week actuals maintained from both streamed feeds."""
-    return actuals.read_lane_week_actuals(spark, _actuals_stream(spark, data_dir))
+def stream_lane_week_actuals(spark: SparkSession, data_dir: str,
+                             progress_dir: str | None = None) -> DataFrame:
+    """Lane-week actuals of all shipments and invoices streamed in so far."""
+    return _streamed_actuals(spark, data_dir, progress_dir)
 
 
-def stream_publish_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly publish readiness maintained from both streamed feeds."""
-    return actuals.read_publish_readiness(spark, _actuals_stream(spark, data_dir))
+def stream_publish_readiness(spark: SparkSession, data_dir: str,
+                             progress_dir: str | None = None) -> DataFrame:
+    """Weekly publish readiness by all shipments and invoices streamed in so far."""
+    return findings.publish_readiness(_streamed_actuals(spark, data_dir, progress_dir))

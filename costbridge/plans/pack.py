@@ -15,19 +15,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costbridge.operators import quality, reports
+from costbridge.operators import findings, quality, reports
 from costbridge.plans.review import Review
-from costbridge.sources.accept import (accept_costs, accept_plan, accept_shipments,
-                                       read_accepted)
+from costbridge.sources.accept import accept_costs, accept_plan, accept_shipments
 from costbridge.sources.export import export_report_csv
 from costbridge.sources.tables import read_input
-from costbridge import schemas
 
 COMPLETE_MARKER = "_PACK_COMPLETE"
 
-# The reports a pack run publishes, in the order an analyst reads them.
-PACK_REPORTS = ["weekly_wbr_summary", "variance_bridge", "top_variance_drivers",
-                "missing_cost_records", "cost_reconciliation_issues"]
+# The reports a pack run publishes, in the order an analyst reads them: first
+# whether the inputs and weeks may be relied on, then the review itself.
+PACK_REPORTS = ["data_quality_summary", "publish_readiness", "weekly_wbr_summary",
+                "variance_bridge", "top_variance_drivers", "missing_cost_records",
+                "cost_reconciliation_issues"]
+# Reports with a row per shipment or invoice; they grow with the feeds.
+DETAIL_REPORTS = ["missing_cost_records", "cost_reconciliation_issues"]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -74,30 +76,36 @@ def refresh_reporting_pack(spark: SparkSession, folder: str, pack_dir: str,
     """Rebuild the whole pack from the three inputs in ``folder``.
 
     1. Load each input under its declared schema; write accepted rows and
-       the quarantine (one pass per input).
-    2. Build the reports from the written accepted tables, which cuts the
-       lineage: a lost executor recomputes from them, not from the raw feeds.
-    3. Write each report as Parquet and as one ordered CSV, then mark the run
-       complete. Returns the run folder.
+       the quarantine.
+    2. Join shipments to invoices once and write the lane-week actuals and
+       their comparison with the plan. The reports are built from these written
+       tables, so a lost executor recomputes from them, not from the raw feeds.
+    3. Write each report as Parquet and as ordered CSV, in one file but for the
+       reports that grow with the feeds, then mark the run complete. Returns
+       the run folder.
     """
     run = new_pack_run(pack_dir)
-    loads = {
-        "shipments": (accept_shipments(read_input(spark, folder, "shipments", fmt)),
-                      [f.name for f in schemas.SHIPMENTS.fields]),
-        "actual_costs": (accept_costs(read_input(spark, folder, "actual_costs", fmt)),
-                         [f.name for f in schemas.COSTS.fields]),
-        "weekly_plan": (accept_plan(read_input(spark, folder, "weekly_plan", fmt)),
-                        [f.name for f in schemas.PLAN.fields]),
-    }
-    accepted = {}
-    for name, (loaded, cols) in loads.items():
-        path = loaded.write(f"{run}/inputs", name, mode="errorifexists")
-        accepted[name] = read_accepted(spark, path, cols)
-    review = Review(accepted["shipments"], accepted["actual_costs"], accepted["weekly_plan"])
-    for name, (df, order) in core_reads(review).items():
-        df.write.mode("errorifexists").parquet(f"{run}/reports/{name}")
-        written = spark.read.parquet(f"{run}/reports/{name}")
-        export_report_csv(written, f"{run}/csv/{name}", order, mode="errorifexists")
+
+    def written(df: DataFrame, path: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{run}/{path}")
+        return spark.read.schema(df.schema).parquet(f"{run}/{path}")
+
+    raw = {name: read_input(spark, folder, name, fmt)
+           for name in ("shipments", "actual_costs", "weekly_plan")}
+    shipments = accept_shipments(raw["shipments"]).publish(f"{run}/inputs", "shipments")
+    costs = accept_costs(raw["actual_costs"]).publish(f"{run}/inputs", "actual_costs")
+    plan = accept_plan(raw["weekly_plan"]).publish(f"{run}/inputs", "weekly_plan")
+    review = Review(shipments, costs, plan)
+    review.actuals = written(review.actuals, "lane_weeks/actuals")
+    review.plan_actual = written(review.plan_actual, "lane_weeks/plan_actual")
+    scorecard = quality.data_quality_scorecard(*raw.values(), shipments, costs, plan)
+    found = {"data_quality_summary": (scorecard, scorecard.columns[:1]),
+             "publish_readiness": (findings.publish_readiness(review.actuals), ["week_start"]),
+             **core_reads(review)}
+    for name in PACK_REPORTS:
+        df, order = found[name]
+        export_report_csv(written(df, f"reports/{name}"), f"{run}/csv/{name}", order,
+                          single_file=name not in DETAIL_REPORTS, mode="errorifexists")
     spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode(
         "errorifexists").text(f"{run}/{COMPLETE_MARKER}")
     return run
@@ -147,14 +155,14 @@ def sql_over_views(spark: SparkSession, review: Review, sql: str = EXAMPLE_VIEW_
 
 def inspect_core_queries(review: Review) -> DataFrame:
     """The five core reads in order as one relation of (read_order, read_name,
-    row_json); :func:`print_core_queries` prints them each in report order."""
+    row_json), nulls included; :func:`print_core_queries` prints each in report order."""
     parts = [df.select(F.lit(position).alias("read_order"), F.lit(name).alias("read_name"),
-                       F.to_json(F.struct(*df.columns)).alias("row_json"))
+                       F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"))
              for position, (name, (df, _)) in enumerate(core_reads(review).items(), start=1)]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out
+    return out.orderBy("read_order")
 
 
 def print_core_queries(review: Review, rows: int = 20) -> None:

@@ -32,23 +32,25 @@ class Restatement:
     def merged_costs(self) -> DataFrame:
         return restatement.upsert_late_costs(self.before.costs, self.late.accepted)
 
-    def after_on(self, merged_costs: DataFrame) -> Review:
-        """The review on ``merged_costs``, its sums derived from the original
-        sums and the late invoices alone."""
-        sums = restatement.restated_sums(self.before.sums, self.before.shipments,
-                                         self.before.costs, self.late.accepted)
-        return self.before.with_costs(merged_costs, sums)
+    @cached_property
+    def rebuilt(self) -> Review:
+        """The review built anew on the merged costs."""
+        return self.before.with_costs(self.merged_costs)
 
     @cached_property
     def after(self) -> Review:
-        return self.after_on(self.merged_costs)
+        """The same review, its sums derived from the original sums and the late
+        invoices alone. It pays where the original sums are needed as well."""
+        sums = restatement.restated_sums(self.before.sums, self.before.shipments,
+                                         self.before.costs, self.late.accepted)
+        return self.before.with_costs(self.merged_costs, sums)
 
     @cached_property
     def weeks(self) -> DataFrame:
         return restatement.affected_weeks(self.before.shipments, self.late.accepted)
 
-    def restated_bridge(self, after: Review | None = None) -> DataFrame:
-        return restatement.restated_bridge((after or self.after).bridge, self.weeks)
+    def restated_bridge(self) -> DataFrame:
+        return restatement.restated_bridge(self.rebuilt.bridge, self.weeks)
 
     def impact(self) -> DataFrame:
         return restatement.restatement_impact(self.before.bridge, self.after.bridge)
@@ -69,10 +71,9 @@ def publish_restatement(spark: SparkSession, folder: str, out_dir: str) -> DataF
     on the merged costs, and write them with the restated bridge of the
     affected weeks below ``out_dir`` (a new folder). Returns that bridge."""
     restated = Restatement.load(spark, folder)
-    merged = write_merged_costs(spark, restated, out_dir)
-    after = restated.after_on(merged)
+    restated.merged_costs = write_merged_costs(spark, restated, out_dir)
     base = out_dir.rstrip("/")
-    after.weekly.write.mode("errorifexists").parquet(f"{base}/weekly_wbr_summary")
-    after.top_drivers.write.mode("errorifexists").parquet(f"{base}/top_variance_drivers")
-    restated.restated_bridge(after).write.mode("errorifexists").parquet(f"{base}/restated_bridge")
+    restated.rebuilt.weekly.write.mode("errorifexists").parquet(f"{base}/weekly_wbr_summary")
+    restated.rebuilt.top_drivers.write.mode("errorifexists").parquet(f"{base}/top_variance_drivers")
+    restated.restated_bridge().write.mode("errorifexists").parquet(f"{base}/restated_bridge")
     return spark.read.parquet(f"{base}/restated_bridge")

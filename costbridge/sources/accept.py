@@ -23,6 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from costbridge import schemas
 from costbridge.sources.tables import read_input
@@ -57,7 +58,7 @@ class Loaded:
         return self.classified.where(F.col(REASON).isNotNull()).select(*self.columns, REASON)
 
     def write(self, out_dir: str, name: str, mode: str = "overwrite") -> str:
-        """Write the accepted table and the quarantine in one pass over the input.
+        """Write the accepted table and the quarantine in one job.
 
         Rows land in ``{out_dir}/{name}/outcome=accepted`` and
         ``.../outcome=quarantined``; :func:`read_accepted` reads the first.
@@ -68,10 +69,16 @@ class Loaded:
          .write.mode(mode).partitionBy("outcome").parquet(path))
         return path
 
+    def publish(self, out_dir: str, name: str) -> DataFrame:
+        """Write both parts below the new folder ``out_dir``; the accepted table, read back."""
+        path = self.write(out_dir, name, mode="errorifexists")
+        return read_accepted(self.classified.sparkSession, path, self.accepted.schema)
 
-def read_accepted(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The accepted rows of a table written by :meth:`Loaded.write`."""
-    return spark.read.parquet(path).where(F.col("outcome") == "accepted").select(*columns)
+
+def read_accepted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The accepted rows of a table with ``schema`` written by :meth:`Loaded.write`."""
+    rows = spark.read.schema(StructType([*schema.fields, StructField("outcome", StringType())]))
+    return rows.parquet(path).where(F.col("outcome") == "accepted").select(*schema.names)
 
 
 def _all_present(cols: list[str]) -> Column:

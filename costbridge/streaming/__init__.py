@@ -1,16 +1 @@
-"""Continuous ingestion of the feeds and continuously maintained results.
-
-The stateful functions of these modules run in Python workers. Their
-modules are pickled by value, so executors need not have the package
-installed for them.
-"""
-
-import importlib
-
-from pyspark import cloudpickle
-
-
-def ship_to_executors(*module_names: str) -> None:
-    """Pickle the named modules by value when their functions are sent to executors."""
-    for name in module_names:
-        cloudpickle.register_pickle_by_value(importlib.import_module(name))
+"""Continuous ingestion of the feeds."""

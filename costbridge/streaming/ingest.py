@@ -1,65 +1,32 @@
-"""Structured Streaming ingestion with the batch loaders' acceptance rules.
-
-Each feed is read as a file stream under its declared schema. Rows are
-keyed by shipment_id and passed to a stateful operator
-(``applyInPandasWithState``) whose per-key state is the ordering key of the
-row accepted so far; a row is accepted only when it beats that state, and
-every other row is set aside with its reason. Output goes to a file sink
-partitioned by outcome, which is exactly-once through its commit log, and
-progress lives in the checkpoint folder, so a stopped or failed job resumes
-where it stopped without losing or repeating a row.
-
-Readers resolve the accepted table by keeping, per shipment_id, the best
-accepted row by the same ordering. That read is what makes the table equal
-to the batch loader's output for any batch sizes and any arrival order.
+"""Structured Streaming ingestion of the feeds, with the batch loaders' rules.
+
+A stream appends a feed's rows, read under their declared schema, to a log.
+The file sink commits each batch once and the checkpoint folder holds the
+progress, so a stopped or failed job goes on without losing or repeating a
+row. The stream keeps nothing per shipment: an invoice may come months after
+its shipment without any state waiting for it in executor memory.
+
+Which of a shipment's rows stands is decided when the log is read, by the
+loaders of ``costbridge.sources.accept``. The accepted table therefore equals
+the batch loader's for any batch sizes and any arrival order, and accepted and
+quarantined rows always add up to the rows received.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from costbridge import schemas
-from costbridge.streaming import ship_to_executors
-from costbridge.sources.accept import (FLAG_DOMAIN, NULL_REQUIRED, REASON, SECOND_INVOICE,
-                                       SUPERSEDED, _all_present)
-
-OUTCOME = "outcome"
-
-
-@dataclass(frozen=True)
-class FeedRules:
-    """How a feed's rows are validated and which valid row of a key wins."""
 
-    schema: StructType
-    invalid: Callable[[], Column]
-    order: list[str]            # ordering columns, best first when ascending
-    descending: bool            # True: the largest ordering key wins
-    losing_reason: str
+from costbridge.sources.accept import (Loaded, accept_costs, accept_late_costs,
+                                       accept_shipments)
+from costbridge.sources.tables import TABLE_SCHEMAS, read_table
 
-
-def _shipment_invalid() -> Column:
-    return (F.when(~_all_present(schemas.SHIPMENT_REQUIRED), F.lit(NULL_REQUIRED))
-            .when(~F.col("on_time_flag").isin(*schemas.ON_TIME_VALUES), F.lit(FLAG_DOMAIN)))
-
-
-def _cost_invalid() -> Column:
-    return F.when(~_all_present(schemas.COST_REQUIRED), F.lit(NULL_REQUIRED))
-
-
-SHIPMENT_RULES = FeedRules(schemas.SHIPMENTS, _shipment_invalid, ["received_at"], False,
-                           SUPERSEDED)
-COST_RULES = FeedRules(schemas.COSTS, _cost_invalid, ["invoiced_at", "invoice_id"], False,
-                       SECOND_INVOICE)
-LATE_COST_RULES = FeedRules(schemas.COSTS, _cost_invalid, ["invoiced_at", "invoice_id"], True,
-                            SUPERSEDED)
+# How the rows of each streamed feed are accepted.
+ACCEPT = {
+    "shipments": accept_shipments,
+    "actual_costs": accept_costs,
+    "late_costs": accept_late_costs,
+}
 
 
 def feed_path(folder: str, name: str) -> str:
@@ -68,123 +35,36 @@ def feed_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{{{name}.parquet}}"
 
 
-def _ordering_columns(rules: FeedRules) -> list[Column]:
-    cols = []
-    for i, name in enumerate(rules.order):
-        value = F.unix_micros(F.col(name)) if name.endswith("_at") else F.col(name)
-        cols.append(value.cast("long").alias(f"_o{i}"))
-    return cols
-
-
-def _keep_best(order_count: int, descending: bool, losing_reason: str, columns: list[str]):
-    """The stateful function: accept the best valid row of the batch if it
-    beats the key's state; set every other row aside with its reason.
-
-    The rows of a key arrive as a series of Arrow batches and are handled one
-    batch at a time: every row except the best valid one seen so far is
-    emitted at once, and only that one row is held back until the key's last
-    batch, so a key with millions of rows in one trigger never sits in
-    memory whole. Ties keep the earliest row. It captures plain values only,
-    so it pickles without the package.
-    """
-    order_names = [f"_o{i}" for i in range(order_count)]
-    sign = -1 if descending else 1
-    reason_col, outcome_col = REASON, OUTCOME
-
-    def better(a: tuple, b: tuple) -> bool:
-        return tuple(sign * v for v in a) < tuple(sign * v for v in b)
-
-    def labelled(pdf: pd.DataFrame, reason: pd.Series) -> pd.DataFrame:
-        out = pdf[columns].copy()
-        out[reason_col] = reason
-        out[outcome_col] = "quarantined"
-        return out
-
-    def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        held_key, held_row = None, None
-        for pdf in batches:
-            pdf = pdf.reset_index(drop=True)
-            reason = pdf[reason_col].astype(object)
-            is_valid = reason.isna()
-            reason = reason.where(~is_valid, losing_reason)
-            keep = pd.Series(True, index=pdf.index)
-            if is_valid.any():
-                valid = pdf[is_valid]
-                rank = valid.sort_values(order_names, ascending=not descending, kind="mergesort")
-                best = rank.index[0]
-                best_key = tuple(int(v) for v in rank.loc[best, order_names])
-                if held_key is None or better(best_key, held_key):
-                    if held_row is not None:
-                        yield held_row
-                    held_key = best_key
-                    held_row = labelled(pdf.loc[[best]], reason.loc[[best]])
-                    keep[best] = False
-            if keep.any():
-                yield labelled(pdf[keep], reason[keep])
-        if held_row is not None:
-            current = tuple(state.get) if state.exists else None
-            if current is None or better(held_key, current):
-                held_row[reason_col] = None
-                held_row[outcome_col] = "accepted"
-                state.update(held_key)
-            yield held_row
-
-    return run
-
-
-def classify_stream(stream: DataFrame, rules: FeedRules) -> DataFrame:
-    """Every streamed row with its outcome and reason (null when accepted)."""
-    columns = [f.name for f in rules.schema.fields]
-    staged = stream.select(*columns, rules.invalid().alias(REASON), *_ordering_columns(rules))
-    out_schema = StructType(list(rules.schema.fields) + [StructField(REASON, StringType()),
-                                                         StructField(OUTCOME, StringType())])
-    state_schema = StructType([StructField(f"_o{i}", LongType()) for i in range(len(rules.order))])
-    return staged.groupBy("shipment_id").applyInPandasWithState(
-        _keep_best(len(rules.order), rules.descending, rules.losing_reason, columns),
-        out_schema, state_schema, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def start_ingest(spark: SparkSession, source: str, rules: FeedRules, out_dir: str,
-                 checkpoint_dir: str, max_files_per_trigger: int | None = None,
+def start_ingest(spark: SparkSession, source: str, feed: str, folder: str,
+                 max_files_per_trigger: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
-    """Start ingesting the files under ``source`` into ``out_dir``.
+    """Start appending the files under ``source`` to the log of ``feed`` in ``folder``.
 
-    With ``available_now`` the query processes what has arrived and stops;
-    otherwise it keeps running. Either way a restart with the same
-    ``checkpoint_dir`` continues from the saved progress.
+    With ``available_now`` the query takes in what has arrived and stops;
+    otherwise it keeps running. Either way a restart with the same ``folder``
+    continues from the progress saved there.
     """
-    ship_to_executors(__name__)
-    reader = spark.readStream.schema(rules.schema)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    classified = classify_stream(reader.parquet(source), rules)
-    writer = (classified.writeStream.format("parquet").partitionBy(OUTCOME)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    writer = (reader.parquet(source).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", f"{folder}/{feed}/progress"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
-    return writer.start(out_dir)
-
-
-def read_ingested(spark: SparkSession, out_dir: str, rules: FeedRules) -> DataFrame:
-    """The accepted table of an ingest: per shipment_id its best accepted row."""
-    columns = [f.name for f in rules.schema.fields]
-    rows = spark.read.schema(StructType(list(rules.schema.fields) + [
-        StructField(REASON, StringType()), StructField(OUTCOME, StringType())])).parquet(out_dir)
-    accepted = rows.where(F.col(OUTCOME) == "accepted")
-    order = [F.col(c).desc() if rules.descending else F.col(c) for c in rules.order]
-    best = F.row_number().over(Window.partitionBy("shipment_id").orderBy(*order))
-    return accepted.withColumn("_best", best).where(F.col("_best") == 1).select(*columns)
+    return writer.start(f"{folder}/{feed}/log")
 
 
-def read_quarantine(spark: SparkSession, out_dir: str, rules: FeedRules) -> DataFrame:
-    """Rows the ingest set aside, with their reason."""
-    rows = spark.read.parquet(out_dir)
-    return rows.where(F.col(OUTCOME) == "quarantined").select(
-        *[f.name for f in rules.schema.fields], REASON)
+def ingested(spark: SparkSession, feed: str, folder: str) -> Loaded:
+    """All rows of ``feed`` received in ``folder`` so far, accepted or quarantined."""
+    return ACCEPT[feed](read_table(spark, f"{folder}/{feed}/log", TABLE_SCHEMAS[feed]))
 
 
-def merged_with_late(costs: DataFrame, late_best: DataFrame) -> DataFrame:
-    """The cost table with the streamed late invoices merged in."""
-    kept = costs.join(late_best.select("shipment_id"), "shipment_id", "left_anti")
-    return kept.unionByName(late_best.select(*costs.columns))
+def catch_up(spark: SparkSession, sources: dict[str, str], folder: str,
+             max_files_per_trigger: int | None = None) -> dict[str, Loaded]:
+    """Take in what has arrived at the ``sources`` of several feeds, side by side,
+    and return each feed's rows received so far."""
+    queries = [start_ingest(spark, source, feed, folder, max_files_per_trigger)
+               for feed, source in sources.items()]
+    for query in queries:
+        query.awaitTermination()
+    return {feed: ingested(spark, feed, folder) for feed in sources}

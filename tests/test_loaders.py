@@ -63,7 +63,7 @@ def test_write_then_read_accepted(spark, tmp_path):
                      [], [])
     loaded = accept.accept_shipments(s)
     path = loaded.write(str(tmp_path), "shipments")
-    back = read_accepted(spark, path, loaded.columns)
+    back = read_accepted(spark, path, loaded.accepted.schema)
     assert [r.shipment_id for r in back.collect()] == ["A"]
     assert spark.read.parquet(path).where("outcome = 'quarantined'").count() == 1
 

@@ -3,137 +3,79 @@ batch loaders and reports."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import tempfile
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from costbridge.operators import findings, reports
-from costbridge.plans.review import Review
-from costbridge.sources.accept import load_actual_costs, load_shipments
+from costbridge import schemas
+from costbridge.plans import jobs
+from costbridge.sources import accept
 from costbridge.sources.tables import read_input
-from costbridge.streaming import actuals, ingest
+from costbridge.streaming import ingest
+from tests.builders import UTC, cost, shipment
 from tests.compare import diff, rows_of_spark
 
 
-def _feed(spark, odd_dir, table, order, parts, root):
-    """Split a table into ``parts`` files in arrival order, in a feed folder."""
+def _deliveries(spark, odd_dir, table, order, parts, root):
+    """The table cut into ``parts`` files in order of arrival, last one first."""
     df = read_input(spark, odd_dir, table).withColumn(
         "_part", F.ntile(parts).over(Window.orderBy(order, "shipment_id")))
-    folders = []
-    for part in range(1, parts + 1):
-        path = os.path.join(root, f"{table}-part-{part}")
+    for part in range(parts, 0, -1):
+        path = str(root / f"{table}-part-{part}")
         df.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(path)
-        folders.append(path)
-    return folders
+        yield path
 
 
-def _copy_into(spark, folder, feed):
-    for name in sorted(os.listdir(folder)):
+def _deliver(path, feed):
+    feed.mkdir(exist_ok=True)
+    for name in os.listdir(path):
         if name.endswith(".parquet"):
-            os.link(os.path.join(folder, name), os.path.join(feed, f"{os.path.basename(folder)}-{name}"))
-
-
-@pytest.fixture(scope="module")
-def feeds(spark, odd_dir):
-    root = tempfile.mkdtemp(prefix="feeds-")
-    return root, {
-        "shipments": _feed(spark, odd_dir, "shipments", "received_at", 4, root),
-        "actual_costs": _feed(spark, odd_dir, "actual_costs", "invoiced_at", 4, root),
-    }
-
-
-def test_shipment_ingest_resumes_to_batch_result(spark, odd_dir, feeds):
-    root, parts = feeds
-    feed = tempfile.mkdtemp(prefix="feed-", dir=root)
-    run = tempfile.mkdtemp(prefix="run-", dir=root)
-    for i, folder in enumerate(parts["shipments"]):
-        _copy_into(spark, folder, feed)
-        if i in (1, 3):  # stop after the second and the last delivery
-            q = ingest.start_ingest(spark, feed, ingest.SHIPMENT_RULES, f"{run}/table",
-                                    f"{run}/checkpoint", max_files_per_trigger=1)
-            q.awaitTermination()
-    got = ingest.read_ingested(spark, f"{run}/table", ingest.SHIPMENT_RULES)
-    want = load_shipments(spark, odd_dir).accepted
-    assert diff(rows_of_spark(got)[1], rows_of_spark(want)[1]) == []
-    quarantined = ingest.read_quarantine(spark, f"{run}/table", ingest.SHIPMENT_RULES)
+            os.link(os.path.join(path, name), feed / f"{os.path.basename(path)}-{name}")
+
+
+def test_ingest_resumes_and_keeps_every_row(spark, odd_dir, tmp_path):
+    feed, folder = tmp_path / "feed", str(tmp_path / "ingest")
+    for i, path in enumerate(_deliveries(spark, odd_dir, "shipments", "received_at", 4, tmp_path)):
+        _deliver(path, feed)
+        if i in (1, 3):  # stops after the second and the last delivery
+            got = ingest.catch_up(spark, {"shipments": str(feed)}, folder, 1)["shipments"]
+    want = accept.load_shipments(spark, odd_dir)
+    assert diff(rows_of_spark(got.accepted)[1], rows_of_spark(want.accepted)[1]) == []
     raw = read_input(spark, odd_dir, "shipments").count()
-    assert got.count() + quarantined.count() == raw
-
-
-def test_lane_week_actuals_stream_equals_batch(spark, odd_dir, feeds):
-    root, parts = feeds
-    ship_feed = tempfile.mkdtemp(prefix="sfeed-", dir=root)
-    cost_feed = tempfile.mkdtemp(prefix="cfeed-", dir=root)
-    run = tempfile.mkdtemp(prefix="run-", dir=root)
-    # invoices are delivered one step behind the shipments, the last ones at the end
-    steps = list(zip(parts["shipments"], [None] + parts["actual_costs"][:-1]))
-    for ship_part, cost_part in steps:
-        _copy_into(spark, ship_part, ship_feed)
-        if cost_part:
-            _copy_into(spark, cost_part, cost_feed)
-        q = actuals.start_actuals(spark, ship_feed, cost_feed, f"{run}/out", f"{run}/cp",
-                                  max_files_per_trigger=2)
-        q.awaitTermination()
-    _copy_into(spark, parts["actual_costs"][-1], cost_feed)
-    actuals.start_actuals(spark, ship_feed, cost_feed, f"{run}/out", f"{run}/cp").awaitTermination()
-    review = Review(load_shipments(spark, odd_dir).accepted,
-                    load_actual_costs(spark, odd_dir).accepted, None)
-    want = reports.lane_week_actuals(review.detail)
-    got = actuals.read_lane_week_actuals(spark, f"{run}/out")
-    assert got.columns == want.columns
-    assert diff(rows_of_spark(got)[1], rows_of_spark(want)[1]) == []
-    ready = actuals.read_publish_readiness(spark, f"{run}/out")
-    assert diff(rows_of_spark(ready)[1],
-                rows_of_spark(findings.publish_readiness(review.detail))[1]) == []
-
-
-class _State:
-    """A stand-in for the per-key state of a streaming group."""
-
-    def __init__(self, value=None):
-        self.value = value
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = tuple(value)
-
-
-def _chunk(rows):
-    import pandas as pd
-    return pd.DataFrame(rows, columns=["shipment_id", "units", ingest.REASON, "_o0"])
-
-
-def _run(state, chunks):
-    import pandas as pd
-    keep = ingest._keep_best(1, False, "superseded duplicate", ["shipment_id", "units"])
-    return pd.concat(list(keep(("H",), iter(chunks), state)), ignore_index=True)
-
-
-def test_hot_key_batches_keep_only_the_best_row():
-    chunks = [_chunk([("H", 1, None, 50), ("H", 2, None, 40), ("H", 3, "null required column", 1)]),
-              _chunk([("H", 4, None, 40), ("H", 5, None, 30)]),
-              _chunk([("H", 6, None, 35), ("H", 7, None, 30)])]
-    state = _State()
-    out = _run(state, chunks)
-    assert len(out) == 7
-    accepted = out[out[ingest.OUTCOME] == "accepted"]
-    assert accepted["units"].tolist() == [5]  # earliest of the two rows at 30
-    assert state.get == (30,)
-    reasons = out[out[ingest.OUTCOME] == "quarantined"].set_index("units")[ingest.REASON]
-    assert reasons.to_dict() == {1: "superseded duplicate", 2: "superseded duplicate",
-                                 3: "null required column", 4: "superseded duplicate",
-                                 6: "superseded duplicate", 7: "superseded duplicate"}
-    # A later trigger accepts nothing that does not beat the state.
-    again = _run(state, [_chunk([("H", 8, None, 30)])])
-    assert again[ingest.OUTCOME].tolist() == ["quarantined"]
-    assert state.get == (30,)
+    assert got.accepted.count() + got.quarantine.count() == raw
+    # Nothing new has arrived, so nothing is read again.
+    assert ingest.catch_up(spark, {"shipments": str(feed)}, folder)["shipments"].classified.count() == raw
+
+
+def _write(spark, rows, schema, path):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(path))
+
+
+def test_week_becomes_ready_when_its_late_invoice_arrives(spark, tmp_path):
+    feeds, folder = tmp_path / "feeds", str(tmp_path / "progress")
+    ships, costs = feeds / "shipments.parquet", feeds / "actual_costs.parquet"
+    day = dt.datetime(2026, 1, 20, tzinfo=UTC)
+    # The invoice of A comes before its shipment, that of B after it, in a later run.
+    _write(spark, [shipment("B", "L1->L2", 20)], schemas.SHIPMENTS, ships)
+    _write(spark, [cost("A", "30.00", invoiced=day)], schemas.COSTS, costs)
+    first = jobs.stream_publish_readiness(spark, str(feeds), folder).collect()
+    assert [(r.shipment_count, r.missing_cost_shipments, r.publish_ready) for r in first] == [(1, 1, False)]
+    _write(spark, [shipment("A", "L1->L2", 10)], schemas.SHIPMENTS, ships)
+    _write(spark, [cost("B", "41.00", invoiced=day), cost("B", "1.00", invoiced=day + dt.timedelta(1))],
+           schemas.COSTS, costs)
+    second = jobs.stream_publish_readiness(spark, str(feeds), folder).collect()
+    assert [(r.shipment_count, r.missing_cost_shipments, r.publish_ready) for r in second] == [(2, 0, True)]
+    lane = jobs.stream_lane_week_actuals(spark, str(feeds), folder).first()
+    assert (lane.actual_units, lane.costed_units, str(lane.actual_cost)) == (30, 30, "71.00")
+
+
+def test_stream_jobs_equal_their_batch_jobs(spark, odd_dir):
+    for stream, batch in [("stream_cost_ingest", "load_actual_costs"),
+                          ("stream_late_cost_upsert", "upsert_late_costs"),
+                          ("stream_lane_week_actuals", "lane_week_actuals"),
+                          ("stream_publish_readiness", "publish_readiness")]:
+        got, want = getattr(jobs, stream)(spark, odd_dir), getattr(jobs, batch)(spark, odd_dir)
+        assert got.columns == want.columns
+        assert diff(rows_of_spark(got)[1], rows_of_spark(want)[1]) == [], stream
