@@ -8,7 +8,7 @@ showing rate pressure and whether a week may be published at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costbridge.functions.measures import RATE_PRESSURE
@@ -75,6 +75,28 @@ def publish_readiness(actuals: DataFrame) -> DataFrame:
     return weekly.select("*", (F.col("missing_cost_shipments") == 0).alias("publish_ready"))
 
 
+def weekly_commentary(weekly: DataFrame, readiness: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Each week's headline figures, whether they may go out, and its main operating driver.
+
+    The driver is the lane with the largest absolute variance among those whose
+    shipments all have a cost. A week without shipments isn't ready.
+    """
+    first = Window.partitionBy("week_start").orderBy(F.abs("total_variance").desc(), "lane", "region")
+    main = (drivers.where(F.col("missing_cost_shipments") == 0).withColumn("_rank", F.row_number().over(first))
+            .where(F.col("_rank") == 1)
+            .select("week_start", F.col("region").alias("driver_region"), F.col("lane").alias("driver_lane"),
+                    F.col("total_variance").alias("driver_variance"),
+                    F.col("volume_variance").alias("driver_volume_variance"),
+                    F.col("rate_variance").alias("driver_rate_variance"), "driver_note"))
+    ready = readiness.select("week_start", "publish_ready",
+                             F.col("missing_cost_shipments").cast("long").alias("uncosted_shipments"))
+    return (weekly.select("week_start", "unit_variance", "cost_variance", "prior_week_cost_change")
+            .join(ready, "week_start", "left").join(main, "week_start", "left")
+            .select("week_start", F.coalesce("publish_ready", F.lit(False)).alias("publish_ready"),
+                    F.coalesce("uncosted_shipments", F.lit(0).cast("long")).alias("uncosted_shipments"),
+                    "unit_variance", "cost_variance", "prior_week_cost_change", *main.columns[1:]))
+
+
 def plan_accuracy_history(bridge: DataFrame) -> DataFrame:
     """How far each lane's planned cost per unit has missed its realised rate.
 

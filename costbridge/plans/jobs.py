@@ -12,13 +12,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costbridge.operators import analysis, findings, forecast, quality, reports
+from costbridge import schemas
+from costbridge.operators import (analysis, findings, forecast, planning, pricing, quality, reports,
+                                  settlement)
 from costbridge.plans import pack
 from costbridge.plans.as_of import as_of_review
 from costbridge.plans.restate import Restatement, publish_restatement, write_merged_costs
 from costbridge.plans.review import Review
 from costbridge.session import new_run_dir, shared_dir
-from costbridge.sources import accept, export
+from costbridge.sources import accept, export, plain
 from costbridge.sources.tables import read_input
 from costbridge.streaming import ingest
 
@@ -327,6 +329,82 @@ def refresh_reporting_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack.read_pack_report(spark, run, "weekly_wbr_summary")
 
 
+def publish_weekly_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and publish the whole pack; the weekly commentary, released or held as drafts."""
+    run = pack.refresh_reporting_pack(spark, data_dir, f"{shared_dir(spark)}/reporting-pack")
+    return pack.read_pack_report(spark, run, "weekly_commentary")
+
+
+def weekly_review_from_csv(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The weekly summary from plain CSV feeds, whose line order stands for receipt times.
+
+    Accepted and quarantined lines, the weekly summary, the variance bridge and
+    the top drivers are written to a new folder.
+    """
+    run = new_run_dir(spark, "plain-review")
+    loads = plain.load_feeds(spark, feed_dir, f"{run}/feeds")
+    review = Review(*[load.publish(f"{run}/inputs", name) for load, name in zip(
+        loads, ("shipments", "actual_costs", "weekly_plan"))])
+    export.export_report_csv(review.bridge, f"{run}/csv/variance_bridge", reports.bridge_order())
+    export.export_report_csv(review.top_drivers, f"{run}/csv/top_variance_drivers", ["variance_rank"])
+    path = export.export_report_csv(review.weekly, f"{run}/csv/weekly_wbr_summary", ["week_start"])
+    return export.read_report_csv(spark, path, review.weekly.schema)
+
+
+def reconcile_source_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every invoiced dollar went between the raw feed and the weekly summary."""
+    review, raw = Review.load(spark, data_dir), read_input(spark, data_dir, "actual_costs")
+    path = new_run_dir(spark, "reconciliation")
+    settlement.reconcile_source_to_report(raw, review.costs, review.shipments, review.plan).write.parquet(path)
+    stages = spark.read.parquet(path)
+    settlement.check_reconciled(stages, raw, review.weekly)
+    return stages
+
+
+def draft_weekly_plan(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2026, 7, 6)) -> DataFrame:
+    """A drafted plan for the quarter from ``cutoff`` on, written in the layout of the weekly plan."""
+    review = Review.load(spark, data_dir)
+    path = f"{new_run_dir(spark, 'plan-drafts')}/weekly_plan.parquet"
+    planning.draft_weekly_plan(review.actuals, review.plan, cutoff).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def accrue_missing_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected cost of each shipment without an invoice."""
+    return settlement.accrue_missing_costs(Review.load(spark, data_dir).detail)
+
+
+def week_cost_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each shipping week's cost built up as invoices and corrections came in."""
+    review, late = Review.load(spark, data_dir), read_input(spark, data_dir, "late_costs")
+    return settlement.week_cost_development(review.shipments, review.costs,
+                                            late.where(accept.all_present(schemas.COST_REQUIRED)))
+
+
+def explain_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each lane's cost per unit moved since its previous week."""
+    return pricing.explain_rate_change(Review.load(spark, data_dir).detail)
+
+
+def carrier_rate_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's price level against the others on the same lanes."""
+    return pricing.carrier_rate_index(Review.load(spark, data_dir).detail)
+
+
+def constant_currency_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variance bridge with the effect of exchange rates set apart."""
+    review = Review.load(spark, data_dir)
+    rates = pricing.planning_rates(read_input(spark, data_dir, "exchange_rates"), review.plan)
+    return pricing.constant_currency_bridge(review.bridge, review.shipments, review.costs,
+                                            read_input(spark, data_dir, "billed_amounts"), rates)
+
+
+def cost_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight cost per mile of each route and ship mode."""
+    return pricing.cost_per_mile(Review.load(spark, data_dir).detail,
+                                 read_input(spark, data_dir, "lane_distances"))
+
+
 def _exported(spark: SparkSession, data_dir: str, name: str, df: DataFrame, order: list,
               schema) -> DataFrame:
     path = export.export_report_csv(df, f"{new_run_dir(spark, 'exports')}/{name}", order)

@@ -27,7 +27,7 @@ COMPLETE_MARKER = "_PACK_COMPLETE"
 # whether the inputs and weeks may be relied on, then the review itself.
 PACK_REPORTS = ["data_quality_summary", "publish_readiness", "weekly_wbr_summary",
                 "variance_bridge", "top_variance_drivers", "missing_cost_records",
-                "cost_reconciliation_issues"]
+                "cost_reconciliation_issues", "weekly_commentary"]
 # Reports with a row per shipment or invoice; they grow with the feeds.
 DETAIL_REPORTS = ["missing_cost_records", "cost_reconciliation_issues"]
 
@@ -76,13 +76,14 @@ def refresh_reporting_pack(spark: SparkSession, folder: str, pack_dir: str,
     """Rebuild the whole pack from the three inputs in ``folder``.
 
     1. Load each input under its declared schema; write accepted rows and
-       the quarantine.
+       the quarantine, and run the input checks.
     2. Join shipments to invoices once and write the lane-week actuals and
        their comparison with the plan. The reports are built from these written
        tables, so a lost executor recomputes from them, not from the raw feeds.
     3. Write each report as Parquet and as ordered CSV, in one file but for the
-       reports that grow with the feeds, then mark the run complete. Returns
-       the run folder.
+       reports that grow with the feeds. Commentary is released for weeks
+       whose shipments all have a cost and held as a draft for the others.
+    4. Mark the run complete. Returns the run folder.
     """
     run = new_pack_run(pack_dir)
 
@@ -95,17 +96,26 @@ def refresh_reporting_pack(spark: SparkSession, folder: str, pack_dir: str,
     shipments = accept_shipments(raw["shipments"]).publish(f"{run}/inputs", "shipments")
     costs = accept_costs(raw["actual_costs"]).publish(f"{run}/inputs", "actual_costs")
     plan = accept_plan(raw["weekly_plan"]).publish(f"{run}/inputs", "weekly_plan")
+
+    def publish(name: str, df: DataFrame, order: list) -> DataFrame:
+        report = written(df, f"reports/{name}")
+        export_report_csv(report, f"{run}/csv/{name}", order, single_file=name not in DETAIL_REPORTS,
+                          mode="errorifexists")
+        return report
+
+    scorecard = quality.data_quality_scorecard(*raw.values(), shipments, costs, plan)
+    publish("data_quality_summary", scorecard, scorecard.columns[:1])
     review = Review(shipments, costs, plan)
     review.actuals = written(review.actuals, "lane_weeks/actuals")
     review.plan_actual = written(review.plan_actual, "lane_weeks/plan_actual")
-    scorecard = quality.data_quality_scorecard(*raw.values(), shipments, costs, plan)
-    found = {"data_quality_summary": (scorecard, scorecard.columns[:1]),
-             "publish_readiness": (findings.publish_readiness(review.actuals), ["week_start"]),
-             **core_reads(review)}
-    for name in PACK_REPORTS:
-        df, order = found[name]
-        export_report_csv(written(df, f"reports/{name}"), f"{run}/csv/{name}", order,
-                          single_file=name not in DETAIL_REPORTS, mode="errorifexists")
+    readiness = publish("publish_readiness", findings.publish_readiness(review.actuals), ["week_start"])
+    for name, (df, order) in core_reads(review).items():
+        publish(name, df, order)
+    commentary = publish("weekly_commentary", findings.weekly_commentary(
+        review.weekly, readiness, review.drivers), ["week_start"])
+    for part, ready in (("released", True), ("drafts", False)):
+        commentary.where(F.col("publish_ready") == ready).write.mode("errorifexists").parquet(
+            f"{run}/commentary/{part}")
     spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode(
         "errorifexists").text(f"{run}/{COMPLETE_MARKER}")
     return run

@@ -59,3 +59,25 @@ PLAN_KEY = ["week_start", "region", "lane"]
 LANE_WEEK = ["week_start", "region", "lane"]
 # The allowed values of on_time_flag.
 ON_TIME_VALUES = [0, 1]
+
+# Distances of routes, amounts billed in other currencies and exchange rate quotes.
+LANE_DISTANCES = StructType([
+    StructField("route_id", LongType()),
+    StructField("origin_fc", StringType()),
+    StructField("destination_fc", StringType()),
+    StructField("miles", LongType()),
+    StructField("measured_on", DateType()),
+])
+
+BILLED_AMOUNTS = StructType([
+    StructField("invoice_id", LongType()),
+    StructField("currency", StringType()),
+    StructField("billed_total", MONEY),
+])
+
+EXCHANGE_RATES = StructType([
+    StructField("quote_id", LongType()),
+    StructField("currency", StringType()),
+    StructField("quoted_at", TimestampType()),
+    StructField("units_per_usd", DecimalType(18, 6)),
+])

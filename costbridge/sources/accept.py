@@ -81,7 +81,8 @@ def read_accepted(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return rows.parquet(path).where(F.col("outcome") == "accepted").select(*schema.names)
 
 
-def _all_present(cols: list[str]) -> Column:
+def all_present(cols: list[str]) -> Column:
+    """Whether none of ``cols`` is null."""
     return F.expr(" AND ".join(f"{c} IS NOT NULL" for c in cols))
 
 
@@ -93,12 +94,12 @@ def accept_shipments(raw: DataFrame) -> Loaded:
     first accepted version stands, as under a primary key, and a rejected
     first version does not block a later valid one. Text is kept as stored.
     """
-    present = _all_present(schemas.SHIPMENT_REQUIRED)
+    present = all_present(schemas.SHIPMENT_REQUIRED)
     domain = F.col("on_time_flag").isin(*schemas.ON_TIME_VALUES)
     invalid = (F.when(~present, F.lit(NULL_REQUIRED))
                .when(~domain, F.lit(FLAG_DOMAIN)))
     cols = [f.name for f in schemas.SHIPMENTS.fields]
-    return _keep_first(raw, invalid, "shipment_id", [F.col("received_at")], cols, SUPERSEDED)
+    return keep_first(raw, invalid, "shipment_id", [F.col("received_at")], cols, SUPERSEDED)
 
 
 def accept_costs(raw: DataFrame) -> Loaded:
@@ -109,23 +110,23 @@ def accept_costs(raw: DataFrame) -> Loaded:
     the smallest invoice_id. Invoices for unknown shipments are kept (the
     feed has no foreign key); amounts keep their stated cents.
     """
-    invalid = F.when(~_all_present(schemas.COST_REQUIRED), F.lit(NULL_REQUIRED))
+    invalid = F.when(~all_present(schemas.COST_REQUIRED), F.lit(NULL_REQUIRED))
     cols = [f.name for f in schemas.COSTS.fields]
-    return _keep_first(raw, invalid, "shipment_id", [F.col("invoiced_at"), F.col("invoice_id")],
+    return keep_first(raw, invalid, "shipment_id", [F.col("invoiced_at"), F.col("invoice_id")],
                        cols, SECOND_INVOICE)
 
 
 def accept_late_costs(raw: DataFrame) -> Loaded:
     """Accepted late invoices: per shipment_id the latest invoiced_at, then
     the largest invoice_id, among rows with no null in the required columns."""
-    invalid = F.when(~_all_present(schemas.COST_REQUIRED), F.lit(NULL_REQUIRED))
+    invalid = F.when(~all_present(schemas.COST_REQUIRED), F.lit(NULL_REQUIRED))
     cols = [f.name for f in schemas.COSTS.fields]
-    return _keep_first(raw, invalid, "shipment_id",
+    return keep_first(raw, invalid, "shipment_id",
                        [F.col("invoiced_at").desc(), F.col("invoice_id").desc()],
                        cols, SUPERSEDED)
 
 
-def _keep_first(raw: DataFrame, invalid: Column, key: str, order: list[Column],
+def keep_first(raw: DataFrame, invalid: Column, key: str, order: list[Column],
                 cols: list[str], superseded: str) -> Loaded:
     """Accept the first valid row of each ``key`` by ``order``; quarantine
     invalid rows with their reason and every other valid row as ``superseded``.
@@ -155,7 +156,7 @@ def accept_plan(raw: DataFrame) -> Loaded:
     key = schemas.PLAN_KEY
     values = ["planned_units", "planned_cost", "forecast_cost_per_unit"]
     by_key = Window.partitionBy(*key)
-    complete = _all_present(schemas.PLAN_REQUIRED)
+    complete = all_present(schemas.PLAN_REQUIRED)
     key_sql = ", ".join(key)
     same = " AND ".join(f"min({c}) OVER (PARTITION BY {key_sql}) <=> "
                         f"max({c}) OVER (PARTITION BY {key_sql})" for c in values)

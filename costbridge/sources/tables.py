@@ -13,6 +13,9 @@ TABLE_SCHEMAS = {
     "actual_costs": schemas.COSTS,
     "weekly_plan": schemas.PLAN,
     "late_costs": schemas.COSTS,
+    "lane_distances": schemas.LANE_DISTANCES,
+    "billed_amounts": schemas.BILLED_AMOUNTS,
+    "exchange_rates": schemas.EXCHANGE_RATES,
 }
 
 

@@ -14,7 +14,8 @@ import pytest
 
 from costbridge.session import build_session
 
-TABLES = ["shipments", "actual_costs", "weekly_plan", "late_costs"]
+TABLES = ["shipments", "actual_costs", "weekly_plan", "late_costs", "lane_distances", "billed_amounts",
+          "exchange_rates"]
 
 
 def data_root() -> str:
