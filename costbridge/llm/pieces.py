@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 SEED = 42
 # Texts of about this many characters go through the steps together.
 PASS_CHARS = 500_000
+# Distinct words of about this many characters share one lattice.
+WORD_CHARS = 500_000
 # Pieces are frequent by their rank; ranks under this one count about alike.
 RANK_OFFSET = 100.0
 SLOT_BITS = 20
@@ -133,30 +136,36 @@ class Lattices:
         # Longer pieces first: they are mostly taken, so a search by share ends early.
         node, length, piece = (np.concatenate(x) for x in zip(*found[::-1]))
         order = np.argsort(node, kind="stable")
-        node, length, piece = node[order], length[order], piece[order]
+        length, piece = length[order], piece[order]
+        edges = np.bincount(node, minlength=n)
+        node = np.repeat(np.arange(n), edges)
+        self.first = np.concatenate([[0], np.cumsum(edges)])
         chance = vocabulary.chances[np.maximum(piece, 0)]
         spelt = np.flatnonzero(piece < 0)
         chance[spelt] = vocabulary.byte_chance * (
             1 + np.searchsorted([0x80, 0x800, 0x10000], -1 - piece[spelt], side="right"))
+        # Nodes are summed up from their words' ends; the node past all of them stands for every end.
         ahead, stop = np.zeros(n + 1), node + length
-        left = end[node] - node
+        past = stop == np.repeat(end, edges)
+        stop[past] = n
+        left = end - np.arange(n)
         if left.max(initial=0) < 1 << 15:
             left = left.astype(np.int16)  # sorted in linear time
-        order = np.argsort(left, kind="stable")
-        bounds = np.append(np.flatnonzero(np.diff(left[order], prepend=0)), len(order))
-        past = stop == end[node]
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            edge = order[a:b]
-            first = np.flatnonzero(np.diff(node[edge], prepend=-1))
-            ways = chance[edge] + np.where(past[edge], 0.0, ahead[stop[edge]])
-            ahead[node[edge[first]]] = np.logaddexp.reduceat(ways, first)
-        self.chance = chance + np.where(past, 0.0, ahead[stop]) - ahead[node]
-        self.first = np.searchsorted(node, np.arange(n + 1))
-        run = np.cumsum(np.exp(self.chance))
-        self.run = run - np.concatenate([[0.0], run])[self.first[node]]
+        nodes = np.argsort(left, kind="stable")
+        order = np.argsort(np.repeat(left, edges), kind="stable")
+        starts = np.concatenate([[0], np.cumsum(edges[nodes])])
+        alone, onward = chance[order], stop[order]
+        levels = np.cumsum(np.unique(left, return_counts=True)[1]).tolist()
+        for a, b in zip([0, *levels], levels):
+            some = slice(starts[a], starts[b])
+            ahead[nodes[a:b]] = np.logaddexp.reduceat(alone[some] + ahead[onward[some]], starts[a:b] - starts[a])
+        self.chance = chance + ahead[stop] - np.repeat(ahead[:-1], edges)
+        run = np.concatenate([[0.0], np.cumsum(np.exp(self.chance))])
+        self.run = run[1:] - np.repeat(run[self.first[:-1]], edges)
         if n:
             self.run[self.first[1:] - 1] = 2.0  # a node's last edge takes what rounding leaves
-        self.node, self.stop, self.piece = node, np.where(past, -1, stop), piece
+        stop[past] = -1
+        self.node, self.stop, self.piece = node, stop, piece
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sample the edges from each node to its word's end: (edges, position in ``nodes``), ordered."""
@@ -270,17 +279,40 @@ def sample(lattices: Lattices, texts: list[np.ndarray], keys: np.ndarray,
             for paths, low in zip(found, least)]
 
 
+def numbered(texts: list[str]) -> Iterator[tuple[list[str], list[np.ndarray]]]:
+    """Consecutive texts as numbers of their words, with the words that the numbers stand for.
+
+    Most words are frequent, so many texts share a modest list of words.
+    """
+    number: dict[str, int] = defaultdict(count().__next__)
+    numbers, size = [], 0
+    for text in texts:
+        parts, known = words(text), len(number)
+        numbers.append(np.fromiter(map(number.__getitem__, parts), np.int64, len(parts)))
+        size += sum(map(len, islice(reversed(number), len(number) - known)))
+        if size > WORD_CHARS:
+            yield list(number), numbers
+            number = defaultdict(count().__next__)
+            numbers, size = [], 0
+    if numbers:
+        yield list(number), numbers
+
+
 def segmentations(vocabulary: Vocabulary, texts: list[str], keys: list[object],
-                  k: int) -> list[list[tuple[np.ndarray, float, float]]]:
-    """For each text up to ``k`` distinct (ids, log-probability, inclusion score)."""
-    parts = [words(t) for t in texts]
-    distinct = list(dict.fromkeys(chain.from_iterable(parts)))
-    lattices = Lattices(vocabulary, distinct)
-    place = dict(zip(distinct, lattices.start.tolist()))
-    nodes = [np.fromiter(map(place.__getitem__, x), np.int64, len(x)) for x in parts]
+                  k: int) -> Iterator[list[list[tuple[np.ndarray, float, float]]]]:
+    """For each text in turn up to ``k`` distinct (ids, log-probability, inclusion score), pass by pass."""
     seeds = np.array([xxhash.xxh64_intdigest(str(key), SEED) for key in keys], dtype=np.uint64)
-    return [[(_ids(lattices.piece[path], vocabulary), chance, score) for path, chance, score in paths]
-            for paths in sample(lattices, nodes, seeds, k)]
+    sizes = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+    done = 0
+    for distinct, numbers in numbered(texts):
+        lattices = Lattices(vocabulary, distinct)
+        passes = sizes[done:done + len(numbers)] // PASS_CHARS
+        cuts = [*np.flatnonzero(np.diff(passes, prepend=-1)).tolist(), len(numbers)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            nodes = [lattices.start[x] for x in numbers[a:b]]
+            yield [[(_ids(lattices.piece[path], vocabulary), chance, score) for path, chance, score in paths]
+                   for paths in sample(lattices, nodes, seeds[done + a:done + b], k)]
+        done += len(numbers)
 
 
 def _ids(pieces: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -314,12 +346,11 @@ def sampled(docs: DataFrame, model: str, k: int = 2, smoothness: float = 1.0,
         vocabulary = Vocabulary(content, smoothness)
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            passes = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))) // PASS_CHARS
-            cuts = [*np.flatnonzero(np.diff(passes, prepend=-1)).tolist(), len(texts)]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                found = segmentations(vocabulary, texts[a:b], keys[a:b], k)
+            first = 0
+            for found in segmentations(vocabulary, texts, keys, k):
                 ids, chances, scores = zip(*chain.from_iterable(found))
-                rows = np.repeat(np.arange(a, b), [len(paths) for paths in found])
+                rows = np.repeat(np.arange(first, first + len(found)), [len(paths) for paths in found])
+                first += len(found)
                 ends = np.cumsum([0, *map(len, ids)])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(rows)),
