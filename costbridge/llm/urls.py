@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from costbridge.llm.common import cut
 
 LEVELS = 3
-# A level varies if it has at least this share of distinct segments among its URLs.
+# A level varies if it has at least this share of distinct segments among its distinct paths.
 VARIES = 0.5
 # Standard errors by which a branch must differ from its host to stand alone.
 APART = 2.0
@@ -52,7 +52,7 @@ def rule_for(rules: dict[str, str]) -> Column:
 
 
 def templates(urls: DataFrame) -> DataFrame:
-    """Template of each (host, path) of ``urls`` (host, path, n, labelled, good), a row each.
+    """Template of each (host, path) of ``urls`` (host, path, labelled, good), a row each.
 
     Segments beyond LEVELS form one last segment.
     """
@@ -62,7 +62,7 @@ def templates(urls: DataFrame) -> DataFrame:
         here = F.get("segments", F.lit(level))
         tree = tree.withColumn("segment", here)
         spread = (tree.where("segment is not null").groupBy("host", "template", "segment")
-                  .agg(F.sum("n").alias("n")).groupBy("host", "template")
+                  .agg(F.count("*").alias("n")).groupBy("host", "template")
                   .agg((F.count("*") >= VARIES * F.sum("n")).alias("varies")))
         tree = cut(tree.join(spread, ["host", "template"], "left")
                    .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(
@@ -103,9 +103,9 @@ def judge(pages: DataFrame, labels: DataFrame, rules: dict[str, str], id_col: st
     parts = [host(F.col("url")).alias("host"), path(F.col("url")).alias("path")]
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")).select("id", *parts)
     known = labels.select("url", F.col("good").cast("long").alias("good")).where("good is not null")
-    seen = (rows.select("host", "path", F.lit(1).alias("n"), F.lit(0).alias("labelled"), F.lit(0).alias("good"))
-            .unionByName(known.select(*parts, F.lit(0).alias("n"), F.lit(1).alias("labelled"), "good"))
-            .groupBy("host", "path").agg(*[F.sum(c).alias(c) for c in ("n", "labelled", "good")]))
+    seen = (rows.select("host", "path", F.lit(0).alias("labelled"), F.lit(0).alias("good"))
+            .unionByName(known.select(*parts, F.lit(1).alias("labelled"), "good"))
+            .groupBy("host", "path").agg(*[F.sum(c).alias(c) for c in ("labelled", "good")]))
     tree = templates(cut(seen))
     judged = tree.join(template_purity(tree), ["host", "template"]).select("host", "path", "template", "purity")
     decided = F.lit(None).cast("string")
