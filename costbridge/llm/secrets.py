@@ -1,8 +1,8 @@
 """Find and redact secrets: fixed patterns, and strings that look random.
 
 Two character Markov models, one of random strings and one of ordinary
-identifiers, score every long token; a token whose log-likelihood ratio favours
-the random model is a secret too. All of it is built from Spark's own
+identifiers, score every long token, or what the fixed patterns leave of it; where
+the log-likelihood ratio favours the random model, that is a secret too. All of it is built from Spark's own
 expressions, so no text leaves the JVM.
 """
 
@@ -25,7 +25,9 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+# Least length of a string that the models judge.
+LONG = 20
+TOKEN = rf"[A-Za-z0-9+/_=-]{{{LONG},}}"
 KINDS = [*PATTERNS, "random"]
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 # Rows whose words train the model of ordinary identifiers.
@@ -88,13 +90,13 @@ def find(docs: DataFrame, ratios: list[float], text_col: str = "text") -> DataFr
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
     for kind, (pattern, group, least) in PATTERNS.items():
         rows = _located(rows, kind, pattern, group, least)
-    rows = _located(rows, "random", TOKEN, 0, 20)
-    rows = rows.select("row", "text", F.concat(*PATTERNS).alias("fixed"), "random")
+    rows = _located(rows, "random", TOKEN, 0, LONG)
+    rows = rows.select("row", "text", F.array_sort(F.concat(*PATTERNS)).alias("fixed"), "random")
+    rows = rows.withColumn("random", _uncovered())
     code = [str(ALPHABET.find(chr(i))) for i in range(128)]
     rows = rows.withColumn("random", F.filter("random", lambda s: (
-        ~F.exists("fixed", lambda f: (f["start"] < s["stop"]) & (s["start"] < f["stop"]))
-        & (_ratio(F.col("text").substr(s["start"] + 1, s["stop"] - s["start"]), code, ratios)
-           > MARGIN * (s["stop"] - s["start"] - 1)))))
+        _ratio(F.col("text").substr(s["start"] + 1, s["stop"] - s["start"]), code, ratios)
+        > MARGIN * (s["stop"] - s["start"] - 1))))
     return rows.select("row", "text", F.array_sort(F.concat("fixed", "random")).alias("spans"))
 
 
@@ -121,6 +123,20 @@ def _located(rows: DataFrame, kind: str, pattern: str, group: int, least: int) -
             a -> a.spans), array())""")).drop("between", "matches")
 
 
+def _uncovered() -> Column:
+    """What the ordered spans ``fixed`` leave of the spans ``random``, in pieces of at least LONG characters."""
+    def piece(stop: str) -> str:
+        return f"""if({stop} - a.at >= {LONG}, array_append(a.pieces, named_struct(
+            'start', a.at, 'kind', s.kind, 'stop', {stop})), a.pieces)"""
+
+    return F.expr(f"""
+        flatten(transform(random, s -> aggregate(
+            filter(fixed, f -> f.start < s.stop and s.start < f.stop),
+            named_struct('at', s.start, 'pieces', cast(array() as array<struct<start:int,kind:int,stop:int>>)),
+            (a, f) -> named_struct('at', greatest(a.at, f.stop), 'pieces', {piece('f.start')}),
+            a -> {piece('s.stop')})))""")
+
+
 def _ratio(token: Column, code: list[str], ratios: list[float]) -> Column:
     """Log-likelihood ratio of a token, summed over its pairs of characters."""
     codes = F.split(F.lit(",".join(code)), ",").cast("array<int>")
