@@ -1,9 +1,9 @@
 """Judge URLs by host and path rules, and by a tree of path templates per host.
 
 Paths of a host are generalised level by level: where a level's segments hardly
-repeat they become a wildcard. Labelled pages give each template a smoothed
-share of good pages; branches whose share doesn't differ from their host's are
-merged into it, and templates with a low share are blocked.
+repeat they become a wildcard. Sibling branches whose labelled pages don't differ
+in their share of good ones are merged and judged by their summed labels;
+templates of branches with a low share are blocked.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from costbridge.llm.common import cut
 LEVELS = 3
 # A level varies if it has at least this share of distinct segments among its distinct paths.
 VARIES = 0.5
-# Standard errors by which a branch must differ from its host to stand alone.
+# Standard errors by which a branch must differ from the siblings it is merged with to part from them.
 APART = 2.0
-# Labelled pages that the prior of a template or host is worth.
+# Labelled pages that the prior of a branch or host is worth.
 PRIOR = 5.0
 # Share of good pages under which a template is blocked.
 LEAST_PURITY = 0.2
@@ -71,23 +71,59 @@ def templates(urls: DataFrame) -> DataFrame:
     return tree.drop("segments")
 
 
+def merged_branches(leaves: DataFrame) -> DataFrame:
+    """Add ``branch`` to ``leaves`` (host, template, labelled, good): the merged branch each belongs to.
+
+    From the top of a host's tree downwards, all siblings begin as one branch.
+    Those whose share of good pages is APART standard errors below or above
+    their branch's part from it as two branches, until no sibling differs from
+    its own. The children of a merged branch are siblings on the next level.
+    """
+    leaves = cut(leaves.withColumn("branch", F.lit("")))
+    level, parts, branch = 1, 0, ["host", "branch"]
+    sums = [F.sum(c).alias(c) for c in ("labelled", "good")]
+    while True:
+        sibling = F.substring_index("template", "/", level + 1)
+        siblings = leaves.groupBy(*branch, sibling.alias("sibling")).agg(
+            *sums, F.max(F.col("template") != sibling).alias("deeper"))
+        mixed = (siblings.groupBy(*branch).agg(F.sum("labelled").alias("n"), F.sum("good").alias("n_good"),
+                                               F.max("deeper").alias("any_deeper"))
+                 .where("n_good > 0 and n_good < n").withColumn("share", F.col("n_good") / F.col("n")))
+        own = (F.col("good") + PRIOR * F.col("share")) / (F.col("labelled") + PRIOR)
+        error = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("labelled") + PRIOR))
+        side = F.when(own < F.col("share") - APART * error, "-").when(own > F.col("share") + APART * error, "+")
+        tested = cut(siblings.join(mixed, branch).select(*branch, "sibling", side.alias("side"), "any_deeper"))
+        parted = tested.where("side is not null").drop("any_deeper")
+        if not parted.isEmpty():
+            parts += 1
+            name = F.coalesce(F.concat("side", F.lit(str(parts))), F.lit(""))
+            leaves = cut(leaves.withColumn("sibling", sibling).join(parted, [*branch, "sibling"], "left")
+                         .withColumn("branch", F.concat("branch", name)).drop("sibling", "side"))
+        elif tested.where("any_deeper").isEmpty():
+            return leaves
+        else:
+            level += 1
+
+
 def template_purity(tree: DataFrame) -> DataFrame:
     """(host, template, purity) of every template of ``tree``.
 
-    A host's share of good pages is smoothed towards the share of all labelled
-    pages, a template's towards its host's. A branch that doesn't differ from
-    its host by APART standard errors takes the host's.
+    A template has the share of good pages of its merged branch, smoothed towards
+    its host's; a host's is smoothed towards the share of all labelled pages, and
+    is what counts where all of the host is one branch.
     """
-    leaves = tree.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
-    hosts = leaves.groupBy("host").agg(F.sum("labelled").alias("all_labelled"), F.sum("good").alias("all_good"))
+    sums = [F.sum(c).alias(c) for c in ("labelled", "good")]
+    leaves = merged_branches(tree.groupBy("host", "template").agg(*sums))
+    branches = leaves.groupBy("host", "branch").agg(*sums)
+    hosts = branches.groupBy("host").agg(F.sum("labelled").alias("all_labelled"), F.sum("good").alias("all_good"),
+                                         F.count("*").alias("n"))
     labelled, good = hosts.agg(F.sum("all_labelled"), F.sum("all_good")).first()
     overall = (good or 0) / labelled if labelled else 1.0
     prior = (F.col("all_good") + PRIOR * overall) / (F.col("all_labelled") + PRIOR)
     own = (F.col("good") + PRIOR * F.col("prior")) / (F.col("labelled") + PRIOR)
-    error = F.sqrt(F.col("prior") * (1 - F.col("prior")) / (F.col("labelled") + PRIOR))
-    return (leaves.join(hosts.withColumn("prior", prior), "host").withColumn("own", own)
-            .select("host", "template", F.when(F.abs(F.col("own") - F.col("prior")) > APART * error, F.col("own"))
-                    .otherwise(F.col("prior")).alias("purity")))
+    judged = (branches.join(hosts.withColumn("prior", prior), "host")
+              .select("host", "branch", F.when(F.col("n") == 1, F.col("prior")).otherwise(own).alias("purity")))
+    return leaves.join(judged, ["host", "branch"]).select("host", "template", "purity")
 
 
 def judge(pages: DataFrame, labels: DataFrame, rules: dict[str, str], id_col: str = "page_id",
