@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from costbridge.llm.common import cut
 
-LEVELS = 3
 # A level varies if it has at least this share of distinct segments among its distinct paths.
 VARIES = 0.5
 # Standard errors by which a branch must differ from the siblings it is merged with to part from them.
@@ -54,21 +53,24 @@ def rule_for(rules: dict[str, str]) -> Column:
 def templates(urls: DataFrame) -> DataFrame:
     """Template of each (host, path) of ``urls`` (host, path, labelled, good), a row each.
 
-    Segments beyond LEVELS form one last segment.
+    Goes on level by level with the paths that have a further segment.
     """
-    segments = F.split(F.regexp_replace("path", "^/|/$", ""), "/", LEVELS)
-    tree = urls.withColumn("segments", segments).withColumn("template", F.lit(""))
-    for level in range(LEVELS):
-        here = F.get("segments", F.lit(level))
-        tree = tree.withColumn("segment", here)
-        spread = (tree.where("segment is not null").groupBy("host", "template", "segment")
+    segments = F.split(F.regexp_replace("path", "^/|/$", ""), "/")
+    rest = urls.withColumn("segments", segments).withColumn("template", F.lit(""))
+    done, level = rest.where("false"), 0
+    while not rest.isEmpty():
+        tree = rest.withColumn("segment", F.get("segments", F.lit(level)))
+        spread = (tree.groupBy("host", "template", "segment")
                   .agg(F.count("*").alias("n")).groupBy("host", "template")
                   .agg((F.count("*") >= VARIES * F.sum("n")).alias("varies")))
-        tree = cut(tree.join(spread, ["host", "template"], "left")
-                   .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(
-                       F.concat("template", F.lit("/"), F.when(F.col("varies"), "*").otherwise(F.col("segment")))))
+        tree = cut(tree.join(spread, ["host", "template"])
+                   .withColumn("template", F.concat("template", F.lit("/"), F.when(F.col("varies"), "*")
+                                                    .otherwise(F.col("segment"))))
                    .drop("varies", "segment"))
-    return tree.drop("segments")
+        level += 1
+        done = done.unionByName(tree.where(F.size("segments") == level))
+        rest = tree.where(F.size("segments") > level)
+    return done.drop("segments")
 
 
 def merged_branches(leaves: DataFrame) -> DataFrame:
