@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costbridge.llm import mixing, pieces, quality, secrets, simhash
+from costbridge.llm.common import saved
 from costbridge.session import new_run_dir
 
 
@@ -24,11 +25,15 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Documents without an id can't be told apart and stay.
+    Each row is judged by its own text, so ids may be null or occur again; a
+    document without an id is kept only if none of its group has one.
     """
-    gone = (simhash.near_duplicates(docs, shingle=3, distance=3).where("id <> component")
-            .select(F.col("id").alias("doc_id")).distinct())
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = (simhash.near_duplicates(rows, "_row", shingle=3, distance=3).withColumnRenamed("id", "_row")
+             .join(rows.select("_row", "doc_id"), "_row"))
+    first = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    gone = found.select("_row").join(first.select("first._row"), "_row", "left_anti")
+    return rows.join(gone, "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +42,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its target share of words."""
-    return mixing.mix(docs)
+    """Repeat or leave out documents so that each source has its target share of words.
+
+    Id and text together tell documents apart, as ids may be null or occur again.
+    """
+    return mixing.mix(docs.withColumn("_key", F.xxhash64("doc_id", "text")), "_key").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from costbridge.llm import components, repeats, simhash, vectors
 
 
@@ -25,6 +27,21 @@ def reach(nodes, links) -> dict:
     return label
 
 
+def test_rows_with_null_or_repeated_ids_are_judged_each(spark):
+    """Made-up rows: a repeated id with a copy and a text of its own, exact repeats, and null ids."""
+    one, two, three, four = (" ".join(f"{x}{i * i}" for i in range(50)) for x in "abcd")
+    docs = spark.createDataFrame([(1, one, "s"), (1, one, "s"), (2, one, "s"), (2, two, "s"), (None, one, "s"),
+                                  (None, three, "s"), (None, three, "s"), (None, four, "s")],
+                                 "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    want = Counter([(1, one), (2, two), (None, three), (None, four)])
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == want
+    many = spark.range(400).select(F.when(F.col("id") % 2 == 0, 7).cast("long").alias("doc_id"),
+                                   F.concat(F.lit("word "), F.col("id")).alias("text"), F.lit("s").alias("source"))
+    mixed = Counter((r.doc_id, r.text) for r in corpus_pipeline.mix_sources(spark, many, "").collect())
+    assert {i for i, _ in mixed} == {None, 7} and len(mixed) == 400 and set(mixed.values()) == {1, 2}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(1, 40)] + [(500, i) for i in range(100, 160)] + [(7, 7)]
