@@ -80,7 +80,7 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], id_col: str
 
     ``by_text`` is the language that the text alone suggests. A null page or URL
     gives no evidence of its own, so the host or the average page decides. Rows
-    with equal ids are judged as one. An empty table, or a model without
+    with equal or null ids are judged each. An empty table, or a model without
     languages, gives no rows.
     """
     langs, table = model
@@ -93,10 +93,10 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], id_col: str
         return pd.Series([text_posterior(MARKUP.sub(" ", x or ""), table) for x in htmls])
 
     rows = cut(pages.select(
-        F.col(id_col).alias("id"), host(F.col(url_col)).alias("host"),
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), host(F.col(url_col)).alias("host"),
         F.lower(F.coalesce(F.regexp_extract(html_col, DECLARED, 1), F.lit(""))).alias("declared"),
         of(html_col).alias("chances")))
-    rows = rows.select("id", "host", F.substring_index("host", ".", -1).alias("suffix"), "declared",
+    rows = rows.select("row", "id", "host", F.substring_index("host", ".", -1).alias("suffix"), "declared",
                        F.posexplode("chances").alias("lang", "chance"))
     sums = cut(rows.groupBy("host", "suffix", "declared", "lang").agg(F.sum("chance").alias("chance")))
     everywhere = sums.groupBy("lang").agg(F.sum("chance").alias("all"))
@@ -115,13 +115,13 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], id_col: str
              / (F.col("pages") - 1 + PRIOR))
     fused = (rows.join(by_host.select("host", "lang", "own", "pages", "by_suffix"), ["host", "lang"])
              .join(declared, ["declared", "lang"])
-             .select("id", "declared", "lang", "chance",
+             .select("row", "id", "declared", "lang", "chance",
                      (F.col("chance") * F.col("says") * prior).alias("weight")))
     name = F.array(*[F.lit(x) for x in langs])
-    return (fused.groupBy("id").agg(F.max_by("lang", F.struct("weight", "lang")).alias("best"),
-                                    (F.max("weight") / F.sum("weight")).alias("probability"),
-                                    F.max("declared").alias("declared"),
-                                    F.max_by("lang", F.struct("chance", "lang")).alias("text"))
+    return (fused.groupBy("row", "id").agg(F.max_by("lang", F.struct("weight", "lang")).alias("best"),
+                                           (F.max("weight") / F.sum("weight")).alias("probability"),
+                                           F.max("declared").alias("declared"),
+                                           F.max_by("lang", F.struct("chance", "lang")).alias("text"))
             .select("id", name[F.col("best")].alias("lang"), "probability", "declared",
                     name[F.col("text")].alias("by_text")))
 
