@@ -388,7 +388,7 @@ def decode(ids: str, model: str):
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=content)
         for batch in batches:
-            yield pd.Series([None if x is None else processor.decode([int(i) for i in x]) for x in batch],
+            yield pd.Series([None if x is None else processor.decode(x.tolist()) for x in batch],
                             dtype=object)
 
     return of(ids)

@@ -96,10 +96,12 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled segmentations of each document into SentencePiece ids.
 
+    ``text_sha256`` is the digest of the text that the ids decode to.
     The model lies in the folder that the environment variable TOKENIZER_DIR names.
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.sampled(_table(spark, folder, "documents"), model).withColumnRenamed("id", "doc_id")
+    rows = pieces.sampled(_table(spark, folder, "documents"), model).withColumnRenamed("id", "doc_id")
+    return rows.withColumn("text_sha256", F.sha2(pieces.decode("ids", model), 256))
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
