@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costbridge.llm import (
-    language, mixing, pieces, quality, repeats, secrets, sharding, simhash, urls, vectors,
+    language, mixing, periods, pieces, quality, repeats, secrets, sharding, simhash, urls, vectors,
 )
 
 URL_RULES = {
@@ -107,3 +107,17 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur again."""
     return repeats.removed(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run of words, with digests of all runs and of the words left."""
+    runs = F.col("runs")
+    top = F.array_max(F.transform(runs, lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    rows = periods.collapsed(docs).select("*", top.alias("top"), F.array_join(F.transform(runs, lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "").alias("listed"))
+    return rows.select(
+        F.col("id").alias("doc_id"), F.size(runs).cast("long").alias("n_runs"),
+        (-F.col("top.before")).alias("start"), "top.length", (-F.col("top.shorter")).alias("period"),
+        F.expr("1000 * top.length div -top.shorter").alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"), "n_words")
