@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costbridge.llm import (
-    language, mixing, periods, pieces, quality, repeats, secrets, sharding, simhash, urls, vectors,
+    language, middles, mixing, periods, pieces, quality, repeats, secrets, sharding, simhash, urls, vectors,
 )
 
 URL_RULES = {
@@ -121,3 +121,11 @@ def periodic_documents(docs: DataFrame) -> DataFrame:
         (-F.col("top.before")).alias("start"), "top.length", (-F.col("top.shorter")).alias("period"),
         F.expr("1000 * top.length div -top.shorter").alias("exponent_milli"),
         F.sha2("listed", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"), "n_words")
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as a fill-in-the-middle sample, with digests of the sample and of the text rebuilt from it."""
+    rows = middles.middles_last(_table(spark, folder, "documents"))
+    return rows.select(F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(middles.restored("output", "form"), 256).alias("restored_sha256"))
