@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costbridge.llm import (
-    language, middles, mixing, periods, pieces, quality, repeats, secrets, sharding, simhash, urls, vectors,
+    factors, language, middles, mixing, periods, pieces, quality, repeats, secrets, sharding, simhash, urls, vectors,
 )
 
 URL_RULES = {
@@ -129,3 +129,10 @@ def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
                        F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(middles.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 20-word passages that start earlier in the corpus."""
+    rows = factors.without_copies(_table(spark, folder, "documents"))
+    return rows.select(F.col("id").alias("doc_id"), "n_words", "n_removed",
+                       F.sha2("kept", 256).alias("kept_sha256"), "factors")
