@@ -123,11 +123,13 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     index = saved(texts.select("id", "text_key", hashed.alias("words")).mapInArrow(
         indexed, f"block long, phrase long, id {kind}, text_key long, start int, count int"), "phrases")
+    # Most blocks hold a single phrase. The others are written first, so that Spark can split hot joins.
+    met = saved(index.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select("block"), "met-blocks")
+    index = saved(index.join(met, "block"), "met-phrases")
     kinds = _kinds(index, ["block", "phrase"], "phrase-kinds")
 
     # First phrases of blocks that hold others too may share some of their windows with these.
-    shared = kinds.groupBy("block").agg(F.count("*").alias("m")).where("m > 1").select("block")
-    shared = saved(shared, "shared-blocks")
+    shared = saved(kinds.groupBy("block").agg(F.count("*").alias("m")).where("m > 1").select("block"), "shared-blocks")
     edges = (kinds.join(shared, "block")
              .select(F.xxhash64("first.id").alias("id_key"), "first.text_key",
                      F.struct("first.start", "first.count", "block").alias("edge"))
@@ -152,7 +154,7 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         opened, f"block long, window long, id {kind}, text_key long, start int, count int"), "windows")
     copies = _later(index, kinds, ["block", "phrase"]).unionByName(
         _later(windows, _kinds(windows, ["block", "window"], "window-kinds"), ["block", "window"]))
-    copies = copies.groupBy(F.xxhash64("id").alias("id_key"), "text_key").agg(F.collect_set("copy").alias("copies"))
+    copies = copies.groupBy(F.xxhash64("id").alias("id_key"), "text_key").agg(F.collect_list("copy").alias("copies"))
 
     def parsed(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
