@@ -447,54 +447,45 @@ def inspect_core_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack.inspect_core_queries(Review.load(spark, data_dir))
 
 
-def _streamed(spark: SparkSession, data_dir: str, progress_dir: str | None,
-              *feeds: str) -> list[accept.Loaded]:
-    """Stream what has arrived of the feeds; all their rows received so far."""
+def _streamed(spark: SparkSession, data_dir: str, progress_dir: str, *feeds: str, costs: DataFrame | None = None
+              ) -> list[accept.Loaded]:
+    """Stream what has arrived of the feeds into their tables; all rows received so far."""
     sources = {feed: ingest.feed_path(data_dir, feed) for feed in feeds}
-    received = ingest.catch_up(spark, sources, progress_dir or new_run_dir(spark, "streams"))
-    return [received[feed] for feed in feeds]
+    return list(ingest.catch_up(spark, sources, progress_dir, costs=costs).values())
 
 
 def stream_shipment_ingest(spark: SparkSession, data_dir: str,
                            progress_dir: str | None = None) -> DataFrame:
-    """Stream the shipment feed and write its accepted table and quarantine; the table.
+    """Stream the shipment feed into its accepted table and quarantine; the table.
 
-    Every stream job goes on from the progress that an earlier run left in
-    ``progress_dir``; without one it starts a new folder and reads from the start.
+    Every stream job goes on from the progress and the tables that an earlier run
+    left in ``progress_dir``; without one it starts a new folder and reads from the start.
     """
-    shipments, = _streamed(spark, data_dir, progress_dir, "shipments")
-    return _published(spark, shipments, "shipments")
+    return _streamed(spark, data_dir, progress_dir or new_run_dir(spark, "streams"), "shipments")[0].accepted
 
 
 def stream_cost_ingest(spark: SparkSession, data_dir: str,
                        progress_dir: str | None = None) -> DataFrame:
-    """Stream the invoice feed and write its accepted table and quarantine; the table."""
-    costs, = _streamed(spark, data_dir, progress_dir, "actual_costs")
-    return _published(spark, costs, "actual_costs")
+    """Stream the invoice feed into its accepted table and quarantine; the table."""
+    return _streamed(spark, data_dir, progress_dir or new_run_dir(spark, "streams"), "actual_costs")[0].accepted
 
 
 def stream_late_cost_upsert(spark: SparkSession, data_dir: str,
                             progress_dir: str | None = None) -> DataFrame:
-    """Stream late invoices, merge them into the accepted costs and write the merged table."""
-    late, = _streamed(spark, data_dir, progress_dir, "late_costs")
-    out_dir = new_run_dir(spark, "merged-costs")
-    late.publish(out_dir, "late_costs")
-    return write_merged_costs(spark, Restatement(Review.load(spark, data_dir), late), out_dir)
-
-
-def _streamed_actuals(spark: SparkSession, data_dir: str, progress_dir: str | None) -> DataFrame:
-    shipments, costs = _streamed(spark, data_dir, progress_dir, "shipments", "actual_costs")
-    return reports.lane_week_actuals(
-        reports.shipment_cost_detail(shipments.accepted, costs.accepted))
+    """Stream late invoices into the cost table, which starts as the accepted costs; the table."""
+    return _streamed(spark, data_dir, progress_dir or new_run_dir(spark, "streams"), "late_costs",
+                     costs=accept.load_actual_costs(spark, data_dir).accepted)[0].accepted
 
 
 def stream_lane_week_actuals(spark: SparkSession, data_dir: str,
                              progress_dir: str | None = None) -> DataFrame:
-    """Lane-week actuals of all shipments and invoices streamed in so far."""
-    return _streamed_actuals(spark, data_dir, progress_dir)
+    """Lane-week actuals, kept current by each batch of shipments and invoices."""
+    folder = progress_dir or new_run_dir(spark, "streams")
+    _streamed(spark, data_dir, folder, "shipments", "actual_costs")
+    return reports.actuals_from_sums(ingest.lane_week_sums(spark, folder))
 
 
 def stream_publish_readiness(spark: SparkSession, data_dir: str,
                              progress_dir: str | None = None) -> DataFrame:
-    """Weekly publish readiness by all shipments and invoices streamed in so far."""
-    return findings.publish_readiness(_streamed_actuals(spark, data_dir, progress_dir))
+    """Weekly publish readiness, kept current by each batch of shipments and invoices."""
+    return findings.publish_readiness(stream_lane_week_actuals(spark, data_dir, progress_dir))
