@@ -12,15 +12,16 @@ key, so a key re-sent millions of times (a feed replaying one shipment)
 never lands whole on one reducer, and the shuffle on the key is the one the
 shipment-to-invoice join needs too.
 
-The quarantine needs no per-key ranking: invalid rows are a filter, and the
-superseded rows are the valid rows minus the accepted ones, a multiset
-difference (``exceptAll``) that Spark computes by counting copies of each
-distinct row with partial aggregation.
+Classifying every row takes two reads. The first finds, on the key, the order and
+each row's place in its file alone, which row stands for the keys that occur
+again. The second reads all columns and tells the other rows of these keys from it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -99,7 +100,7 @@ def accept_shipments(raw: DataFrame) -> Loaded:
     invalid = (F.when(~present, F.lit(NULL_REQUIRED))
                .when(~domain, F.lit(FLAG_DOMAIN)))
     cols = [f.name for f in schemas.SHIPMENTS.fields]
-    return keep_first(raw, invalid, "shipment_id", [F.col("received_at")], cols, SUPERSEDED)
+    return keep_first(raw, invalid, "shipment_id", ["received_at"], cols, SUPERSEDED)
 
 
 def accept_costs(raw: DataFrame) -> Loaded:
@@ -112,8 +113,7 @@ def accept_costs(raw: DataFrame) -> Loaded:
     """
     invalid = F.when(~all_present(schemas.COST_REQUIRED), F.lit(NULL_REQUIRED))
     cols = [f.name for f in schemas.COSTS.fields]
-    return keep_first(raw, invalid, "shipment_id", [F.col("invoiced_at"), F.col("invoice_id")],
-                       cols, SECOND_INVOICE)
+    return keep_first(raw, invalid, "shipment_id", ["invoiced_at", "invoice_id"], cols, SECOND_INVOICE)
 
 
 def accept_late_costs(raw: DataFrame) -> Loaded:
@@ -121,29 +121,40 @@ def accept_late_costs(raw: DataFrame) -> Loaded:
     the largest invoice_id, among rows with no null in the required columns."""
     invalid = F.when(~all_present(schemas.COST_REQUIRED), F.lit(NULL_REQUIRED))
     cols = [f.name for f in schemas.COSTS.fields]
-    return keep_first(raw, invalid, "shipment_id",
-                       [F.col("invoiced_at").desc(), F.col("invoice_id").desc()],
-                       cols, SUPERSEDED)
+    return keep_first(raw, invalid, "shipment_id", ["invoiced_at", "invoice_id"], cols, SUPERSEDED, last=True)
+
+
+def row_place(raw: DataFrame) -> Column:
+    """What tells a row from its copies: its file and its number there.
+
+    Rows that were not read straight from Parquet files are numbered as they come.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    try:
+        raw.select(place)
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return place
 
 
-def keep_first(raw: DataFrame, invalid: Column, key: str, order: list[Column],
-                cols: list[str], superseded: str) -> Loaded:
-    """Accept the first valid row of each ``key`` by ``order``; quarantine
+def keep_first(raw: DataFrame, invalid: Column, key: str, order: list[str],
+               cols: list[str], superseded: str, last: bool = False) -> Loaded:
+    """Accept the first (or ``last``) valid row of each ``key`` by ``order``; quarantine
     invalid rows with their reason and every other valid row as ``superseded``.
 
     ``order`` must rank the rows of a key fully up to exact copies, so that
     which copy is accepted does not matter.
     """
-    window = Window.partitionBy(key).orderBy(*order)
-    valid = raw.where(invalid.isNull()).select(*cols)
-    first = (valid.withColumn("_rank", F.row_number().over(window))
-             .where(F.col("_rank") == 1)
-             .select(*cols))
-    rejected = raw.where(invalid.isNotNull()).select(*cols, invalid.alias(REASON))
-    later = valid.exceptAll(first).select(*cols, F.lit(superseded).alias(REASON))
-    classified = (first.select(*cols, F.lit(None).cast("string").alias(REASON))
-                  .unionByName(rejected).unionByName(later))
-    return Loaded(classified, cols, first)
+    window = Window.partitionBy(key).orderBy(*[F.col(c).desc() if last else F.col(c) for c in order])
+    first = (raw.where(invalid.isNull()).select(*cols).withColumn("_rank", F.row_number().over(window))
+             .where(F.col("_rank") == 1).select(*cols))
+    rank = F.struct(*order, row_place(raw).alias("_place"))
+    best = (F.max if last else F.min)("_rank").alias("_best")
+    again = (raw.where(invalid.isNull()).select(key, rank.alias("_rank")).groupBy(key)
+             .agg(best, F.count("*").alias("_rows")).where("_rows > 1").select(key, "_best"))
+    rows = raw.select(*cols, invalid.alias("_invalid"), rank.alias("_rank")).join(again, key, "left")
+    reason = F.coalesce("_invalid", F.when(F.col("_rank") != F.col("_best"), F.lit(superseded)))
+    return Loaded(rows.select(*cols, reason.alias(REASON)), cols, first)
 
 
 def accept_plan(raw: DataFrame) -> Loaded:

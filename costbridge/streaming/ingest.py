@@ -89,14 +89,15 @@ def _once(rows: DataFrame, path: str) -> None:
 
 def _decide(spark: SparkSession, feed: str, folder: str, batch: int, raw: DataFrame) -> DataFrame:
     """(shipment_id, row, old) of the shipments whose accepted row a batch brings or betters."""
-    loaded, columns = FEEDS[feed].accept(raw), TABLE_SCHEMAS[feed].names
-    best = _saved(ranked(loaded.accepted, feed), "stream-rows")
+    columns = TABLE_SCHEMAS[feed].names
+    judged = _saved(FEEDS[feed].accept(_saved(raw, "stream-batches")).classified, "stream-rows")
+    best = ranked(judged.where(F.col(REASON).isNull()).drop(REASON), feed)
     old = table(spark, feed, folder).of(best.select(KEY))
     pairs = _saved(best.select(KEY, F.struct(*columns, RANK).alias("row")).join(
         old.select(KEY, F.struct(*columns, RANK).alias("old")), KEY, "left"), "stream-rows")
     wins = F.col("old").isNull() | (F.col("row.rank") < F.col("old.rank"))
     beaten = pairs.where("old IS NOT NULL").select(F.when(wins, F.col("old")).otherwise(F.col("row")).alias("r"))
-    _once(loaded.quarantine.unionByName(beaten.select("r.*").drop(RANK).withColumn(REASON, F.lit(FEEDS[feed].second))),
+    _once(judged.where(F.col(REASON).isNotNull()).unionByName(beaten.select("r.*").drop(RANK).withColumn(REASON, F.lit(FEEDS[feed].second))),
           f"{folder}/{feed}/quarantine/batch={batch}")
     return pairs.where(wins)
 
@@ -165,7 +166,6 @@ def start_ingest(spark: SparkSession, sources: dict[str, str], folder: str,
 
     def take_in(rows: DataFrame, batch: int) -> None:
         session = rows.sparkSession
-        rows = _saved(rows, "stream-batches")
         changed = {feed: _decide(session, feed, folder, batch, rows.where(F.col(feed).isNotNull()).select(f"{feed}.*"))
                    for feed in schemas}
         if {"shipments", "actual_costs"} <= set(changed):

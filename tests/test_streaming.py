@@ -79,3 +79,38 @@ def test_stream_jobs_equal_their_batch_jobs(spark, odd_dir):
         got, want = getattr(jobs, stream)(spark, odd_dir), getattr(jobs, batch)(spark, odd_dir)
         assert got.columns == want.columns
         assert diff(rows_of_spark(got)[1], rows_of_spark(want)[1]) == [], stream
+
+
+def _files(folder) -> dict[str, set[str]]:
+    """The data files of each part of a table."""
+    return {part.name: {f.name for f in part.glob("*.parquet")} for part in folder.glob("*=*")}
+
+
+def test_a_batch_rewrites_only_what_it_touches_and_may_be_tried_again(spark, tmp_path):
+    feeds, folder = tmp_path / "feeds", tmp_path / "progress"
+    ships, costs = feeds / "shipments.parquet", feeds / "actual_costs.parquet"
+    day, next_week = dt.datetime(2026, 1, 20, tzinfo=UTC), dt.date(2026, 1, 12)
+    _write(spark, [shipment(f"S{i}", "L1->L2", 10, received=day) for i in range(40)]
+           + [shipment("T", "L1->L2", 5, week=next_week, received=day)], schemas.SHIPMENTS, ships)
+    _write(spark, [cost(f"S{i}", "20.00") for i in range(40)], schemas.COSTS, costs)
+    jobs.stream_lane_week_actuals(spark, str(feeds), str(folder))
+    parts, weeks = _files(folder / "shipments/accepted"), _files(folder / "lane_weeks")
+    # An earlier record of S7 turns up late: it moves the shipment to another lane.
+    _write(spark, [shipment("S7", "L1->L3", 12, received=day - dt.timedelta(1))], schemas.SHIPMENTS, ships)
+
+    def figures() -> dict:
+        rows = jobs.stream_lane_week_actuals(spark, str(feeds), str(folder)).collect()
+        return {(r.week_start.day, r.lane): (r.shipment_count, r.actual_units, str(r.actual_cost)) for r in rows}
+
+    want = {(5, "L1->L2"): (39, 390, "780.00"), (5, "L1->L3"): (1, 12, "20.00"), (12, "L1->L2"): (1, 5, "0.00")}
+    assert figures() == want
+    after = _files(folder / "shipments/accepted")
+    assert sum(after[p] != files for p, files in parts.items()) == 1 and len(parts) > 8
+    assert {w for w, files in _files(folder / "lane_weeks").items() if files != weeks[w]} == {"week_start=2026-01-05"}
+    # The job forgets that it ended its last batch, as if it had been stopped before saying so.
+    progress = next(folder.glob("progress-*")) / "commits"
+    for name in ("1", ".1.crc"):
+        (progress / name).unlink(missing_ok=True)
+    assert figures() == want
+    received = ingest.ingested(spark, "shipments", str(folder))
+    assert (received.accepted.count(), received.quarantine.count()) == (41, 1)
