@@ -19,6 +19,8 @@ from costbridge.session import shared_dir
 LANE = ["region", "lane"]
 # Plans are set this many days before their week begins.
 PLANNING_LEAD_DAYS = 14
+# The day of a quote in UTC, whatever the session's time zone.
+UTC_DAY = "date_from_unix_date(CAST(floor(unix_micros(quoted_at) / 86400000000BD) AS INT))"
 
 
 def cost_per_mile(detail: DataFrame, distances: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def planning_rates(quotes: DataFrame, plan: DataFrame) -> DataFrame:
     """
     last_week = plan.agg(F.max("week_start")).first()[0]
     daily = (quotes.where(F.col("units_per_usd") > 0)
-             .groupBy(F.upper("currency").alias("currency"), F.to_date("quoted_at").alias("_day"))
+             .groupBy(F.upper("currency").alias("currency"), F.expr(UTC_DAY).alias("_day"))
              .agg(F.max_by("units_per_usd", F.struct("quoted_at", "quote_id")).alias("units_per_usd")))
     until = F.coalesce(F.lead("_day").over(Window.partitionBy("currency").orderBy("_day")),
                        F.lit(last_week).cast("date"))

@@ -71,7 +71,7 @@ def week_cost_development(shipments: DataFrame, costs: DataFrame, late: DataFram
     one replaces it, so running sums over the weeks give every moment.
     """
     def arrived(invoices: DataFrame, kind: int) -> DataFrame:
-        micros = "unix_micros(invoiced_at) - unix_micros(CAST(week_start AS TIMESTAMP))"
+        micros = "unix_micros(invoiced_at) - unix_date(week_start) * 86400000000"
         return (invoices.select("shipment_id", "total_cost", "invoiced_at", "invoice_id")
                 .join(shipments.select("shipment_id", "week_start"), "shipment_id")
                 .withColumn("kind", F.lit(kind))

@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from costbridge import schemas
-from costbridge.operators import (analysis, findings, forecast, planning, pricing, quality, reports,
-                                  settlement)
-from costbridge.plans import pack
+from costbridge.operators import (analysis, causes, findings, forecast, levels, planning, pricing, quality,
+                                  reports, settlement)
+from costbridge.plans import pack, refresh
 from costbridge.plans.as_of import as_of_review
 from costbridge.plans.restate import Restatement, publish_restatement, write_merged_costs
 from costbridge.plans.review import Review
@@ -405,6 +405,35 @@ def cost_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
                                  read_input(spark, data_dir, "lane_distances"))
 
 
+def refresh_changed_weeks(spark: SparkSession, data_dir: str,
+                          published_at: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """A review published at ``published_at``, brought up to date in the weeks that later records touch."""
+    return refresh.refresh_changed_weeks(spark, data_dir, new_run_dir(spark, "refreshed"), published_at)
+
+
+def lane_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when and by how much each lane's cost per unit has stood at its levels."""
+    return levels.lane_rate_shifts(Review.load(spark, data_dir).actuals)
+
+
+def locate_weekly_overrun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest combinations of region, lane, carrier and mode that carry a tenth of a week's rate overrun."""
+    review = Review.load(spark, data_dir)
+    path = new_run_dir(spark, "overruns")
+    causes.rate_overruns(review.detail, review.plan).write.parquet(path)
+    return causes.locate_weekly_overrun(spark.read.parquet(path))
+
+
+def explain_weekly_cost_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the network's weekly cost moved since the prior week."""
+    return causes.explain_weekly_cost_change(Review.load(spark, data_dir).detail)
+
+
+def lane_capacity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly volume above which each lane's cost per unit starts to rise."""
+    return levels.lane_capacity_thresholds(Review.load(spark, data_dir).actuals)
+
+
 def _exported(spark: SparkSession, data_dir: str, name: str, df: DataFrame, order: list,
               schema) -> DataFrame:
     path = export.export_report_csv(df, f"{new_run_dir(spark, 'exports')}/{name}", order)
