@@ -18,6 +18,7 @@ from itertools import chain, count, islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
@@ -28,7 +29,9 @@ SEED = 42
 # Texts of about this many characters go through the steps together.
 PASS_CHARS = 500_000
 # Distinct words of about this many characters share one lattice.
-WORD_CHARS = 500_000
+WORD_CHARS = 250_000
+# Texts of about this many bytes are taken from a batch at a time.
+SLICE_BYTES = 8 << 20
 # Pieces are frequent by their rank; ranks under this one count about alike.
 RANK_OFFSET = 100.0
 SLOT_BITS = 20
@@ -61,6 +64,9 @@ class Vocabulary:
         with np.errstate(divide="ignore"):
             self.chances = smoothness * np.log(self.chances)
         self.bytes = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.spellings = pa.array([bytes([self.bytes.index(i)]) if processor.is_byte(i) else
+                                   processor.id_to_piece(i).replace("▁", " ").encode()
+                                   for i in range(processor.get_piece_size())], pa.large_binary())
         self.longest = max(map(len, ids))
         self.keys = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
         self.values = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
@@ -88,6 +94,14 @@ class Vocabulary:
             other = other[~same & (held != 0)]
         return begins, np.where(begins, ids, -1)
 
+    def spelt(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that sampled ids spell, without the space that is put in front."""
+        pieces = self.spellings.take(ids.values)
+        # Spellings lie end to end, so a text is all from its first piece to its last.
+        ends = np.frombuffer(pieces.buffers()[1], dtype=np.int64)[np.asarray(ids.offsets)]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), pieces.buffers()[2]])
+        return pc.utf8_slice_codeunits(texts.cast(pa.large_string()), 1).cast(pa.string())
+
 
 def words(text: str) -> list[str]:
     """Cut a text where no piece crosses: before each run of spaces. A space is put in front."""
@@ -120,25 +134,25 @@ class Lattices:
         self.start = np.cumsum(sizes) - sizes
         end = np.repeat(self.start + sizes, sizes)
         codes = chars.astype(np.uint64) + np.uint64(1)
-        at, keys, found = np.arange(n), np.zeros(n, dtype=np.uint64), []
+        at, keys, found = np.arange(n, dtype=np.int32), np.zeros(n, dtype=np.uint64), []
         alone = np.ones(n, dtype=bool)
         for length in range(1, vocabulary.longest + 1):
             keys = keys * MIX + codes[at + length - 1]
             begins, ids = vocabulary.find(keys)
             whole = ids >= 0
-            found.append((at[whole], np.full(whole.sum(), length), ids[whole]))
+            found.append((at[whole], np.full(whole.sum(), length, dtype=np.int32), ids[whole]))
             if length == 1:
                 alone[at[whole]] = False
             begins &= at + length < end[at]
             at, keys = at[begins], keys[begins]
-        spelt = np.flatnonzero(alone)
-        found.append((spelt, np.ones(len(spelt), dtype=np.int64), -1 - chars[spelt].astype(np.int64)))
+        spelt = np.flatnonzero(alone).astype(np.int32)
+        found.append((spelt, np.ones(len(spelt), dtype=np.int32), -1 - chars[spelt].astype(np.int32)))
         # Longer pieces first: they are mostly taken, so a search by share ends early.
         node, length, piece = (np.concatenate(x) for x in zip(*found[::-1]))
         order = np.argsort(node, kind="stable")
         length, piece = length[order], piece[order]
         edges = np.bincount(node, minlength=n)
-        node = np.repeat(np.arange(n), edges)
+        node = np.repeat(np.arange(n, dtype=np.int32), edges)
         self.first = np.concatenate([[0], np.cumsum(edges)])
         chance = vocabulary.chances[np.maximum(piece, 0)]
         spelt = np.flatnonzero(piece < 0)
@@ -328,8 +342,15 @@ def _ids(pieces: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     return out
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch of (id, text) by the size of their texts."""
+    sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0)).astype(np.int64))
+    edges = [0, *(np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1).tolist(), len(sizes)]
+    return (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
 def sampled(docs: DataFrame, model: str, k: int = 2, smoothness: float = 1.0,
-            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+            id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """(id, sample, ids, log_probability, inclusion) with up to ``k`` rows for each row of ``docs``.
 
     ``model`` is the path of a SentencePiece model with byte fallback; its content
@@ -337,14 +358,14 @@ def sampled(docs: DataFrame, model: str, k: int = 2, smoothness: float = 1.0,
     are distinct; a text with fewer segmentations gives fewer. Rows are seeded by
     their id, so equal rows give equal samples. An empty or null text has the one
     segmentation of the space that the model puts before every text. Decoding any sample gives the
-    text back.
+    text back; with ``decoded`` a column ``text`` holds what the ids spell.
     """
     with open(model, "rb") as file:
         content = file.read()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(content, smoothness)
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             keys, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
             first = 0
             for found in segmentations(vocabulary, texts, keys, k):
@@ -352,17 +373,19 @@ def sampled(docs: DataFrame, model: str, k: int = 2, smoothness: float = 1.0,
                 rows = np.repeat(np.arange(first, first + len(found)), [len(paths) for paths in found])
                 first += len(found)
                 ends = np.cumsum([0, *map(len, ids)])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(rows)),
-                    pa.array([i for paths in found for i in range(len(paths))], pa.int32()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                             pa.array(np.concatenate(ids).astype(np.int32))),
-                    pa.array(chances, pa.float64()), pa.array(scores, pa.float64())],
-                    names=["id", "sample", "ids", "log_probability", "inclusion"])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
+                columns = {
+                    "id": batch.column(0).take(pa.array(rows)),
+                    "sample": pa.array([i for paths in found for i in range(len(paths))], pa.int32()), "ids": lists,
+                    "log_probability": pa.array(chances, pa.float64()), "inclusion": pa.array(scores, pa.float64())}
+                if decoded:
+                    columns["text"] = vocabulary.spelt(lists)
+                yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.select(F.col(id_col).alias("id")).dtypes[0][1]
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(run, f"id {kind}, sample int, ids array<int>, log_probability double, inclusion double"))
+            .mapInArrow(run, f"id {kind}, sample int, ids array<int>, log_probability double, inclusion double"
+                        + ", text string" * decoded))
 
 
 def encode(texts: str, model: str):

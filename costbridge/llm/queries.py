@@ -100,8 +100,8 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     The model lies in the folder that the environment variable TOKENIZER_DIR names.
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    rows = pieces.sampled(_table(spark, folder, "documents"), model).withColumnRenamed("id", "doc_id")
-    return rows.withColumn("text_sha256", F.sha2(pieces.decode("ids", model), 256))
+    rows = pieces.sampled(_table(spark, folder, "documents"), model, decoded=True).withColumnRenamed("id", "doc_id")
+    return rows.select("*", F.sha2("text", 256).alias("text_sha256")).drop("text")
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
