@@ -27,11 +27,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 SEED = 42
 # Texts of about this many characters go through the steps together.
-PASS_CHARS = 500_000
+PASS_CHARS = 200_000
 # Distinct words of about this many characters share one lattice.
-WORD_CHARS = 250_000
+WORD_CHARS = 120_000
 # Texts of about this many bytes are taken from a batch at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # Pieces are frequent by their rank; ranks under this one count about alike.
 RANK_OFFSET = 100.0
 SLOT_BITS = 20
