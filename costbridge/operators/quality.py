@@ -206,9 +206,8 @@ def data_quality_scorecard(raw_shipments: DataFrame, raw_costs: DataFrame, raw_p
 
     Running each check on its own reads every table several times. Here:
 
-    * each raw table is grouped into its distinct rows once (copies counted,
-      partial aggregation before the shuffle); the null counts of the
-      required columns and the duplicate keys both come from that grouping;
+    * the null counts of each raw table are one plain aggregate, and its duplicate
+      keys are counted on the key alone, so that only keys are shuffled;
     * one full outer join of accepted shipments and invoices on shipment_id
       (both already partitioned on it by the loaders) counts missing and
       orphan invoices and the invoices that do not add up;
@@ -225,11 +224,8 @@ def data_quality_scorecard(raw_shipments: DataFrame, raw_costs: DataFrame, raw_p
                   (raw_costs, schemas.COST_REQUIRED, ["shipment_id"], "duplicate_cost_ids"),
                   (raw_plan, schemas.PLAN_REQUIRED, schemas.PLAN_KEY, "duplicate_plan_keys"))
     for raw, required, keys, name in raw_tables:
-        copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        null_rows = sum((F.when(F.col(c).isNull(), F.col("_copies")).otherwise(F.lit(0))
-                         for c in required), F.lit(0))
-        null_parts.append(copies.agg(F.sum(null_rows).cast("long").alias("_nulls")))
-        per_key = copies.groupBy(*keys).agg(F.sum("_copies").alias("_rows"))
+        null_parts.append(raw.agg(sum((F.count_if(F.col(c).isNull()) for c in required), F.lit(0)).alias("_nulls")))
+        per_key = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
         parts.append(_stacked(per_key.where(F.col("_rows") >= 2)
                                 .agg(F.count(F.lit(1)).alias(name)), [name]))
     nulls = null_parts[0].unionByName(null_parts[1]).unionByName(null_parts[2])

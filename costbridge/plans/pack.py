@@ -75,8 +75,9 @@ def refresh_reporting_pack(spark: SparkSession, folder: str, pack_dir: str,
                            fmt: str = "parquet") -> str:
     """Rebuild the whole pack from the three inputs in ``folder``.
 
-    1. Load each input under its declared schema; write accepted rows and
-       the quarantine, and run the input checks.
+    1. Load each input under its declared schema; write accepted rows, shipments
+       and invoices in buckets that join without a shuffle, and the quarantine, and
+       run the input checks.
     2. Join shipments to invoices once and write the lane-week actuals and
        their comparison with the plan. The reports are built from these written
        tables, so a lost executor recomputes from them, not from the raw feeds.
@@ -93,8 +94,8 @@ def refresh_reporting_pack(spark: SparkSession, folder: str, pack_dir: str,
 
     raw = {name: read_input(spark, folder, name, fmt)
            for name in ("shipments", "actual_costs", "weekly_plan")}
-    shipments = accept_shipments(raw["shipments"]).publish(f"{run}/inputs", "shipments")
-    costs = accept_costs(raw["actual_costs"]).publish(f"{run}/inputs", "actual_costs")
+    shipments = accept_shipments(raw["shipments"]).publish_bucketed(f"{run}/inputs", "shipments")
+    costs = accept_costs(raw["actual_costs"]).publish_bucketed(f"{run}/inputs", "actual_costs")
     plan = accept_plan(raw["weekly_plan"]).publish(f"{run}/inputs", "weekly_plan")
 
     def publish(name: str, df: DataFrame, order: list) -> DataFrame:
@@ -172,7 +173,8 @@ def inspect_core_queries(review: Review) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.orderBy("read_order")
+    # The report's own key spreads the rows of a long report over several tasks.
+    return out.orderBy("read_order", "row_json")
 
 
 def print_core_queries(review: Review, rows: int = 20) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costbridge.operators import quality, restatement
 from costbridge.plans.review import Review
 from costbridge.sources.accept import Loaded, load_late_costs
+from costbridge.sources.buckets import write_bucketed
 
 
 @dataclass
@@ -60,19 +61,19 @@ class Restatement:
 
 
 def write_merged_costs(spark: SparkSession, restated: Restatement, out_dir: str) -> DataFrame:
-    """Write the merged cost table below ``out_dir`` and return it read back."""
-    path = f"{out_dir.rstrip('/')}/merged_costs"
-    restated.merged_costs.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Write the merged cost table below ``out_dir``, in buckets by shipment, and return it read back."""
+    return write_bucketed(restated.merged_costs, f"{out_dir.rstrip('/')}/merged_costs")
 
 
 def publish_restatement(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Merge late invoices, rebuild the weekly summary and top drivers in full
     on the merged costs, and write them with the restated bridge of the
-    affected weeks below ``out_dir`` (a new folder). Returns that bridge."""
+    affected weeks below ``out_dir`` (a new folder). Returns that bridge.
+    Each report joins shipments and costs by their buckets, without a shuffle."""
     restated = Restatement.load(spark, folder)
-    restated.merged_costs = write_merged_costs(spark, restated, out_dir)
     base = out_dir.rstrip("/")
+    restated.merged_costs = write_merged_costs(spark, restated, out_dir)
+    restated.before.shipments = write_bucketed(restated.before.shipments, f"{base}/shipments")
     restated.rebuilt.weekly.write.mode("errorifexists").parquet(f"{base}/weekly_wbr_summary")
     restated.rebuilt.top_drivers.write.mode("errorifexists").parquet(f"{base}/top_variance_drivers")
     restated.restated_bridge().write.mode("errorifexists").parquet(f"{base}/restated_bridge")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from costbridge import schemas
+from costbridge.sources.buckets import write_bucketed
 from costbridge.sources.tables import read_input
 
 REASON = "quarantine_reason"
@@ -75,6 +76,12 @@ class Loaded:
         path = self.write(out_dir, name, mode="errorifexists")
         return read_accepted(self.classified.sparkSession, path, self.accepted.schema)
 
+    def publish_bucketed(self, out_dir: str, name: str) -> DataFrame:
+        """Like :meth:`publish`, with the accepted table in buckets by shipment_id."""
+        path = f"{out_dir.rstrip('/')}/{name}"
+        self.quarantine.write.parquet(f"{path}/outcome=quarantined")
+        return write_bucketed(self.accepted, f"{path}/outcome=accepted")
+
 
 def read_accepted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The accepted rows of a table with ``schema`` written by :meth:`Loaded.write`."""
