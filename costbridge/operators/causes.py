@@ -137,3 +137,32 @@ def explain_weekly_cost_change(detail: DataFrame) -> DataFrame:
                        round_money("cost - prior_cost").alias("cost_change"),
                        *[money([effect(step, c) for c in CHARGES], step) for step in STEPS[:-1]],
                        *[money([effect("charge", c)], c) for c in CHARGES])
+
+
+# A longest run of letters, combining marks and decimal digits.
+WORD = r"[\p{L}\p{M}\p{Nd}]+"
+
+
+def accessorial_causes(shipments: DataFrame, costs: DataFrame) -> DataFrame:
+    """Which words in the sites' remarks go with extra accessorial charges and late arrival.
+
+    A word counts once a shipment. What a shipment would be expected to pay is the mean
+    of its lane's invoiced shipments that were as punctual. Shipments are summed per
+    word, lane and punctuality first, with all of them under no word, in one pass.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("remarks", F.lit(""))), F.lit(WORD), F.lit(0)))
+    peers = [*LANE, "on_time_flag"]
+    sums = (shipments.select("shipment_id", *peers, words.alias("words"))
+            .join(costs.select("shipment_id", "accessorial_cost"), "shipment_id")
+            .select(*peers, "accessorial_cost",
+                    F.explode(F.concat(F.array(F.lit(None).cast("string")), "words")).alias("word"))
+            .groupBy("word", *peers).agg(F.count(F.lit(1)).alias("n"), F.sum("accessorial_cost").alias("charged")))
+    usual = sums.where("word IS NULL").select(*peers, exact_ratio("charged", "n", 2, num_scale=2).alias("usual"))
+    extra = F.expr("CAST(charged - n * usual AS DECIMAL(28,2))")
+    found = sums.where("word IS NOT NULL").join(usual, peers).groupBy("word").agg(
+        F.sum("n").alias("shipments"), F.sum(F.when(F.col("on_time_flag") == 0, F.col("n")).otherwise(0)).alias("late"),
+        F.sum("charged").alias("charged"), F.sum(extra).alias("extra"))
+    return found.select("word", "shipments", exact_ratio("late", "shipments", 1, factor=100).alias("late_pct"),
+                        exact_ratio("charged", "shipments", 2, num_scale=2).alias("accessorial_per_shipment"),
+                        round_money("extra").alias("extra_total"),
+                        exact_ratio("extra", "shipments", 2, num_scale=2).alias("extra_per_shipment"))

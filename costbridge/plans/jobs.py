@@ -429,6 +429,12 @@ def explain_weekly_cost_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.explain_weekly_cost_change(Review.load(spark, data_dir).detail)
 
 
+def accessorial_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words in the sites' remarks go with extra accessorial charges and late arrival."""
+    review = Review.load(spark, data_dir)
+    return causes.accessorial_causes(review.shipments, review.costs)
+
+
 def lane_capacity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly volume above which each lane's cost per unit starts to rise."""
     return levels.lane_capacity_thresholds(Review.load(spark, data_dir).actuals)

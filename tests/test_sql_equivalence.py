@@ -5,14 +5,14 @@ from __future__ import annotations
 
 import pytest
 
-from costbridge.operators import (analysis_sql, findings_sql, pricing_sql, quality_sql,
+from costbridge.operators import (analysis_sql, causes_sql, findings_sql, pricing_sql, quality_sql,
                                   reports_sql, restatement_sql, settlement_sql)
 from costbridge.plans import jobs, pack_sql
 from costbridge.sources import accept_sql
 from tests.compare import diff, rows_of_duck, rows_of_spark
 
 MODULES = [accept_sql, reports_sql, quality_sql, findings_sql, analysis_sql, restatement_sql, pack_sql,
-           pricing_sql, settlement_sql]
+           pricing_sql, settlement_sql, causes_sql]
 # Once their feeds are read, the streams hold what the batch jobs return.
 STREAMED = {
     "stream_shipment_ingest": accept_sql.LOAD_SHIPMENTS_SQL,
