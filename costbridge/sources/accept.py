@@ -155,11 +155,12 @@ def keep_first(raw: DataFrame, invalid: Column, key: str, order: list[str],
     window = Window.partitionBy(key).orderBy(*[F.col(c).desc() if last else F.col(c) for c in order])
     first = (raw.where(invalid.isNull()).select(*cols).withColumn("_rank", F.row_number().over(window))
              .where(F.col("_rank") == 1).select(*cols))
-    rank = F.struct(*order, row_place(raw).alias("_place"))
-    best = (F.max if last else F.min)("_rank").alias("_best")
-    again = (raw.where(invalid.isNull()).select(key, rank.alias("_rank")).groupBy(key)
-             .agg(best, F.count("*").alias("_rows")).where("_rows > 1").select(key, "_best"))
-    rows = raw.select(*cols, invalid.alias("_invalid"), rank.alias("_rank")).join(again, key, "left")
+    rank = F.struct(*order, row_place(raw).alias("_place")).alias("_rank")
+    rows = raw.select(*cols, invalid.alias("_invalid"), rank)  # numbered before any row is left out
+    again = (rows.where("_invalid IS NULL").groupBy(key)
+             .agg((F.max if last else F.min)("_rank").alias("_best"), F.count("*").alias("_rows"))
+             .where("_rows > 1").select(key, "_best"))
+    rows = rows.join(again, key, "left")
     reason = F.coalesce("_invalid", F.when(F.col("_rank") != F.col("_best"), F.lit(superseded)))
     return Loaded(rows.select(*cols, reason.alias(REASON)), cols, first)
 

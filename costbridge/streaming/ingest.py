@@ -92,13 +92,14 @@ def _decide(spark: SparkSession, feed: str, folder: str, batch: int, raw: DataFr
     columns = TABLE_SCHEMAS[feed].names
     judged = _saved(FEEDS[feed].accept(_saved(raw, "stream-batches")).classified, "stream-rows")
     best = ranked(judged.where(F.col(REASON).isNull()).drop(REASON), feed)
-    old = table(spark, feed, folder).of(best.select(KEY))
-    pairs = _saved(best.select(KEY, F.struct(*columns, RANK).alias("row")).join(
-        old.select(KEY, F.struct(*columns, RANK).alias("old")), KEY, "left"), "stream-rows")
+    # What the table holds of these shipments is kept, as the table is about to change.
+    old = _saved(table(spark, feed, folder).of(best.select(KEY)).select(KEY, F.struct(*columns, RANK).alias("old")),
+                 "stream-rows")
+    pairs = best.select(KEY, F.struct(*columns, RANK).alias("row")).join(old, KEY, "left")
     wins = F.col("old").isNull() | (F.col("row.rank") < F.col("old.rank"))
     beaten = pairs.where("old IS NOT NULL").select(F.when(wins, F.col("old")).otherwise(F.col("row")).alias("r"))
-    _once(judged.where(F.col(REASON).isNotNull()).unionByName(beaten.select("r.*").drop(RANK).withColumn(REASON, F.lit(FEEDS[feed].second))),
-          f"{folder}/{feed}/quarantine/batch={batch}")
+    beaten = beaten.select("r.*").drop(RANK).withColumn(REASON, F.lit(FEEDS[feed].second))
+    _once(judged.where(F.col(REASON).isNotNull()).unionByName(beaten), f"{folder}/{feed}/quarantine/batch={batch}")
     return pairs.where(wins)
 
 

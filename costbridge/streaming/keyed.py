@@ -83,6 +83,9 @@ class KeyedTable:
             old = self._stored().where(F.col(PART).isin(touched))
             stale = better.join(old.select(KEY, F.col(RANK).alias("known")), KEY).where(F.col(RANK) < F.col("known"))
             replace_parts(old.join(stale, KEY, "left_anti").unionByName(stale.select(better.columns)), self.path, PART)
-        # Listed anew, as parts may have changed.
-        (new.join(self.of(new.select(KEY)), KEY, "left_anti").select("*", self._part()).repartition(PART)
-         .write.mode("append").partitionBy(PART).parquet(self.path))
+        new = new.select("*", self._part())
+        touched = [r[0] for r in new.select(PART).distinct().collect()]
+        if touched:  # listed anew, as parts may have changed
+            there = self._stored().where(F.col(PART).isin(touched)).select(KEY)
+            (new.join(there, KEY, "left_anti").repartition(PART)
+             .write.mode("append").partitionBy(PART).parquet(self.path))

@@ -118,3 +118,13 @@ def test_generic_key_and_domain_checks(spark):
             for r in check_unique_key(s, ["shipment_id"]).collect()}
     assert dups == {"A": (3, 2)}
     assert [r.shipment_id for r in check_domain(s, "on_time_flag", [0, 1]).collect()] == ["B"]
+
+
+def test_rows_beside_rejected_ones_are_told_apart(spark):
+    """Repeated rows follow rejected ones, so numbers given to the valid rows alone would not fit."""
+    rows = [shipment("R", "L1->L2", 1, on_time=None, received=T0)] * 3 + [
+        shipment("A", "L1->L2", 10, received=T0)] * 3 + [shipment("A", "L1->L2", 11, received=T0 + dt.timedelta(1))]
+    frame = frames(spark, rows, [], [])[0].coalesce(1)
+    loaded = accept.accept_shipments(frame)
+    assert [(r.shipment_id, r.units) for r in loaded.classified.where(f"{REASON} IS NULL").collect()] == [("A", 10)]
+    assert loaded.quarantine.count() == 6
