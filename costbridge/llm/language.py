@@ -26,8 +26,33 @@ BUCKETS = 1 << 14
 EVIDENCE = 40.0
 # Pages that a suffix's prior is worth to a host, and all pages to a suffix or declaration.
 PRIOR = 5.0
-MARKUP = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
-DECLARED = r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)"
+OPENING = re.compile(r"(?i)<(?:(?P<script>script)\b|(?P<style>style)\b|(?P<comment>!--))?")
+CLOSING = {"script": re.compile(r"(?i)</script\s*>"), "style": re.compile(r"(?i)</style\s*>"),
+           "comment": re.compile("-->"), "tag": re.compile(">")}
+DECLARED = r"(?is)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]+)"
+
+
+def visible(html: str) -> str:
+    """``html`` with a space for each script, style sheet, comment and tag.
+
+    One that is never closed counts as a tag, and a tag without an end as text.
+    A closing mark that isn't found once is not looked for again, so the time
+    grows with the text however many are left open.
+    """
+    parts, at, absent = [], 0, set()
+    for opening in OPENING.finditer(html):
+        if opening.start() < at:
+            continue
+        for kind in (opening.lastgroup or "tag", "tag"):
+            closing = None if kind in absent else CLOSING[kind].search(html, opening.end())
+            if closing:
+                parts.append(html[at:opening.start()])
+                at = closing.end()
+                break
+            absent.add(kind)
+        if "tag" in absent:
+            break
+    return " ".join([*parts, html[at:]])
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -90,7 +115,7 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], id_col: str
 
     @F.pandas_udf(ArrayType(DoubleType()))
     def of(htmls: pd.Series) -> pd.Series:
-        return pd.Series([text_posterior(MARKUP.sub(" ", x or ""), table) for x in htmls])
+        return pd.Series([text_posterior(visible(x or ""), table) for x in htmls])
 
     rows = cut(pages.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), host(F.col(url_col)).alias("host"),

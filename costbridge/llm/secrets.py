@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,10 @@ TRAINING_ROWS = 1000
 # Nats by which the random model must win, for each pair of characters.
 MARGIN = 0.3
 REDACTED = "[secret]"
+# Matches that are folded at a time, and code points that a text is cut into, so that work grows with the text.
+FOLD = 128
+BLOCK = 4096
+SPAN = "struct<start:int,kind:int,stop:int>"
 
 
 def training_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -92,14 +97,58 @@ def find(docs: DataFrame, ratios: list[float], text_col: str = "text") -> DataFr
         rows = _located(rows, kind, pattern, group, least)
     rows = _located(rows, "random", TOKEN, 0, LONG)
     rows = rows.select("row", "text", F.array_sort(F.concat(*PATTERNS)).alias("fixed"), "random")
-    rows = rows.withColumn("random", _uncovered())
     code = [str(ALPHABET.find(chr(i))) for i in range(128)]
-    rows = rows.withColumn("random", F.filter("random", lambda s: (
-        _ratio(F.col("text").substr(s["start"] + 1, s["stop"] - s["start"]), code, ratios)
-        > MARGIN * (s["stop"] - s["start"] - 1))))
+    rows = rows.withColumn("random", _once(_blocks(F.col("text")), lambda blocks: F.filter(
+        _uncovered(), lambda s: (_ratio(_part(blocks, s["start"], s["stop"]), code, ratios)
+                                 > MARGIN * (s["stop"] - s["start"] - 1)))))
     return rows.select("row", "text", F.array_sort(F.concat("fixed", "random")).alias("spans"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(text: Column) -> Column:
+    """The text in pieces of BLOCK code points, so that a part is found without a walk from the start."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+
+def _part(blocks: Column, start: Column, stop: Column) -> Column:
+    """What lies from ``start`` to before ``stop`` in a text cut by :func:`_blocks`."""
+    first = F.floor(start / BLOCK).cast("int")
+    last = F.floor((stop - 1) / BLOCK).cast("int")
+    some = F.array_join(F.slice(blocks, first + 1, F.greatest(last - first + 1, F.lit(0))), "")
+    return F.substring(some, start % BLOCK + 1, stop - start)
+
+
+def _swept(items: Column, state: Column, step: Callable[[Column, Column], Column],
+           found: Callable[[Column, Column], Column]) -> Column:
+    """Spans that ``found(state, item)`` gives, nulls left out, while ``step`` moves the state from item to item.
+
+    Goes by FOLD items at a time, since an array that grows is copied at every step.
+    """
+    def fold(parts: Column, before: Column, kind: str, use: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(parts, F.struct(before.alias("state"), F.array().cast(kind).alias("out")), use)
+
+    def one(a: Column, item: Column) -> Column:
+        return F.struct(step(a["state"], item).alias("state"),
+                        F.array_append(a["out"], found(a["state"], item)).alias("out"))
+
+    def many(a: Column, first: Column) -> Column:
+        part = fold(F.slice(items, first, FOLD), a["state"], f"array<{SPAN}>", one)
+        return _once(part, lambda x: F.struct(x["state"].alias("state"), F.array_append(
+            a["out"], F.filter(x["out"], lambda s: s.isNotNull())).alias("out")))
+
+    firsts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(FOLD)))
+    return F.coalesce(F.flatten(fold(firsts, state, f"array<array<{SPAN}>>", many)["out"]),
+                      F.array().cast(f"array<{SPAN}>"))
+
+
+def _span(start: Column, kind: Column, stop: Column) -> Column:
+    return F.struct(start.alias("start"), kind.alias("kind"), stop.alias("stop"))
+
+
 def _located(rows: DataFrame, kind: str, pattern: str, group: int, least: int) -> DataFrame:
     """Add column ``kind``: the pattern's matches, left to right, less those too short.
 
@@ -110,31 +159,40 @@ def _located(rows: DataFrame, kind: str, pattern: str, group: int, least: int) -
     some = F.size("between") > 1
     match = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all("text", F.lit(pattern), F.lit(group)) if group else match
-    rows = rows.withColumn("matches", F.when(some, F.arrays_zip(
-        F.col("between").alias("gap"), match.alias("match"), value.alias("value"))))
-    return rows.withColumn(kind, F.expr(f"""
-        coalesce(aggregate(matches,
-            named_struct('at', 0, 'spans', cast(array() as array<struct<start:int,kind:int,stop:int>>)),
-            (a, m) -> named_struct(
-                'at', a.at + length(m.gap) + coalesce(length(m.match), 0),
-                'spans', if(length(m.value) >= {least}, array_append(a.spans, named_struct(
-                    'start', a.at + length(m.gap), 'kind', {KINDS.index(kind)},
-                    'stop', a.at + length(m.gap) + length(m.match))), a.spans)),
-            a -> a.spans), array())""")).drop("between", "matches")
+    matches = F.when(some, F.transform(F.arrays_zip(
+        F.col("between").alias("gap"), match.alias("match"), value.alias("value")), lambda m: F.struct(
+            F.length(m["gap"]).alias("gap"), F.coalesce(F.length(m["match"]), F.lit(0)).alias("match"),
+            F.coalesce(F.length(m["value"]), F.lit(0)).alias("value"))))
+    spans = _once(matches, lambda items: _swept(
+        items, F.lit(0), lambda at, m: at + m["gap"] + m["match"],
+        lambda at, m: F.when(m["value"] >= least, _span(
+            at + m["gap"], F.lit(KINDS.index(kind)), at + m["gap"] + m["match"]))))
+    return rows.withColumn(kind, spans).drop("between")
+
+
+def _edges(spans: Column, step: int) -> Column:
+    """Both ends of each span as (at, turn, kind); ``turn`` is -step at a start and step at a stop."""
+    return F.flatten(F.transform(spans, lambda s: F.array(*[
+        F.struct(s[end].alias("at"), F.lit(turn).alias("turn"), s["kind"].alias("kind"))
+        for end, turn in (("start", -step), ("stop", step))])))
 
 
 def _uncovered() -> Column:
-    """What the ordered spans ``fixed`` leave of the spans ``random``, in pieces of at least LONG characters."""
-    def piece(stop: str) -> str:
-        return f"""if({stop} - a.at >= {LONG}, array_append(a.pieces, named_struct(
-            'start', a.at, 'kind', s.kind, 'stop', {stop})), a.pieces)"""
+    """What the spans ``fixed`` leave of the spans ``random``, in pieces of at least LONG characters.
 
-    return F.expr(f"""
-        flatten(transform(random, s -> aggregate(
-            filter(fixed, f -> f.start < s.stop and s.start < f.stop),
-            named_struct('at', s.start, 'pieces', cast(array() as array<struct<start:int,kind:int,stop:int>>)),
-            (a, f) -> named_struct('at', greatest(a.at, f.stop), 'pieces', {piece('f.start')}),
-            a -> {piece('s.stop')})))""")
+    A sweep over all ends knows how many fixed spans and whether a random one are open.
+    """
+    state = F.struct(F.lit(0).alias("at"), F.lit(0).alias("fixed"), F.lit(0).alias("random"))
+    ends = F.array_sort(F.concat(_edges(F.col("fixed"), 1), _edges(F.col("random"), 2)))
+    pieces = _once(ends, lambda items: _swept(
+        items, state,
+        lambda a, e: F.struct(
+            e["at"].alias("at"),
+            (a["fixed"] - F.when(F.abs(e["turn"]) == 1, e["turn"]).otherwise(0)).alias("fixed"),
+            (a["random"] - F.when(F.abs(e["turn"]) == 2, e["turn"]).otherwise(0)).alias("random")),
+        lambda a, e: F.when((a["fixed"] == 0) & (a["random"] > 0) & (e["at"] - a["at"] >= LONG),
+                            _span(a["at"], F.lit(KINDS.index("random")), e["at"]))))
+    return F.when(F.size("fixed") == 0, F.col("random")).otherwise(pieces)
 
 
 def _ratio(token: Column, code: list[str], ratios: list[float]) -> Column:
@@ -158,16 +216,18 @@ def redact(docs: DataFrame, ratios: list[float], text_col: str = "text") -> Data
     """``docs`` with every found span replaced by REDACTED; texts without one stay as they are."""
     found = find(docs, ratios, text_col)
     # Spans that overlap or touch become one; then the text between them is kept.
-    merged = F.expr("""
-        aggregate(spans, cast(array() as array<struct<start:int,stop:int>>), (a, s) ->
-            if(size(a) > 0 and s.start <= element_at(a, -1).stop,
-               array_append(slice(a, 1, size(a) - 1), named_struct(
-                   'start', element_at(a, -1).start, 'stop', greatest(element_at(a, -1).stop, s.stop))),
-               array_append(a, named_struct('start', s.start, 'stop', s.stop))))""")
-    kept = F.expr("""
-        transform(sequence(0, size(merged)), i -> substring(text,
-            if(i = 0, 0, merged[i - 1].stop) + 1,
-            if(i = size(merged), length(text), merged[i].start) - if(i = 0, 0, merged[i - 1].stop)))""")
+    ends = F.array_sort(_edges(F.col("spans"), 1))
+    state = F.struct(F.lit(0).alias("start"), F.lit(0).alias("open"))
+    merged = _once(ends, lambda items: _swept(
+        items, state,
+        lambda a, e: F.struct(F.when(a["open"] == 0, e["at"]).otherwise(a["start"]).alias("start"),
+                              (a["open"] - e["turn"]).alias("open")),
+        lambda a, e: F.when(a["open"] - e["turn"] == 0, _span(a["start"], F.lit(0), e["at"]))))
+    gaps = F.zip_with(F.concat(F.array(F.lit(0)), F.col("merged")["stop"]),
+                      F.concat(F.col("merged")["start"], F.array(F.length("text"))),
+                      lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
+    kept = _once(_blocks(F.col("text")), lambda blocks: F.transform(
+        gaps, lambda gap: _part(blocks, gap["start"], gap["stop"])))
     clean = F.when(F.size("spans") == 0, F.col("row")[text_col]).otherwise(F.array_join(kept, REDACTED))
     return (found.withColumn("merged", merged)
             .select("row", clean.alias("clean"))

@@ -53,7 +53,9 @@ def rule_for(rules: dict[str, str]) -> Column:
 def templates(urls: DataFrame) -> DataFrame:
     """Template of each (host, path) of ``urls`` (host, path, labelled, good), a row each.
 
-    Goes on level by level with the paths that have a further segment.
+    Goes on level by level with the paths that have a further segment. A path
+    that is alone in its branch is done: each further level has one segment for
+    one path, a wildcard. So a single deep URL costs no level of its own.
     """
     segments = F.split(F.regexp_replace("path", "^/|/$", ""), "/")
     rest = urls.withColumn("segments", segments).withColumn("template", F.lit(""))
@@ -62,14 +64,16 @@ def templates(urls: DataFrame) -> DataFrame:
         tree = rest.withColumn("segment", F.get("segments", F.lit(level)))
         spread = (tree.groupBy("host", "template", "segment")
                   .agg(F.count("*").alias("n")).groupBy("host", "template")
-                  .agg((F.count("*") >= VARIES * F.sum("n")).alias("varies")))
+                  .agg((F.count("*") >= VARIES * F.sum("n")).alias("varies"), (F.sum("n") == 1).alias("alone")))
+        left = F.when(F.col("alone"), F.size("segments") - level).otherwise(1)
         tree = cut(tree.join(spread, ["host", "template"])
-                   .withColumn("template", F.concat("template", F.lit("/"), F.when(F.col("varies"), "*")
-                                                    .otherwise(F.col("segment"))))
+                   .withColumn("template", F.concat("template", F.when(F.col("varies"), F.repeat(F.lit("/*"), left))
+                                                    .otherwise(F.concat(F.lit("/"), "segment"))))
                    .drop("varies", "segment"))
         level += 1
-        done = done.unionByName(tree.where(F.size("segments") == level))
-        rest = tree.where(F.size("segments") > level)
+        ended = F.col("alone") | (F.size("segments") == level)
+        done = done.unionByName(tree.where(ended).drop("alone"))
+        rest = tree.where(~ended).drop("alone")
     return done.drop("segments")
 
 
@@ -79,7 +83,8 @@ def merged_branches(leaves: DataFrame) -> DataFrame:
     From the top of a host's tree downwards, all siblings begin as one branch.
     Those whose share of good pages is APART standard errors below or above
     their branch's part from it as two branches, until no sibling differs from
-    its own. The children of a merged branch are siblings on the next level.
+    its own. The children of a merged branch are siblings on the next level; where
+    each sibling is a single template, the next level would test the same again.
     """
     leaves = cut(leaves.withColumn("branch", F.lit("")))
     level, parts, branch = 1, 0, ["host", "branch"]
@@ -87,7 +92,7 @@ def merged_branches(leaves: DataFrame) -> DataFrame:
     while True:
         sibling = F.substring_index("template", "/", level + 1)
         siblings = leaves.groupBy(*branch, sibling.alias("sibling")).agg(
-            *sums, F.max(F.col("template") != sibling).alias("deeper"))
+            *sums, (F.count("*") > 1).alias("deeper"))
         mixed = (siblings.groupBy(*branch).agg(F.sum("labelled").alias("n"), F.sum("good").alias("n_good"),
                                                F.max("deeper").alias("any_deeper"))
                  .where("n_good > 0 and n_good < n").withColumn("share", F.col("n_good") / F.col("n")))
