@@ -369,6 +369,16 @@ def draft_weekly_plan(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.d
     return spark.read.parquet(path)
 
 
+def year_end_outlook(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 7, 6),
+                     first_week: dt.date = dt.date(2026, 1, 5),
+                     last_week: dt.date = dt.date(2026, 12, 28)) -> DataFrame:
+    """Where each lane's cost for the year will close against its plan, from records known when ``as_of`` began."""
+    known = as_of_review(spark, data_dir, dt.datetime.combine(as_of, dt.time(), dt.timezone.utc))
+    return planning.year_end_outlook(known.plan_actual, settlement.accrue_missing_costs(known.detail), as_of,
+                                     first_week, last_week,
+                                     planning.invoice_chances(known.shipments, known.costs, as_of))
+
+
 def accrue_missing_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected cost of each shipment without an invoice."""
     return settlement.accrue_missing_costs(Review.load(spark, data_dir).detail)
