@@ -26,6 +26,8 @@ BLOCK = 1 << 19
 SHARD_CONTEXTS = 2000
 # Bytes of contexts that share one suffix array.
 ARRAY_BYTES = 1 << 21
+# Bytes of texts whose contexts leave a task together.
+FRAME_BYTES = 1 << 22
 
 _RANDOM = np.random.default_rng(1)
 _LETTER = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -82,6 +84,21 @@ def contexts(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def context_frames(frames: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """(gram, context, row, start, count) of the contexts of frames with ``row`` and ``text``.
+
+    Many texts share a frame, as building one costs more than finding a short text's contexts.
+    """
+    for frame in frames:
+        pack = (frame.text.str.len().cumsum() // FRAME_BYTES).to_numpy()
+        for _, some in frame.groupby(pack):
+            found = [contexts(text, length) for text in some.text]
+            gram, context, start, count = (np.concatenate(x) for x in zip(*found))
+            yield pd.DataFrame({"gram": gram.view(np.int64), "context": context.view(np.int64),
+                                "row": np.repeat(some.row.to_numpy(), [len(x[0]) for x in found]),
+                                "start": start, "count": count})
+
+
 def suffix_ranks(raw: np.ndarray, length: int) -> np.ndarray:
     """Ranks of all suffixes by their first ``length`` bytes; equal strings rank alike.
 
@@ -107,7 +124,7 @@ def suffix_ranks(raw: np.ndarray, length: int) -> np.ndarray:
         suffix = order[at]
         beyond = suffix + step
         second = np.where(beyond < n, rank[np.minimum(beyond, n - 1)], -1)
-        inner = np.lexsort((second, rank[suffix]))
+        inner = np.argsort(rank[suffix] * (n + 1) + second)  # one key sorts faster than two
         first, second, suffix = rank[suffix][inner], second[inner], suffix[inner]
         order[at] = suffix
         fresh = (np.diff(first, prepend=-1) != 0) | (np.diff(second, prepend=-2) != 0)
@@ -146,16 +163,9 @@ def removed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", len
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     rows = rows.withColumn("row", F.xxhash64("id", "text"))
 
-    def cut_up(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row, text in zip(frame.row, frame.text):
-                gram, context, start, count = contexts(text, length)
-                if len(start):
-                    yield pd.DataFrame({"gram": gram.view(np.int64), "context": context.view(np.int64),
-                                        "row": row, "start": start, "count": count})
-
     every = saved(rows.select("row", "text").mapInPandas(
-        cut_up, "gram long, context long, row long, start long, count int"), "contexts")
+        lambda frames: context_frames(frames, length),
+        "gram long, context long, row long, start long, count int"), "contexts")
     repeated = every.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     every = saved(every.join(repeated, "gram"), "repeated-contexts")
     kinds = saved(every.groupBy("gram", "context").agg(

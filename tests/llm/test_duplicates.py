@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -124,6 +125,18 @@ def test_repeated_strings_across_blocks(monkeypatch):
     assert (owner[0] == owner[1]).all() and len(owner[0]) == 4801
 
 
+@pytest.mark.parametrize("size, frames", [(1 << 22, 1), (100_000, 4)])
+def test_contexts_of_many_texts_share_frames(monkeypatch, size, frames):
+    rng = random.Random(3)
+    texts = [bytes(rng.choices(b"abc ", k=rng.choice([0, 150, 900]))) for _ in range(900)]
+    monkeypatch.setattr(repeats, "FRAME_BYTES", size)
+    got = list(repeats.context_frames([pd.DataFrame({"row": range(900), "text": texts})], 200))
+    assert len(got) == frames
+    want = [(row, *(int(x) for x in found)) for row, text in enumerate(texts)
+            for found in zip(*repeats.contexts(text, 200)[2:])]
+    assert list(pd.concat(got)[["row", "start", "count"]].itertuples(index=False, name=None)) == want
+
+
 def test_vector_groups(spark):
     rng = np.random.default_rng(4)
     rows = [(i, rng.normal(size=8).tolist(), i % 3) for i in range(120)]
