@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
@@ -111,7 +112,7 @@ def test_commentary_is_held_until_every_shipment_has_a_cost(spark):
         (False, 0, "AAA1->BBB1", Decimal("-150.00"))]
 
 
-def test_review_of_plain_feeds(spark, tmp_path):
+def test_review_of_plain_feeds(spark, tmp_path, monkeypatch):
     def feed(name, *files):
         (tmp_path / name).mkdir()
         for i, lines in enumerate(files):
@@ -123,7 +124,16 @@ def test_review_of_plain_feeds(spark, tmp_path):
          [row.format("S1", lane, 99, 1), row.format("S2", lane, 20, 0), row.format("S3", f"  {lane} ", 5, 1)])
     feed("actual_costs", ["S1,10.00,1.00,1.00,12.00,Closed", "S1,90.00,0.00,0.00,90.00,Closed"])
     feed("weekly_plan", [f"2026-01-05,East,{lane},40,40.00,1.0000"])
+    sources, write = [], jobs.export.export_report_csv
+
+    def noted(report, *args, **kwargs):
+        sources.append({re.search("lane_week_sums|weekly_plan|$", f)[0] for f in report.inputFiles()})
+        return write(report, *args, **kwargs)
+
+    monkeypatch.setattr(jobs.export, "export_report_csv", noted)
     week, = jobs.weekly_review_from_csv(spark, str(tmp_path)).collect()
+    # Shipments meet their invoices once, not anew for each report.
+    assert sources == [{"lane_week_sums", "weekly_plan"}] * 3
     assert (week.actual_units, week.planned_units, week.actual_cost) == (30, 40, Decimal("12.00"))
     assert (week.shipment_count, week.missing_cost_shipments, week.on_time_rate_pct) == (2, 1, Decimal("50.0"))
     shipments, costs, _ = plain.load_feeds(spark, str(tmp_path), str(tmp_path / "parsed"))
