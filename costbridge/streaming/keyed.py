@@ -60,7 +60,8 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, ranked and one per shipment, unless it is there."""
         if not complete(self.spark, self.path):
-            rows.select("*", self._part()).repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(self.path)
+            (rows.select("*", self._part()).repartition(PART)
+             .write.mode("overwrite").partitionBy(PART).parquet(self.path))
 
     def rows(self) -> DataFrame:
         """One row per shipment."""
@@ -87,5 +88,6 @@ class KeyedTable:
         touched = [r[0] for r in new.select(PART).distinct().collect()]
         if touched:  # listed anew, as parts may have changed
             there = self._stored().where(F.col(PART).isin(touched)).select(KEY)
-            (new.join(there, KEY, "left_anti").repartition(PART)
+            # Each task adds a file to the parts it has rows of; a first load isn't shuffled once more for that.
+            (new.join(there, KEY, "left_anti")
              .write.mode("append").partitionBy(PART).parquet(self.path))

@@ -81,6 +81,17 @@ def test_stream_jobs_equal_their_batch_jobs(spark, odd_dir):
         assert diff(rows_of_spark(got)[1], rows_of_spark(want)[1]) == [], stream
 
 
+def test_new_shipments_are_written_where_they_lie(spark, tmp_path):
+    """No shuffle gathers the rows of a first load, so every task leaves files of its own."""
+    rows = spark.createDataFrame([shipment(f"S{i}", "L1->L2", 10) for i in range(400)], schemas.SHIPMENTS)
+    new = ingest.ranked(rows, "shipments").repartition(3)
+    table = ingest.table(spark, "shipments", str(tmp_path))
+    table.create(new.limit(0))
+    table.take_in(new, new.limit(0))
+    assert {len(files) for files in _files(tmp_path / "shipments/accepted").values()} == {3}
+    assert table.rows().count() == 400
+
+
 def _files(folder) -> dict[str, set[str]]:
     """The data files of each part of a table."""
     return {part.name: {f.name for f in part.glob("*.parquet")} for part in folder.glob("*=*")}
