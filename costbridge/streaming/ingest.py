@@ -32,7 +32,7 @@ from costbridge.schemas import LANE_WEEK
 from costbridge.session import new_run_dir
 from costbridge.sources.accept import (REASON, SECOND_INVOICE, SUPERSEDED, Loaded, accept_costs,
                                        accept_late_costs, accept_shipments)
-from costbridge.sources.tables import TABLE_SCHEMAS
+from costbridge.sources.tables import COMPACT, TABLE_SCHEMAS
 from costbridge.streaming.keyed import KEY, RANK, RANK_TYPE, KeyedTable, complete, replace_parts
 
 
@@ -77,14 +77,14 @@ def table(spark: SparkSession, feed: str, folder: str) -> KeyedTable:
 
 def _saved(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**COMPACT).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _once(rows: DataFrame, path: str) -> None:
     """Write ``rows`` unless a former attempt at the batch has."""
     if not complete(rows.sparkSession, path):
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").options(**COMPACT).parquet(path)
 
 
 def _decide(spark: SparkSession, feed: str, folder: str, batch: int, raw: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from costbridge.sources.tables import COMPACT
+
 KEY, PART, RANK = "shipment_id", "part", "rank"
 RANK_TYPE = StructType([StructField("origin", IntegerType()), StructField("time", LongType()),
                         StructField("number", LongType())])
@@ -33,7 +35,7 @@ def complete(spark: SparkSession, path: str) -> bool:
 
 def replace_parts(rows: DataFrame, path: str, by: str) -> None:
     """Write ``rows`` in place of the parts of the table at ``path`` that they belong to."""
-    (rows.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.repartition(by).write.mode("overwrite").options(**COMPACT).option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).parquet(path))
 
 
@@ -61,7 +63,7 @@ class KeyedTable:
         """Start the table with ``rows``, ranked and one per shipment, unless it is there."""
         if not complete(self.spark, self.path):
             (rows.select("*", self._part()).repartition(PART)
-             .write.mode("overwrite").partitionBy(PART).parquet(self.path))
+             .write.mode("overwrite").options(**COMPACT).partitionBy(PART).parquet(self.path))
 
     def rows(self) -> DataFrame:
         """One row per shipment."""
@@ -90,4 +92,4 @@ class KeyedTable:
             there = self._stored().where(F.col(PART).isin(touched)).select(KEY)
             # Each task adds a file to the parts it has rows of; a first load isn't shuffled once more for that.
             (new.join(there, KEY, "left_anti")
-             .write.mode("append").partitionBy(PART).parquet(self.path))
+             .write.mode("append").options(**COMPACT).partitionBy(PART).parquet(self.path))

@@ -92,6 +92,12 @@ def test_new_shipments_are_written_where_they_lie(spark, tmp_path):
     assert table.rows().count() == 400
 
 
+def test_stream_tables_are_compact(spark, small_dir, tmp_path):
+    jobs.stream_publish_readiness(spark, small_dir, str(tmp_path / "progress"))
+    names = [f.name for f in (tmp_path / "progress").rglob("*.parquet")]
+    assert names and all(".zstd." in name for name in names)
+
+
 def _files(folder) -> dict[str, set[str]]:
     """The data files of each part of a table."""
     return {part.name: {f.name for f in part.glob("*.parquet")} for part in folder.glob("*=*")}
